@@ -249,3 +249,13 @@ def with_analytical(sql_body: str) -> str:
     if body[:4].upper() == "WITH":
         return f"WITH analytical AS ({ANALYTICAL_TABLE_SQL}),\n{body[4:]}"
     return f"WITH analytical AS ({ANALYTICAL_TABLE_SQL})\n{body}"
+
+
+def run_build_analytical_table(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Build the analytical table from the raw tables under `root`, write it as
+    Parquet (under the shared checkpoint folder unless `out_path` is given) and
+    return the written table."""
+    from delayscope.session import scratch_path
+
+    path = out_path or scratch_path(spark, "analytical_table")
+    return build_and_write(spark, root, path)
