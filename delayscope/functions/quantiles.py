@@ -2,19 +2,24 @@
 
 Spark's exact `percentile` keeps every distinct value of a group in one hash map,
 so a hot group (one postcode with a tenth of all GPS readings, or a global median
-over billions of orders) ends up in a single task. `exact_quantiles` instead:
-
-1. sketches each group with `percentile_approx` (bounded memory, partial
-   aggregation) to find a narrow value bracket around each wanted rank;
-2. counts, per group, the values below and inside each bracket, and widens a
-   bracket to the group's full range only if the sketch missed (it cannot, by
-   its rank-error guarantee, but the fallback keeps the answer exact);
-3. reduces the in-bracket values to (value, count) pairs and walks their running
-   count to the exact ranks.
-
-The result is the linearly interpolated quantile at position p * (n - 1) from 0,
-as numpy, pandas and DuckDB's `quantile_cont` define it. Nulls and NaNs are
-skipped. All three passes run inside one lazy plan; nothing reaches the driver.
+over billions of orders) ends up in a single task's memory. `exact_quantiles`
+instead makes two passes over the input:
+
+1. a `percentile_approx` sketch per group (bounded memory, partial aggregation)
+   gives, for each wanted probability p, a value bracket [lo, hi] that holds
+   ranks p*(n-1) +- a margin wider than the sketch's rank error (a group with
+   fewer than `small_group_rows` rows simply uses its whole range);
+2. every row is tagged with its exact value when it falls inside a bracket, or
+   with the gap between brackets it falls into, and the tags are counted. Per
+   group this leaves a small table: the distinct in-bracket values plus one row
+   per gap, each with a count.
+
+A running count over that small table, ordered by value, gives every value's
+exact rank, hence the exact order statistics and their linear interpolation at
+position p * (n - 1) from 0, as numpy, pandas and DuckDB's `quantile_cont` define
+it. The plan checks that each bracket really held its ranks and raises an error
+otherwise, so a result is never silently approximate. Nulls and NaNs are
+skipped; groups with a null key are skipped.
 """
 
 from __future__ import annotations
@@ -25,12 +30,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
+# Groups smaller than this keep every distinct value (a bounded per-group table);
+# larger groups use sketch brackets, whose margin then dwarfs the sketch's error.
+SMALL_GROUP_ROWS = 100_000
 
 
-def _group_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def _join_groups(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     if keys:
         return left.join(right, keys)
-    # Without keys the right side is one row: broadcast it on a constant key.
+    # Without keys the right side is a single row: broadcast it on a constant key.
     return left.withColumn("_gk", F.lit(0)).join(F.broadcast(right.withColumn("_gk", F.lit(0))), "_gk").drop("_gk")
 
 
@@ -42,112 +50,98 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     accuracy: int = DEFAULT_ACCURACY,
     with_count: str | None = None,
+    small_group_rows: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
     """One row per group of `keys` (one row overall without keys) holding the exact
     quantile of `value` for each probability in `probs`, named by `names`.
 
-    Groups without any non-null value, and groups with a null key, are absent. `with_count` adds the number of
+    Groups without any non-null value are absent. `with_count` adds the number of
     non-null values under that name.
     """
     keys = list(keys)
-    probs = [float(p) for p in probs]
-    names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
+    order = sorted(range(len(probs)), key=lambda i: probs[i])
+    all_names = list(names) if names is not None else [f"q{i}" for i in range(len(order))]
+    names = [all_names[i] for i in order]
+    probs = [float(probs[i]) for i in order]
+    k = len(probs)
     v = F.col(value) if isinstance(value, str) else value
     base = df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     for key in keys:
         base = base.where(F.col(key).isNotNull())
 
-    delta = 3.0 / accuracy
-    sketch_probs = [max(0.0, p - delta) for p in probs] + [min(1.0, p + delta) for p in probs]
-    k = len(probs)
-
+    # Pass 1: per-group sketch -> brackets around the wanted ranks.
+    margin = 4.0 / accuracy
+    sketch_probs = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
     stats = base.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
         F.percentile_approx("_v", sketch_probs, accuracy).alias("_qa"),
     )
-    cols = [*keys, "_n", "_min", "_max"]
+    small_group = F.col("_n") < F.lit(small_group_rows)
+    cols = [*keys, "_n"]
     for i, p in enumerate(probs):
         pos = F.lit(p) * (F.col("_n") - 1)
         cols += [
-            F.col("_qa")[i].alias(f"_lo{i}"),
-            F.col("_qa")[k + i].alias(f"_hi{i}"),
+            F.when(small_group, F.col("_min")).otherwise(F.col("_qa")[i]).alias(f"_lo{i}"),
+            F.when(small_group, F.col("_max")).otherwise(F.col("_qa")[k + i]).alias(f"_hi{i}"),
             F.floor(pos).cast("long").alias(f"_rl{i}"),
             F.ceil(pos).cast("long").alias(f"_rh{i}"),
             (pos - F.floor(pos)).alias(f"_fr{i}"),
         ]
     stats = stats.select(*cols)
 
-    # Pass 2: verify each bracket holds the wanted ranks; else use the full range.
-    checks = []
-    for i in range(k):
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        checks += [
-            F.count_if(F.col("_v") < lo).alias(f"_b{i}"),
-            F.count_if((F.col("_v") >= lo) & (F.col("_v") <= hi)).alias(f"_in{i}"),
-        ]
-    verified = _group_join(base, stats, keys).groupBy(*keys).agg(*checks)
-    brackets = _group_join(stats, verified, keys)
-    final_cols = [*keys, "_n"]
-    for i in range(k):
-        ok = (F.col(f"_b{i}") <= F.col(f"_rl{i}")) & (F.col(f"_b{i}") + F.col(f"_in{i}") > F.col(f"_rh{i}"))
-        final_cols += [
-            F.when(ok, F.col(f"_lo{i}")).otherwise(F.col("_min")).alias(f"_lo{i}"),
-            F.when(ok, F.col(f"_hi{i}")).otherwise(F.col("_max")).alias(f"_hi{i}"),
-            F.when(ok, F.col(f"_b{i}")).otherwise(F.lit(0)).alias(f"_b{i}"),
-            F.col(f"_rl{i}"),
-            F.col(f"_rh{i}"),
-            F.col(f"_fr{i}"),
-        ]
-    brackets = brackets.select(*final_cols)
-
-    # Pass 3: (value, count) pairs inside any bracket, then exact ranks.
-    inside_any = None
+    # Pass 2: exact values inside a bracket, a gap number outside all of them.
+    bounds = [f"_{b}{i}" for i in range(k) for b in ("lo", "hi")]
+    tagged = _join_groups(base, stats.select(*keys, *bounds), keys)
+    inside = None
     for i in range(k):
         c = (F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}"))
-        inside_any = c if inside_any is None else (inside_any | c)
-    keep = [*keys, "_v"] + [c for i in range(k) for c in (f"_lo{i}", f"_hi{i}")]
-    pairs = (
-        _group_join(base, brackets.select(*keys, *[c for i in range(k) for c in (f"_lo{i}", f"_hi{i}")]), keys)
-        .where(inside_any)
-        .groupBy(*keep)
-        .agg(F.count(F.lit(1)).alias("_c"))
+        inside = c if inside is None else (inside | c)
+    gap = F.lit(0)
+    for i in range(k):
+        gap = gap + F.when(F.col(f"_lo{i}") > F.col("_v"), 1).otherwise(0)
+    small = (
+        tagged.select(
+            *keys,
+            F.when(inside, F.col("_v")).alias("_tv"),
+            F.when(inside, F.lit(-1)).otherwise(gap).alias("_gap"),
+            "_v",
+        )
+        .groupBy(*keys, "_gap", "_tv")
+        .agg(F.count(F.lit(1)).alias("_c"), F.max("_v").alias("_rep"))
     )
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if not keys:
-        pairs = pairs.withColumn("_gk", F.lit(0))
-        w = Window.partitionBy("_gk").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = pairs.select(
-        *keys,
-        "_v",
-        *[
-            F.sum(
-                F.when((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}")), F.col("_c")).otherwise(0)
-            )
-            .over(w)
-            .alias(f"_cum{i}")
-            for i in range(k)
-        ],
-        *[((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}"))).alias(f"_inb{i}") for i in range(k)],
+
+    # Exact ranks: running count over the small per-group table, ordered by value.
+    part = [F.col(c) for c in keys] if keys else [F.lit(0)]
+    w = Window.partitionBy(*part).orderBy("_rep", F.col("_tv").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    ranked = _group_join(running, brackets, keys)
-    picks = []
+    ranked = _join_groups(small.withColumn("_cum", F.sum("_c").over(w)), stats, keys)
+    aggs = [F.first("_n").alias("_n")]
     for i in range(k):
-        reach = F.col(f"_b{i}") + F.col(f"_cum{i}")
-        picks += [
-            F.min(F.when(F.col(f"_inb{i}") & (reach > F.col(f"_rl{i}")), F.col("_v"))).alias(f"_xl{i}"),
-            F.min(F.when(F.col(f"_inb{i}") & (reach > F.col(f"_rh{i}")), F.col("_v"))).alias(f"_xh{i}"),
-            F.first(F.col(f"_fr{i}")).alias(f"_fr{i}"),
+        inb = F.col("_tv").isNotNull() & (F.col("_tv") >= F.col(f"_lo{i}")) & (F.col("_tv") <= F.col(f"_hi{i}"))
+        aggs += [
+            F.min(F.when(inb & (F.col("_cum") > F.col(f"_rl{i}")), F.col("_tv"))).alias(f"_xl{i}"),
+            F.min(F.when(inb & (F.col("_cum") > F.col(f"_rh{i}")), F.col("_tv"))).alias(f"_xh{i}"),
+            F.sum(F.when(F.col("_rep") < F.col(f"_lo{i}"), F.col("_c")).otherwise(0)).alias(f"_b{i}"),
+            F.sum(F.when(F.col("_rep") <= F.col(f"_hi{i}"), F.col("_c")).otherwise(0)).alias(f"_e{i}"),
+            F.first(f"_rl{i}").alias(f"_rl{i}"),
+            F.first(f"_rh{i}").alias(f"_rh{i}"),
+            F.first(f"_fr{i}").alias(f"_fr{i}"),
         ]
-    picked = ranked.groupBy(*keys).agg(F.first("_n").alias("_n"), *picks)
+    picked = ranked.groupBy(*keys).agg(*aggs)
     out = [*keys]
     for i, name in enumerate(names):
+        ok = (F.col(f"_b{i}") <= F.col(f"_rl{i}")) & (F.col(f"_e{i}") > F.col(f"_rh{i}"))
         xl, xh, fr = F.col(f"_xl{i}"), F.col(f"_xh{i}"), F.col(f"_fr{i}")
-        out.append(F.when(fr == 0, xl).otherwise(xl + (xh - xl) * fr).alias(name))
+        val = F.when(fr == 0, xl).otherwise(xl + (xh - xl) * fr)
+        missed = F.raise_error(F.lit("quantile bracket missed its rank")).cast("double")
+        out.append(F.when(ok, val).otherwise(missed).alias(name))
     if with_count:
-        out.append(F.col("_n").alias(with_count))
-    return picked.select(*out)
+        out.append(F.col("_n").cast("long").alias(with_count))
+    ordered = [*keys, *all_names] + ([with_count] if with_count else [])
+    return picked.select(*out).select(*ordered)
 
 
 def exact_median(df: DataFrame, value: str | Column, keys: Sequence[str] = (), name: str = "median", **kw) -> DataFrame:
@@ -155,16 +149,21 @@ def exact_median(df: DataFrame, value: str | Column, keys: Sequence[str] = (), n
     return exact_quantiles(df, value, [0.5], keys, [name], **kw)
 
 
-def multi_column_quantiles(
-    df: DataFrame, columns: Sequence[str], probs: Sequence[float], names: Sequence[str], keys: Sequence[str] = ()
-) -> DataFrame:
-    """Exact quantiles of several columns at once: the columns are unpivoted to
-    (measure, value) so one three-pass plan serves all of them."""
+def unpivot_measures(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """(keys..., measure, value) rows, one per input row and column."""
     keys = list(keys)
-    long = df.select(
+    return df.select(
         *keys,
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in columns])
         ).alias("_m"),
     ).select(*keys, "_m.measure", "_m.value")
-    return exact_quantiles(long, "value", probs, [*keys, "measure"], names, with_count="n")
+
+
+def multi_column_quantiles(
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float], names: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Exact quantiles of several columns in one two-pass plan: the columns are
+    unpivoted to (measure, value) and grouped by measure."""
+    long = unpivot_measures(df, columns, keys)
+    return exact_quantiles(long, "value", probs, [*list(keys), "measure"], names, with_count="n")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.functions.columns import COUNTRY_BOX, great_circle_km, within_box
-from delayscope.functions.quantiles import exact_quantiles
+from delayscope.functions.quantiles import multi_column_quantiles
 
 
 def in_country_readings(geo: DataFrame, box: dict | None = None) -> DataFrame:
@@ -28,9 +28,13 @@ def postcode_centroids(geo: DataFrame, box: dict | None = None) -> DataFrame:
     """One centre per prefix: independent exact medians of latitude and longitude
     over in-box readings, repeated readings counted each time."""
     kept = in_country_readings(geo, box)
-    lat = exact_quantiles(kept, "lat", [0.5], ["zip_code_prefix"], ["lat"], with_count="n_readings")
-    lng = exact_quantiles(kept, "lng", [0.5], ["zip_code_prefix"], ["lng"])
-    return lat.join(lng, "zip_code_prefix").select("zip_code_prefix", "lat", "lng", "n_readings")
+    # Latitude and longitude share one two-pass quantile plan keyed by (prefix, measure).
+    med = multi_column_quantiles(kept, ["lat", "lng"], [0.5], ["m"], ["zip_code_prefix"])
+    return med.groupBy("zip_code_prefix").agg(
+        F.max(F.when(F.col("measure") == "lat", F.col("m"))).alias("lat"),
+        F.max(F.when(F.col("measure") == "lng", F.col("m"))).alias("lng"),
+        F.max("n").cast("long").alias("n_readings"),
+    )
 
 
 def approx_postcode_centroids(geo: DataFrame, box: dict | None = None, accuracy: int = 10_000) -> DataFrame:

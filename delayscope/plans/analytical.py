@@ -10,6 +10,8 @@ sort-merge join). Derived columns are projections in the same codegen stage.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from delayscope.functions.columns import bounded_broadcast
 from delayscope.operators.geo import attach_coordinates, postcode_centroids
 from delayscope.operators.orders import FEATURE_COLUMNS, LABEL_COLUMNS, ORDER_COLUMNS, label_orders, order_features
 from delayscope.operators.rollups import ITEM_ROLLUP_COLUMNS, PAYMENT_ROLLUP_COLUMNS, item_rollup, payment_rollup
+from delayscope.session import ensure_checkpointing
 from delayscope.sources.tables import read_all_raw
 
 CUSTOMER_COLUMNS = ["customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"]
@@ -53,10 +56,27 @@ def build_analytical(tables: dict[str, DataFrame], hub_state: str = "SP", centro
 
 
 def analytical_table(spark: SparkSession, root: str) -> DataFrame:
-    """Build the analytical table from the raw tables stored under `root`."""
+    """Build the analytical table from the raw tables stored under `root` (lazy)."""
     return build_analytical(read_all_raw(spark, root))
 
 
+_STORED: dict[tuple[str, str], DataFrame] = {}
+
+
+def stored_analytical(spark: SparkSession, root: str) -> DataFrame:
+    """The analytical table of `root`, built once per Spark application and kept
+    as a reliable checkpoint in the shared checkpoint folder, so the statistics,
+    lookups and models computed from it read stored rows instead of re-running
+    the build (and its lineage) for every pass."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    df = _STORED.get(key)
+    if df is None:
+        ensure_checkpointing(spark)
+        df = analytical_table(spark, root).checkpoint(eager=True)
+        _STORED[key] = df
+    return df
+
+
 def population_funnel(tables: dict[str, DataFrame], status: str = "delivered") -> DataFrame:
     """Distinct orders left after each filter and join of the build, in one scan:
     all, delivered, both dates, with customer (left), with items (inner), with
@@ -259,3 +279,13 @@ def run_build_analytical_table(spark: SparkSession, root: str, out_path: str | N
 
     path = out_path or scratch_path(spark, "analytical_table")
     return build_and_write(spark, root, path)
+
+
+def compose_sql(ctes: list[tuple[str, str]], body: str) -> str:
+    """Chain named SQL blocks as CTEs ahead of a body (which may open its own
+    WITH list); used to state a query's expected result in DuckDB SQL."""
+    parts = [f"{name} AS ({sql})" for name, sql in ctes]
+    b = body.strip()
+    if b[:4].upper() == "WITH":
+        return "WITH " + ",\n".join(parts) + ",\n" + b[4:]
+    return "WITH " + ",\n".join(parts) + "\n" + b

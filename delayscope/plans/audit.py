@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from delayscope.operators import audit
-from delayscope.plans.analytical import analytical_table, population_funnel, with_analytical
+from delayscope.plans.analytical import population_funnel, stored_analytical, with_analytical
 from delayscope.session import scratch_path
 from delayscope.sources.sinks import write_report
 from delayscope.sources.tables import read_all_raw, read_raw
@@ -63,15 +63,15 @@ def run_population_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_class_balance(spark: SparkSession, root: str) -> DataFrame:
-    return audit.class_balance(analytical_table(spark, root))
+    return audit.class_balance(stored_analytical(spark, root))
 
 
 def run_lateness_summary(spark: SparkSession, root: str) -> DataFrame:
-    return audit.lateness_summary(analytical_table(spark, root))
+    return audit.lateness_summary(stored_analytical(spark, root))
 
 
 def run_geo_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return audit.geo_coverage(read_raw(spark, root, "geolocation"), analytical_table(spark, root))
+    return audit.geo_coverage(read_raw(spark, root, "geolocation"), stored_analytical(spark, root))
 
 
 CLASS_BALANCE_SQL = with_analytical(audit.CLASS_BALANCE_SQL)

@@ -51,7 +51,10 @@ def _close(a, b, rtol, atol):
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rtol, atol) for x, y in zip(a, b))
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return str(a)[:19] == str(b)[:19]
+        sa, sb = str(a), str(b)
+        if len(sa) == 10 or len(sb) == 10:
+            return sa[:10] == sb[:10]
+        return sa[:19] == sb[:19]
     return a == b
 
 
