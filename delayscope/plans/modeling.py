@@ -1,12 +1,51 @@
-"""Model-side jobs: run history of trained models (and, below, the training set
-freeze, training, calibration and promotion jobs)."""
+"""Model jobs: the frozen training set, preprocessing parameters, the three
+classifiers, cross-validation, five-fold isotonic calibration, training with
+model selection and cost threshold, saving and loading the calibrated model,
+scoring requests with it, run history and the promotion gate.
+
+Training reads a stored (checkpointed or frozen) feature table, never the lineage
+of the build; only fitted statistics and small metric tables reach the driver.
+"""
 
 from __future__ import annotations
 
+import json
+import os
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+)
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delayscope.operators import evaluation as ev
+from delayscope.operators import scoring
+from delayscope.operators.calibration import fit_isotonic
 from delayscope.operators.evaluation import model_metrics
+from delayscope.operators.features import (
+    CATEGORICAL_FEATURES,
+    MODEL_FEATURES,
+    NUMERIC_FEATURES,
+    check_feature_contract,
+    select_model_features,
+)
+from delayscope.operators.models import MODEL_NAMES, FittedModel, ModelSettings, cross_validate, fit_model, score_rows
+from delayscope.operators.preprocess import FeatureEncoder, balanced_weights, category_vocabulary, impute_parameters
+from delayscope.operators.splits import split_and_folds, stratified_folds, stratified_split
+from delayscope.plans.analytical import ANALYTICAL_TABLE_SQL, compose_sql, stored_analytical
+from delayscope.session import ensure_checkpointing, scratch_path
+from delayscope.sources.sinks import write_report
+from delayscope.sources.tables import read_requests
+
+SEED = 42
+TEST_SHARE = 0.2
+FOLDS = 5
+COST_RATIO = 5
 
 
 def append_run_history(spark: SparkSession, scored: DataFrame, run_id: str, path: str, threshold: float = 0.5) -> DataFrame:
@@ -21,3 +60,412 @@ def append_run_history(spark: SparkSession, scored: DataFrame, run_id: str, path
         .parquet(path)
     )
     return spark.read.parquet(path).where(F.col("run_id") == F.lit(run_id)).select("run_id", "model", "metric", "value")
+
+
+# ---------------------------------------------------------------- training set
+
+
+def training_frame(analytical: DataFrame, test: float = TEST_SHARE, k: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Key, the 34 checked features, the label, `split` and `fold`."""
+    feats = select_model_features(analytical)
+    return split_and_folds(feats, "order_id", "is_late", test, k, seed).select(
+        "order_id", *MODEL_FEATURES, "is_late", "split", "fold"
+    )
+
+
+def freeze_dataset(spark: SparkSession, analytical: DataFrame, root: str, version: str) -> DataFrame:
+    """Write the training set once under `root/version`, partitioned by split.
+    Writing an existing version fails and leaves it unchanged."""
+    check_feature_contract(analytical.columns)
+    path = os.path.join(root, f"version={version}")
+    training_frame(analytical).write.mode("errorifexists").partitionBy("split").parquet(path)
+    return read_frozen(spark, root, version)
+
+
+def read_frozen(spark: SparkSession, root: str, version: str) -> DataFrame:
+    path = os.path.join(root, f"version={version}")
+    return spark.read.parquet(path).select("order_id", *MODEL_FEATURES, "is_late", "split", "fold")
+
+
+_FRAMES: dict[tuple[str, str], DataFrame] = {}
+
+
+def stored_training_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The training set of `root`, stored once per application as a checkpoint."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    if key not in _FRAMES:
+        ensure_checkpointing(spark)
+        _FRAMES[key] = training_frame(stored_analytical(spark, root)).checkpoint()
+    return _FRAMES[key]
+
+
+# ------------------------------------------------------- calibrated ensemble
+
+
+@dataclass
+class CalibratedModel:
+    """Five (model, isotonic map) pairs fitted on the stratified folds, whose
+    calibrated outputs are averaged, plus the model refitted on all training
+    rows (the raw score) and the decision metadata."""
+
+    members: list[tuple[FittedModel, IsotonicRegressionModel]]
+    raw: FittedModel
+    threshold: float
+    base_rate: float
+    metadata: dict = field(default_factory=dict)
+
+    def score(self, rows: DataFrame, out: str = "late_probability", raw_out: str | None = "raw_score") -> DataFrame:
+        df = rows
+        cal_cols = []
+        for i, (fm, iso) in enumerate(self.members):
+            df = fm.score(df, f"_s{i}")
+            m = iso.copy()
+            m.setFeaturesCol(f"_s{i}").setPredictionCol(f"_c{i}")
+            df = m.transform(df).drop(f"_s{i}")
+            cal_cols.append(F.col(f"_c{i}"))
+        mean = cal_cols[0]
+        for c in cal_cols[1:]:
+            mean = mean + c
+        df = df.withColumn(out, mean / F.lit(float(len(cal_cols)))).drop(*[f"_c{i}" for i in range(len(cal_cols))])
+        if raw_out:
+            df = self.raw.score(df, raw_out)
+        return df
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        for i, (fm, iso) in enumerate(self.members):
+            _save_fitted(spark, fm, os.path.join(path, f"member_{i}"))
+            iso.write().overwrite().save(os.path.join(path, f"member_{i}", "isotonic"))
+        _save_fitted(spark, self.raw, os.path.join(path, "raw"))
+        meta = dict(self.metadata, threshold=self.threshold, base_rate=self.base_rate, n_members=len(self.members))
+        spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1).write.mode("overwrite").json(
+            os.path.join(path, "metadata")
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CalibratedModel":
+        meta = json.loads(spark.read.schema("metadata string").json(os.path.join(path, "metadata")).first()[0])
+        members = []
+        for i in range(meta["n_members"]):
+            fm = _load_fitted(spark, os.path.join(path, f"member_{i}"))
+            iso = IsotonicRegressionModel.load(os.path.join(path, f"member_{i}", "isotonic"))
+            members.append((fm, iso))
+        raw = _load_fitted(spark, os.path.join(path, "raw"))
+        return cls(members, raw, meta["threshold"], meta["base_rate"], meta)
+
+
+_MODEL_CLASSES = {
+    "logistic": LogisticRegressionModel,
+    "forest": RandomForestClassificationModel,
+    "boosting": GBTClassificationModel,
+}
+
+
+def _save_fitted(spark: SparkSession, fm: FittedModel, path: str) -> None:
+    fm.encoder.save(spark, os.path.join(path, "encoder"))
+    fm.model.write().overwrite().save(os.path.join(path, "model"))
+    spark.createDataFrame([(fm.name,)], "name string").coalesce(1).write.mode("overwrite").json(os.path.join(path, "name"))
+
+
+def _load_fitted(spark: SparkSession, path: str) -> FittedModel:
+    name = spark.read.schema("name string").json(os.path.join(path, "name")).first()[0]
+    encoder = FeatureEncoder.load(spark, os.path.join(path, "encoder"))
+    return FittedModel(name, encoder, _MODEL_CLASSES[name].load(os.path.join(path, "model")))
+
+
+def calibrate(cv_models: list[FittedModel], out_of_fold: DataFrame, raw: FittedModel) -> tuple[CalibratedModel, DataFrame]:
+    """Fit one unweighted isotonic map per fold on that fold's held-out scores.
+    Returns the ensemble (threshold unset) and the out-of-fold calibrated scores."""
+    members = []
+    calibrated = None
+    for f, fm in enumerate(cv_models, start=1):
+        held = out_of_fold.where(F.col("fold") == f)
+        iso = fit_isotonic(held, "score", "is_late")
+        members.append((fm, iso))
+        m = iso.copy()
+        m.setFeaturesCol("score").setPredictionCol("calibrated")
+        c = m.transform(held).select("order_id", "is_late", "calibrated")
+        calibrated = c if calibrated is None else calibrated.unionByName(c)
+    return CalibratedModel(members, raw, 0.5, 0.0), calibrated
+
+
+# ------------------------------------------------------------------ training
+
+
+@dataclass
+class TrainingResult:
+    comparison: DataFrame
+    cv_metrics: DataFrame
+    test_scores: DataFrame
+    winner: str
+    model: CalibratedModel
+    model_path: str
+
+
+_TRAINED: dict[tuple[str, str], TrainingResult] = {}
+
+
+def train_late_model(
+    spark: SparkSession,
+    frame: DataFrame,
+    out_dir: str,
+    settings: ModelSettings | None = None,
+    models: list[str] = MODEL_NAMES,
+    run_id: str | None = None,
+) -> TrainingResult:
+    """Fit every model on the training split (preprocessing fitted on training
+    rows only, refitted in every fold), cross-validate it, score the test split,
+    pick the highest test ROC-AUC, calibrate the winner on its fold models, choose
+    the cost threshold on out-of-fold calibrated scores, save the model with its
+    metadata, write the comparison report and append the run history."""
+    train = frame.where(F.col("split") == "train")
+    test = frame.where(F.col("split") == "test")
+    test_scored, cv_rows, cvs, fits = None, None, {}, {}
+    for name in models:
+        fits[name] = fit_model(name, train, settings)
+        s = score_rows(fits[name], test).withColumn("model", F.lit(name))
+        test_scored = s if test_scored is None else test_scored.unionByName(s)
+        cvs[name] = cross_validate(name, train, FOLDS, settings)
+        cv_rows = cvs[name].metrics if cv_rows is None else cv_rows.unionByName(cvs[name].metrics)
+    ensure_checkpointing(spark)
+    test_scored = test_scored.checkpoint()
+    cv_rows = cv_rows.checkpoint()
+    auc = ev.roc_auc(test_scored).select("model", F.col("roc_auc").alias("test_roc_auc"))
+    ap = ev.average_precision(test_scored).select("model", F.col("average_precision").alias("test_average_precision"))
+    cvm = cv_rows.where(F.col("fold") == 0).select(
+        "model", F.col("roc_auc").alias("cv_roc_auc_mean"), F.col("roc_auc_std").alias("cv_roc_auc_std")
+    )
+    comp_rows = auc.join(ap, "model").join(cvm, "model").collect()
+    winner = max(comp_rows, key=lambda r: (r["test_roc_auc"] if r["test_roc_auc"] is not None else -1.0, -models.index(r["model"])))["model"]
+    comparison = spark.createDataFrame(
+        [(r["model"], r["test_roc_auc"], r["test_average_precision"], r["cv_roc_auc_mean"], r["cv_roc_auc_std"], r["model"] == winner) for r in comp_rows],
+        "model string, test_roc_auc double, test_average_precision double, cv_roc_auc_mean double, cv_roc_auc_std double, is_winner boolean",
+    )
+
+    cal, oof_cal = calibrate(cvs[winner].fold_models, cvs[winner].out_of_fold, fits[winner])
+    best = ev.best_threshold(
+        oof_cal.select(F.lit(winner).alias("model"), "is_late", F.col("calibrated").alias("score")), [COST_RATIO]
+    ).first()
+    base_rate = train.agg(F.avg(F.col("is_late").cast("double"))).first()[0]
+    n_train, n_test = train.count(), test.count()
+    cal.threshold = float(best["threshold"])
+    cal.base_rate = float(base_rate)
+    cal.metadata = {
+        "winner": winner,
+        "numeric_features": NUMERIC_FEATURES,
+        "categorical_features": CATEGORICAL_FEATURES,
+        "n_train": n_train,
+        "n_test": n_test,
+        "metrics": {r["model"]: {k: r[k] for k in ("test_roc_auc", "test_average_precision", "cv_roc_auc_mean", "cv_roc_auc_std")} for r in comp_rows},
+        "top_features": top_features(fits[winner]),
+        "cost_ratio": COST_RATIO,
+    }
+    model_path = os.path.join(out_dir, "model")
+    cal.save(spark, model_path)
+    write_report(comparison.orderBy(F.desc("test_roc_auc")), os.path.join(out_dir, "model_comparison"))
+    append_run_history(spark, test_scored.select("model", "is_late", "score"), run_id or uuid.uuid4().hex, os.path.join(out_dir, "run_history"))
+    return TrainingResult(comparison, cv_rows, test_scored, winner, cal, model_path)
+
+
+def top_features(fm: FittedModel, k: int = 10) -> list[list]:
+    """The model's largest feature importances (tree models) or absolute
+    coefficients (logistic), by encoded slot name."""
+    names = fm.encoder.slot_names()
+    if hasattr(fm.model, "featureImportances"):
+        vals = fm.model.featureImportances.toArray().tolist()
+    else:
+        vals = [abs(x) for x in fm.model.coefficients.toArray().tolist()]
+    ranked = sorted(zip(names, vals), key=lambda t: -t[1])[:k]
+    return [[n, round(float(v), 5)] for n, v in ranked]
+
+
+def trained(spark: SparkSession, root: str, settings: ModelSettings | None = None) -> TrainingResult:
+    """The training result for `root`, computed once per application."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    if key not in _TRAINED:
+        _TRAINED[key] = train_late_model(
+            spark, stored_training_frame(spark, root), scratch_path(spark, f"training_{uuid.uuid4().hex[:8]}"), settings
+        )
+    return _TRAINED[key]
+
+
+# -------------------------------------------------------------- query jobs
+
+
+def run_stratified_split(spark, root):
+    a = stored_analytical(spark, root).select("order_id", "is_late")
+    return stratified_split(a, "order_id", "is_late", TEST_SHARE, SEED).select("order_id", "is_late", "split")
+
+
+def run_stratified_folds(spark, root):
+    a = stored_analytical(spark, root).select("order_id", "is_late")
+    train = stratified_split(a, "order_id", "is_late", TEST_SHARE, SEED).where(F.col("split") == "train")
+    return stratified_folds(train, "order_id", "is_late", FOLDS, SEED).select("order_id", "is_late", "fold")
+
+
+def run_impute_parameters(spark, root):
+    return impute_parameters(stored_analytical(spark, root))
+
+
+def run_category_vocabulary(spark, root):
+    return category_vocabulary(stored_analytical(spark, root))
+
+
+def run_encoded_feature_matrix(spark, root):
+    a = stored_analytical(spark, root)
+    enc = FeatureEncoder.fit(a)
+    return enc.encode(a, "features").select("order_id", "is_late", "features")
+
+
+def run_balanced_weights(spark, root):
+    return balanced_weights(stored_analytical(spark, root).select("order_id", "is_late"))
+
+
+def _fit_and_score(spark, root, name):
+    frame = stored_training_frame(spark, root)
+    fitted = fit_model(name, frame.where(F.col("split") == "train"))
+    return score_rows(fitted, frame.where(F.col("split") == "test"))
+
+
+def run_fit_logistic_model(spark, root):
+    return _fit_and_score(spark, root, "logistic")
+
+
+def run_fit_forest_model(spark, root):
+    return _fit_and_score(spark, root, "forest")
+
+
+def run_fit_boosting_model(spark, root):
+    return _fit_and_score(spark, root, "boosting")
+
+
+def run_cross_validate_models(spark, root):
+    return trained(spark, root).cv_metrics
+
+
+def run_train_late_model(spark, root):
+    return trained(spark, root).comparison
+
+
+def run_calibrated_late_model(spark, root):
+    t = trained(spark, root)
+    frame = stored_training_frame(spark, root)
+    test = frame.where(F.col("split") == "test")
+    model = CalibratedModel.load(spark, t.model_path)
+    return model.score(test, "calibrated_score", "raw_score").select("order_id", "is_late", "raw_score", "calibrated_score")
+
+
+def run_freeze_training_dataset(spark, root, version: str | None = None, out_dir: str | None = None):
+    target = out_dir or scratch_path(spark, "frozen_training_sets")
+    return freeze_dataset(spark, stored_analytical(spark, root), target, version or uuid.uuid4().hex[:12])
+
+
+# ------------------------------------------------------------------ scoring
+
+
+def score_requests(requests: DataFrame, model: CalibratedModel, lookups: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Validate, derive features, score and classify a request table. Returns
+    (scored rows with every input column plus the results, rejected rows)."""
+    inputs = requests.columns
+    checked = scoring.validate_requests(requests, lookups["state_centroids"], keep=inputs, prefix="v_")
+    typed = {c: F.col(f"v_{c}") for c in scoring.TYPED_COLUMNS}
+    ok = checked.where(F.col("valid"))
+    as_typed = ok.select("upload_id", "line_no", *[typed[c].alias(c) for c in scoring.TYPED_COLUMNS])
+    feats = scoring.request_features(as_typed, lookups["route_distances"], lookups["state_centroids"], lookups["feature_defaults"])
+    p = model.score(feats, "late_probability", None).select("upload_id", "line_no", "distance_km", "late_probability")
+    out = ok.select(*inputs).join(p, ["upload_id", "line_no"])
+    prob = F.col("late_probability")
+    tier = scoring.tier_of(prob, model.threshold, model.base_rate)
+    text = F.element_at(F.create_map(*[x for k, v in scoring.TIER_ACTION_TEXT.items() for x in (F.lit(k), F.lit(v))]), tier)
+    scored = out.select(
+        *inputs,
+        F.round("distance_km", 1).alias("distance_km"),
+        F.round(prob, 4).alias("late_probability"),
+        F.round(prob * 100.0, 1).alias("late_probability_pct"),
+        tier.alias("risk_tier"),
+        F.when(prob >= model.threshold, 1).otherwise(0).cast("int").alias("flagged"),
+        F.round(prob / F.lit(model.base_rate), 2).alias("lift_vs_average"),
+        text.alias("recommended_action"),
+    )
+    rejected = checked.where(~F.col("valid")).select("upload_id", "line_no", "error_field", *[c for c in inputs if c not in ("upload_id", "line_no")])
+    return scored, rejected
+
+
+def run_predict_late_probability(spark, root):
+    from delayscope.plans.scoring import scoring_lookups, valid_rows, validated
+
+    t = trained(spark, root)
+    model = CalibratedModel.load(spark, t.model_path)
+    lk = scoring_lookups(spark, root)
+    v = valid_rows(validated(spark, root, lk))
+    feats = scoring.request_features(v, lk["route_distances"], lk["state_centroids"], lk["feature_defaults"])
+    return model.score(feats, "late_probability", None).select("upload_id", "line_no", "late_probability")
+
+
+def run_score_request_batch(spark, root, upload_id: str | None = None, out_dir: str | None = None):
+    """Score one upload (or every upload): writes the scored rows and the rejects
+    as headed CSV and returns the scored rows."""
+    from delayscope.plans.scoring import scoring_lookups
+
+    t = trained(spark, root)
+    model = CalibratedModel.load(spark, t.model_path)
+    req = read_requests(spark, root)
+    if upload_id is not None:
+        req = req.where(F.col("upload_id") == F.lit(upload_id))
+    scored, rejected = score_requests(req, model, scoring_lookups(spark, root))
+    if scored.isEmpty():
+        raise ValueError("the upload has no valid request row")
+    target = out_dir or scratch_path(spark, f"scored_{uuid.uuid4().hex[:8]}")
+    write_report(scored, os.path.join(target, "scored"), single_file=False)
+    write_report(rejected, os.path.join(target, "rejected"), single_file=False)
+    return scored
+
+
+# ---------------------------------------------------------------- promotion
+
+
+def promotion_check(candidate: DataFrame, live: DataFrame | None, probes: DataFrame, tolerance: float = 0.02) -> DataFrame:
+    """Gate a candidate: the risky probe must outscore the safe probe, and the
+    candidate's ROC-AUC (4 dp) may be at most `tolerance` below the live model's
+    (skipped without a live model). `candidate`/`live` are scored rows
+    (is_late, score); `probes` has (probe, score) for 'safe' and 'risky'."""
+    spark = candidate.sparkSession
+    pr = {r["probe"]: r["score"] for r in probes.collect()}
+    cand_auc = ev.roc_auc(candidate.withColumn("model", F.lit("candidate"))).first()["roc_auc"]
+    rows = [("probe_order", "pass" if pr["risky"] > pr["safe"] else "fail", float(pr["risky"]), float(pr["safe"]))]
+    if live is None:
+        rows.append(("auc_regression", "skipped", round(cand_auc, 4), None))
+    else:
+        live_auc = ev.roc_auc(live.withColumn("model", F.lit("live"))).first()["roc_auc"]
+        c4, l4 = round(cand_auc, 4), round(live_auc, 4)
+        rows.append(("auc_regression", "pass" if c4 >= l4 - tolerance else "fail", c4, l4))
+    rows.append(("promote", "fail" if any(r[1] == "fail" for r in rows) else "pass", None, None))
+    return spark.createDataFrame(rows, "check string, status string, candidate_value double, live_value double")
+
+
+# DuckDB twins of the fitted preprocessing parameters over every analytical row.
+IMPUTE_PARAMETERS_SQL = compose_sql(
+    [("analytical", ANALYTICAL_TABLE_SQL)],
+    "WITH long AS ("
+    + " UNION ALL ".join(f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM analytical" for f in NUMERIC_FEATURES)
+    + """), med AS (SELECT feature, quantile_cont(value, 0.5) AS median FROM long GROUP BY feature)
+SELECT l.feature, m.median, avg(COALESCE(l.value, m.median)) AS mean, stddev_pop(COALESCE(l.value, m.median)) AS std,
+  CASE WHEN stddev_pop(COALESCE(l.value, m.median)) = 0 THEN 1.0 ELSE stddev_pop(COALESCE(l.value, m.median)) END AS scale,
+  CAST(count(*) FILTER (WHERE l.value IS NULL) AS BIGINT) AS n_missing
+FROM long l JOIN med m ON l.feature = m.feature GROUP BY l.feature, m.median""",
+)
+
+CATEGORY_VOCABULARY_SQL = compose_sql(
+    [("analytical", ANALYTICAL_TABLE_SQL)],
+    "WITH long AS ("
+    + " UNION ALL ".join(f"SELECT '{f}' AS feature, COALESCE({f}, 'missing') AS level FROM analytical" for f in CATEGORICAL_FEATURES)
+    + """), c AS (SELECT feature, level, CAST(count(*) AS BIGINT) AS n, count(*) < 30 AS is_rare FROM long GROUP BY 1, 2)
+SELECT feature, level, n, is_rare,
+  CAST(CASE WHEN NOT is_rare THEN row_number() OVER (PARTITION BY feature, is_rare ORDER BY level) - 1
+       ELSE count(*) FILTER (WHERE NOT is_rare) OVER (PARTITION BY feature) END AS INTEGER) AS slot
+FROM c""",
+)
+
+BALANCED_WEIGHTS_SQL = compose_sql(
+    [("analytical", ANALYTICAL_TABLE_SQL)],
+    """SELECT order_id, is_late, count(*) OVER () / (2.0 * count(*) OVER (PARTITION BY is_late)) AS weight FROM analytical""",
+)
