@@ -20,7 +20,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
 )
 from pyspark.ml.regression import IsotonicRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delayscope.operators import evaluation as ev
@@ -469,3 +469,89 @@ BALANCED_WEIGHTS_SQL = compose_sql(
     [("analytical", ANALYTICAL_TABLE_SQL)],
     """SELECT order_id, is_late, count(*) OVER () / (2.0 * count(*) OVER (PARTITION BY is_late)) AS weight FROM analytical""",
 )
+
+
+def run_score_request_stream(spark, root, out_dir: str | None = None, source: str | None = None):
+    """Score the request table as a stream of appended files with the model and
+    lookups in force at start; returns every scored row once all input is processed."""
+    from delayscope.plans.scoring import scoring_lookups
+    from delayscope.streaming.requests import read_stream_output, run_until_caught_up, start_request_stream
+
+    t = trained(spark, root)
+    model = CalibratedModel.load(spark, t.model_path)
+    # Lookups are fixed for the life of the stream: stored once at start.
+    ensure_checkpointing(spark)
+    lk = {k: v.checkpoint() for k, v in scoring_lookups(spark, root).items()}
+    target = out_dir or scratch_path(spark, f"request_stream_{uuid.uuid4().hex[:8]}")
+    src = source or os.path.join(root, "score_requests.parquet")
+    query = start_request_stream(
+        spark, src, target, os.path.join(target, "_checkpoint"), lambda batch: score_requests(batch, model, lk)
+    )
+    run_until_caught_up(query)
+    return read_stream_output(spark, target, "scored")
+
+
+# ------------------------------------------------------ permutation importance
+
+
+def permutation_importance(
+    model: CalibratedModel,
+    rows: DataFrame,
+    features: list[str] = MODEL_FEATURES,
+    repeats: int = 5,
+    seed: int = SEED,
+    key: str = "order_id",
+) -> DataFrame:
+    """Mean and spread of the ROC-AUC drop when each raw input is shuffled across
+    `rows`, on the calibrated model. Each repeat pairs every row with a donor row
+    through two seeded hash orders (ranked in hash buckets, never in one task);
+    all (feature, repeat) copies are scored in one pass."""
+    from delayscope.operators.splits import class_ranks
+
+    base = rows.select(key, "is_late", *features).withColumn("_g", F.lit(0))
+    copies = None
+    for r in range(repeats):
+        a = class_ranks(base, key, "_g", seed, f"perm-a-{r}").select(key, "is_late", *features, F.col("_rank").alias("_r"))
+        b = class_ranks(base, key, "_g", seed, f"perm-b-{r}").select(
+            F.col("_rank").alias("_r"), *[F.col(f).alias(f"_donor_{f}") for f in features]
+        )
+        paired = a.join(b, "_r")
+        variants = F.array(
+            *[
+                F.struct(
+                    F.lit(f).alias("_feature"),
+                    *[(F.col(f"_donor_{g}") if g == f else F.col(g)).alias(g) for g in features],
+                )
+                for f in features
+            ]
+        )
+        c = paired.select(key, "is_late", F.lit(r).alias("_repeat"), F.explode(variants).alias("_v")).select(
+            key, "is_late", "_repeat", "_v.*"
+        )
+        copies = c if copies is None else copies.unionByName(c)
+    scored = model.score(copies, "score", None)
+    auc = ev.roc_auc(
+        scored.select(F.concat_ws("#", "_feature", F.col("_repeat").cast("string")).alias("model"), "is_late", "score")
+    )
+    base_auc = ev.roc_auc(model.score(rows, "score", None).select(F.lit("base").alias("model"), "is_late", "score"))
+    per = auc.select(F.split("model", "#")[0].alias("feature"), F.col("roc_auc").alias("_auc"))
+    j = per.withColumn("_one", F.lit(1)).join(F.broadcast(base_auc.select(F.col("roc_auc").alias("_base")).withColumn("_one", F.lit(1))), "_one")
+    imp = j.groupBy("feature").agg(
+        F.avg(F.col("_base") - F.col("_auc")).alias("importance_mean"),
+        F.stddev_pop(F.col("_base") - F.col("_auc")).alias("importance_std"),
+    )
+    # One row per feature (34): a small ordered window.
+    w = Window.orderBy(F.desc("importance_mean"), F.asc("feature"))
+    return imp.select(
+        F.row_number().over(w).cast("int").alias("rank"),
+        "feature",
+        F.round("importance_mean", 5).alias("importance_mean"),
+        F.round("importance_std", 5).alias("importance_std"),
+    )
+
+
+def run_permutation_importance(spark, root):
+    t = trained(spark, root)
+    model = CalibratedModel.load(spark, t.model_path)
+    test = stored_training_frame(spark, root).where(F.col("split") == "test")
+    return permutation_importance(model, test)
