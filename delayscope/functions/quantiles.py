@@ -24,6 +24,7 @@ skipped; groups with a null key are skipped.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -78,7 +79,10 @@ def exact_quantiles(
         F.max("_v").alias("_max"),
         F.percentile_approx("_v", sketch_probs, accuracy).alias("_qa"),
     )
-    small_group = F.col("_n") < F.lit(small_group_rows)
+    # The sketch path needs the margin to span many ranks: below that size a
+    # group keeps its whole range, which is exact and still bounded.
+    whole_range_below = max(small_group_rows, int(math.ceil(32 / margin)))
+    small_group = F.col("_n") < F.lit(whole_range_below)
     cols = [*keys, "_n"]
     for i, p in enumerate(probs):
         pos = F.lit(p) * (F.col("_n") - 1)

@@ -35,8 +35,9 @@ def delivered_orders(orders: DataFrame, status: str = "delivered") -> DataFrame:
         & F.col("order_delivered_customer_date").isNotNull()
         & F.col("order_estimated_delivery_date").isNotNull()
     )
-    # Rows sharing an order id are identical copies, so one survivor per id is exact.
-    return kept.dropDuplicates(["order_id"])
+    # Rows sharing an order id are identical copies, so whole-row distinct keeps
+    # exactly one per id, as a hash aggregation keyed by the row.
+    return kept.distinct()
 
 
 def label_orders(orders: DataFrame, status: str = "delivered") -> DataFrame:

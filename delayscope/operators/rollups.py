@@ -36,7 +36,7 @@ def translate_categories(products: DataFrame, translation: DataFrame, unknown: s
     broadcast after a size check."""
     t = translation.select(
         F.col("product_category_name").alias("_pcn"), F.col("product_category_name_english").alias("_eng")
-    ).dropDuplicates(["_pcn"])
+    )
     joined = products.join(bounded_broadcast(t), products["product_category_name"] == F.col("_pcn"), "left")
     return joined.withColumn(
         "category", F.coalesce(F.col("_eng"), F.col("product_category_name"), F.lit(unknown))

@@ -43,8 +43,9 @@ def build_analytical(tables: dict[str, DataFrame], hub_state: str = "SP", centro
     base = label_orders(tables["shop_orders"])
     items = item_rollup(tables["order_items"], tables["products"], tables["category_translation"])
     pays = payment_rollup(tables["order_payments"])
-    customers = tables["customers"].select("customer_id", *CUSTOMER_COLUMNS).dropDuplicates(["customer_id"])
-    sellers = tables["sellers"].select(F.col("seller_id").alias("_sid"), *SELLER_COLUMNS).dropDuplicates(["_sid"])
+    # Customer and seller ids are unique in their tables, so these are plain lookups.
+    customers = tables["customers"].select("customer_id", *CUSTOMER_COLUMNS)
+    sellers = tables["sellers"].select(F.col("seller_id").alias("_sid"), *SELLER_COLUMNS)
 
     df = base.join(items, "order_id", "inner").join(pays, "order_id", "left")
     df = df.join(customers, "customer_id", "left")
@@ -83,7 +84,7 @@ def population_funnel(tables: dict[str, DataFrame], status: str = "delivered") -
     payments (left), with seller (left)."""
     orders = tables["shop_orders"].select(
         "order_id", "order_status", "order_delivered_customer_date", "order_estimated_delivery_date"
-    ).dropDuplicates(["order_id"])
+    ).distinct()
     item_orders = tables["order_items"].select(F.col("order_id").alias("_iid")).distinct()
     o = orders.join(item_orders, F.col("order_id") == F.col("_iid"), "left")
     delivered = F.col("order_status") == F.lit(status)

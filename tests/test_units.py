@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 
 import numpy as np
 import pandas as pd
@@ -119,7 +117,7 @@ def test_exact_median_small_and_sketch_paths(spark):
     v = np.round(rng.normal(0, 10, 20_000), 1)
     pdf = pd.DataFrame({"g": g, "v": v})
     got = (
-        exact_quantiles(spark.createDataFrame(pdf), "v", [0.1, 0.5, 0.99], ["g"], ["a", "b", "c"], small_group_rows=500)
+        exact_quantiles(spark.createDataFrame(pdf), "v", [0.1, 0.5, 0.99], ["g"], ["a", "b", "c"], accuracy=200, small_group_rows=500)
         .toPandas()
         .set_index("g")
         .sort_index()
