@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from delayscope.operators import dashboard as dash
 from delayscope.operators import lookups
-from delayscope.operators.mart import BUILD_MART_SQL, build_mart
+from delayscope.operators.mart import BUILD_MART_SQL, MART_COLUMNS, build_mart
 from delayscope.plans.analytical import ANALYTICAL_TABLE_SQL, compose_sql, stored_analytical
 from delayscope.session import scratch_path
 from delayscope.sources.sinks import write_json, write_table
@@ -109,13 +109,7 @@ def run_build_dashboard_mart(spark, root, out_path: str | None = None):
     and return the written mart."""
     path = out_path or scratch_path(spark, f"dashboard_mart_{uuid.uuid4().hex[:8]}")
     write_table(mart_from(spark, root), path, partition_by=["purchase_month"])
-    return spark.read.parquet(path).select(*[c for c in build_mart_columns()])
-
-
-def build_mart_columns():
-    from delayscope.operators.mart import MART_COLUMNS
-
-    return MART_COLUMNS
+    return spark.read.parquet(path).select(*MART_COLUMNS)
 
 
 def run_dashboard_filter(spark, root, filters: dash.MartFilter | None = None):

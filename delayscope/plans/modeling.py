@@ -483,9 +483,10 @@ def run_score_request_stream(spark, root, out_dir: str | None = None, source: st
     ensure_checkpointing(spark)
     lk = {k: v.checkpoint() for k, v in scoring_lookups(spark, root).items()}
     target = out_dir or scratch_path(spark, f"request_stream_{uuid.uuid4().hex[:8]}")
-    src = source or os.path.join(root, "score_requests.parquet")
+    # By default the stored request table is the stream: its file in the tables folder.
+    src, glob = (source, None) if source else (root, "score_requests.parquet")
     query = start_request_stream(
-        spark, src, target, os.path.join(target, "_checkpoint"), lambda batch: score_requests(batch, model, lk)
+        spark, src, target, os.path.join(target, "_checkpoint"), lambda batch: score_requests(batch, model, lk), file_glob=glob
     )
     run_until_caught_up(query)
     return read_stream_output(spark, target, "scored")

@@ -181,24 +181,27 @@ def read_all_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A raw table exported as headed CSV: read as text, bound by trimmed header
-    name, and converted with lenient casts (bad values and NA tokens become null)."""
+    name, and converted with lenient casts (bad values and NA tokens become null).
+    Extra columns are kept as text after the declared ones."""
     if name not in RAW_SCHEMAS:
         raise KeyError(f"unknown raw table {name!r}")
     text = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True)
-    text = text.toDF(*[c.strip().lstrip("﻿") for c in text.columns])
-    schema = RAW_SCHEMAS[name]
+    text = text.toDF(*[c.strip().lstrip("\ufeff").strip() for c in text.columns])
     present = {c.lower(): c for c in text.columns}
     cols = []
-    for f in schema.fields:
-        src = F.col(f"`{present[f.name.lower()]}`") if f.name.lower() in present else F.lit(None).cast("string")
-        src = F.when(F.trim(src).isin("", "NA", "NaN", "nan", "null", "NULL", "None"), None).otherwise(src)
+    for f in RAW_SCHEMAS[name].fields:
+        if f.name.lower() not in present:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        src = F.trim(F.col(f"`{present[f.name.lower()]}`"))
+        src = F.when(~src.isin("", "NA", "NaN", "nan", "null", "NULL", "None"), src)
         if isinstance(f.dataType, T.StringType):
             cols.append(src.alias(f.name))
         elif isinstance(f.dataType, T.TimestampNTZType):
-            cols.append(F.try_to_timestamp(F.trim(src)).cast(TS).alias(f.name))
+            cols.append(F.try_to_timestamp(src).cast(TS).alias(f.name))
         else:
-            cols.append(F.expr(f"try_cast(trim(`{present.get(f.name.lower(), f.name)}`) as {f.dataType.simpleString()})").alias(f.name) if f.name.lower() in present else F.lit(None).cast(f.dataType).alias(f.name))
-    names = {f.name.lower() for f in schema.fields}
+            cols.append(src.try_cast(f.dataType).alias(f.name))
+    names = {f.name.lower() for f in RAW_SCHEMAS[name].fields}
     extras = [F.col(f"`{c}`") for c in text.columns if c.lower() not in names]
     return text.select(*cols, *extras)
 
@@ -221,7 +224,7 @@ def read_request_csv(spark: SparkSession, path: str, upload_id: str | None = Non
     """A request file uploaded as CSV: strips a byte-order mark and header spaces,
     keeps every column as text, and numbers rows by file line (the header is line 1)."""
     text = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True)
-    text = text.toDF(*[c.strip().lstrip("﻿").strip() for c in text.columns])
+    text = text.toDF(*[c.strip().lstrip("\ufeff").strip() for c in text.columns])
     if text.limit(1).count() == 0:
         raise ValueError("request upload is empty")
     check_request_columns(text)

@@ -115,16 +115,16 @@ def test_stream_scores_each_request_once_across_restarts(spark):
     src, out = _scratch(), _scratch()
     requests = spark.read.parquet(os.path.join(data_root("sf0.01"), "score_requests.parquet"))
     parts = requests.randomSplit([0.5, 0.5], seed=1)
-    parts[0].write.parquet(os.path.join(src, "a"))
+    parts[0].write.mode("append").parquet(src)
 
     def score(batch):
         ok = batch.where(F.col("promised_days").isNotNull())
         return ok.withColumn("late_probability", F.lit(0.5)), batch.where(F.col("promised_days").isNull())
 
     ckpt = os.path.join(out, "_checkpoint")
-    run_until_caught_up(start_request_stream(spark, os.path.join(src, "*"), out, ckpt, score))
-    parts[1].write.parquet(os.path.join(src, "b"))
-    run_until_caught_up(start_request_stream(spark, os.path.join(src, "*"), out, ckpt, score))
+    run_until_caught_up(start_request_stream(spark, src, out, ckpt, score))
+    parts[1].write.mode("append").parquet(src)
+    run_until_caught_up(start_request_stream(spark, src, out, ckpt, score))
     keys = scored_keys(spark, out)
     assert keys.count() == requests.count()
     assert keys.select("upload_id", "line_no").distinct().count() == requests.count()
