@@ -22,12 +22,14 @@ def run_audit_raw_tables(spark: SparkSession, root: str, report_dir: str | None
     first) and `missing_values.csv` under `report_dir`."""
     tables = read_all_raw(spark, root)
     out = report_dir or scratch_path(spark, "audit_reports")
-    inventory = audit.table_inventory(tables)
-    # Both reports are one row per table or column: small, bounded results.
-    inv_rows = spark.createDataFrame(inventory.collect(), inventory.schema)
-    write_report(inv_rows.orderBy(inv_rows.n_rows.desc()), os.path.join(out, "table_inventory"))
-    write_report(audit.missing_values(tables), os.path.join(out, "missing_values"))
-    return inv_rows
+    # One whole-row grouping per table feeds both reports; the profiles are one
+    # row per table, so they are brought back once and reused.
+    profiles = audit.table_profiles(tables)
+    stored = spark.createDataFrame(profiles.collect(), profiles.schema)
+    inventory = audit.inventory_from_profiles(stored)
+    write_report(inventory, os.path.join(out, "table_inventory"))
+    write_report(audit.missing_from_profiles(stored), os.path.join(out, "missing_values"))
+    return inventory
 
 
 def run_column_profile(spark: SparkSession, root: str) -> DataFrame:

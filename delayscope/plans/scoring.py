@@ -4,6 +4,8 @@ analytical table of the same root."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +16,28 @@ from delayscope.operators.lookups import STATE_CENTROIDS_SQL as _SC
 from delayscope.plans.analytical import ANALYTICAL_TABLE_SQL as _AT
 from delayscope.plans.analytical import compose_sql as _compose
 from delayscope.plans.analytical import stored_analytical
+from delayscope.session import ensure_checkpointing
 from delayscope.sources.tables import read_requests
 
 
+_LOOKUPS: dict[tuple[str, str], dict[str, DataFrame]] = {}
+
+
 def scoring_lookups(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    a = stored_analytical(spark, root)
-    return {
-        "state_centroids": lookups.state_centroids(a),
-        "route_distances": lookups.route_distances(a),
-        "feature_defaults": lookups.feature_defaults(a),
-    }
+    """The three lookups scoring needs (state centres, route distances, feature
+    defaults), computed once per application from the stored analytical table
+    and kept as reliable checkpoints: each is small (one row per state, per
+    state pair, or one row), and every scoring step joins against the same copy."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    if key not in _LOOKUPS:
+        ensure_checkpointing(spark)
+        a = stored_analytical(spark, root)
+        _LOOKUPS[key] = {
+            "state_centroids": lookups.state_centroids(a).checkpoint(),
+            "route_distances": lookups.route_distances(a).checkpoint(),
+            "feature_defaults": lookups.feature_defaults(a).checkpoint(),
+        }
+    return _LOOKUPS[key]
 
 
 def validated(spark: SparkSession, root: str, lk: dict[str, DataFrame] | None = None) -> DataFrame:
