@@ -364,20 +364,32 @@ def run_freeze_training_dataset(spark, root, version: str | None = None, out_dir
 
 def score_requests(requests: DataFrame, model: CalibratedModel, lookups: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Validate, derive features, score and classify a request table. Returns
-    (scored rows with every input column plus the results, rejected rows)."""
+    (scored rows with every input column plus the results, rejected rows).
+    Input columns ride along through validation, features and the model, so
+    the scored rows never need a join back to the request table."""
     inputs = requests.columns
+    keys = ["upload_id", "line_no"]
     checked = scoring.validate_requests(requests, lookups["state_centroids"], keep=inputs, prefix="v_")
-    typed = {c: F.col(f"v_{c}") for c in scoring.TYPED_COLUMNS}
     ok = checked.where(F.col("valid"))
-    as_typed = ok.select("upload_id", "line_no", *[typed[c].alias(c) for c in scoring.TYPED_COLUMNS])
-    feats = scoring.request_features(as_typed, lookups["route_distances"], lookups["state_centroids"], lookups["feature_defaults"])
-    p = model.score(feats, "late_probability", None).select("upload_id", "line_no", "distance_km", "late_probability")
-    out = ok.select(*inputs).join(p, ["upload_id", "line_no"])
+    carried = [c for c in inputs if c not in keys]
+    as_typed = ok.select(
+        *keys,
+        *[F.col(f"v_{c}").alias(c) for c in scoring.TYPED_COLUMNS],
+        *[F.col(f"`{c}`").alias(f"_in_{c}") for c in carried],
+    )
+    feats = scoring.request_features(
+        as_typed,
+        lookups["route_distances"],
+        lookups["state_centroids"],
+        lookups["feature_defaults"],
+        carry=[f"_in_{c}" for c in carried],
+    )
+    out = model.score(feats, "late_probability", None)
     prob = F.col("late_probability")
     tier = scoring.tier_of(prob, model.threshold, model.base_rate)
     text = F.element_at(F.create_map(*[x for k, v in scoring.TIER_ACTION_TEXT.items() for x in (F.lit(k), F.lit(v))]), tier)
     scored = out.select(
-        *inputs,
+        *[F.col(c) if c in keys else F.col(f"_in_{c}").alias(c) for c in inputs],
         F.round("distance_km", 1).alias("distance_km"),
         F.round(prob, 4).alias("late_probability"),
         F.round(prob * 100.0, 1).alias("late_probability_pct"),
@@ -386,10 +398,31 @@ def score_requests(requests: DataFrame, model: CalibratedModel, lookups: dict[st
         F.round(prob / F.lit(model.base_rate), 2).alias("lift_vs_average"),
         text.alias("recommended_action"),
     )
-    rejected = checked.where(~F.col("valid")).select("upload_id", "line_no", "error_field", *[c for c in inputs if c not in ("upload_id", "line_no")])
+    rejected = checked.where(~F.col("valid")).select(*keys, "error_field", *[F.col(f"`{c}`") for c in carried])
     return scored, rejected
 
 
+def score_one_request(spark: SparkSession, request: dict, model: CalibratedModel, lookups: dict[str, DataFrame]) -> DataFrame:
+    """The one-row case: a single request (the 12 fields as text) scored like a
+    batch row, with its rule-based reasons and model features attached."""
+    from delayscope.sources.tables import REQUEST_FIELDS
+
+    fields = {f: (None if request.get(f) is None else str(request.get(f))) for f in REQUEST_FIELDS}
+    row = spark.createDataFrame(
+        [("single", 2, *[fields[f] for f in REQUEST_FIELDS])],
+        "upload_id string, line_no int, " + ", ".join(f"{f} string" for f in REQUEST_FIELDS),
+    )
+    scored, rejected = score_requests(row, model, lookups)
+    checked = scoring.validate_requests(row, lookups["state_centroids"]).where(F.col("valid"))
+    resolved = scoring.resolve_distance(checked, lookups["route_distances"], lookups["state_centroids"])
+    reasons = scoring.risk_reasons(resolved).groupBy("upload_id", "line_no").agg(
+        F.array_sort(F.collect_list(F.struct("position", "factor", "level"))).alias("reasons")
+    )
+    feats = scoring.request_features(checked, lookups["route_distances"], lookups["state_centroids"], lookups["feature_defaults"])
+    feats = feats.select("upload_id", "line_no", F.struct(*[c for c in MODEL_FEATURES]).alias("features"))
+    return scored.join(reasons, ["upload_id", "line_no"], "left").join(feats, ["upload_id", "line_no"], "left")
+
+
 def run_predict_late_probability(spark, root):
     from delayscope.plans.scoring import scoring_lookups, valid_rows, validated
 

@@ -162,3 +162,27 @@ def test_training_saves_a_model_that_scores_the_same_after_loading(spark):
     alone = loaded.score(one).select("order_id", "late_probability").first()
     in_batch = before.where(F.col("order_id") == alone["order_id"]).first()["late_probability"]
     assert alone["late_probability"] == pytest.approx(in_batch, abs=1e-12)
+
+
+def test_single_request_and_probe_order(spark):
+    from delayscope.plans.scoring import scoring_lookups
+
+    root = data_root("sf0.01")
+    frame = modeling.stored_training_frame(spark, root)
+    result = modeling.train_late_model(spark, frame, _scratch(), models=["logistic"])
+    lk = scoring_lookups(spark, root)
+    # Made-up requests for the test: a safe and a risky order.
+    safe = {"seller_state": "SP", "customer_state": "SP", "promised_days": "30", "category": "toys", "order_value": "100",
+            "freight_value": "10", "weight_grams": "500", "item_count": "1", "seller_count": "1", "payment_type": "boleto",
+            "installments": "1", "purchase_date": "2018-06-12"}
+    risky = dict(safe, customer_state="RJ", promised_days="7", purchase_date="2018-11-20", category="no-such-category")
+    s = modeling.score_one_request(spark, safe, result.model, lk).first()
+    r = modeling.score_one_request(spark, risky, result.model, lk).first()
+    assert r["late_probability"] > s["late_probability"]
+    assert [x["factor"] for x in r["reasons"]] == ["promise", "distance", "route", "season"]
+    assert s["features"]["estimated_delivery_days"] == 30.0
+    scored, rejected = modeling.score_requests(
+        spark.read.parquet(os.path.join(root, "score_requests.parquet")), result.model, lk
+    )
+    total = spark.read.parquet(os.path.join(root, "score_requests.parquet")).count()
+    assert scored.count() + rejected.count() == total
