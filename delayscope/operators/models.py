@@ -74,6 +74,10 @@ def _learner(name: str, n_train: int, s: ModelSettings):
             featureSubsetStrategy="sqrt",
             maxDepth=s.forest_max_depth,
             seed=s.seed,
+            # Deep trees: remember each row's node between levels, and let each
+            # pass over the data split more nodes at once.
+            cacheNodeIds=True,
+            maxMemoryInMB=1024,
         )
     if name == "boosting":
         return GBTClassifier(
