@@ -369,7 +369,9 @@ def score_requests(requests: DataFrame, model: CalibratedModel, lookups: dict[st
     the scored rows never need a join back to the request table."""
     inputs = requests.columns
     keys = ["upload_id", "line_no"]
-    checked = scoring.validate_requests(requests, lookups["state_centroids"], keep=inputs, prefix="v_")
+    # Validation is stored once: scored and rejected rows both read that copy.
+    ensure_checkpointing(requests.sparkSession)
+    checked = scoring.validate_requests(requests, lookups["state_centroids"], keep=inputs, prefix="v_").checkpoint()
     ok = checked.where(F.col("valid"))
     carried = [c for c in inputs if c not in keys]
     as_typed = ok.select(
@@ -413,7 +415,7 @@ def score_one_request(spark: SparkSession, request: dict, model: CalibratedModel
         "upload_id string, line_no int, " + ", ".join(f"{f} string" for f in REQUEST_FIELDS),
     )
     scored, rejected = score_requests(row, model, lookups)
-    checked = scoring.validate_requests(row, lookups["state_centroids"]).where(F.col("valid"))
+    checked = scoring.validate_requests(row, lookups["state_centroids"]).checkpoint().where(F.col("valid"))
     resolved = scoring.resolve_distance(checked, lookups["route_distances"], lookups["state_centroids"])
     reasons = scoring.risk_reasons(resolved).groupBy("upload_id", "line_no").agg(
         F.array_sort(F.collect_list(F.struct("position", "factor", "level"))).alias("reasons")

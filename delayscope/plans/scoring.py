@@ -40,9 +40,13 @@ def scoring_lookups(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return _LOOKUPS[key]
 
 
-def validated(spark: SparkSession, root: str, lk: dict[str, DataFrame] | None = None) -> DataFrame:
+def validated(spark: SparkSession, root: str, lk: dict[str, DataFrame] | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Validation of the stored request table, materialised once as a reliable
+    checkpoint: the accepted and the rejected rows both come from this stored
+    pass, and filters on `valid` never re-expand the validation expressions."""
     lk = lk or scoring_lookups(spark, root)
-    return scoring.validate_requests(read_requests(spark, root), lk["state_centroids"])
+    ensure_checkpointing(spark)
+    return scoring.validate_requests(read_requests(spark, root), lk["state_centroids"], keep=keep).checkpoint()
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:
