@@ -190,7 +190,7 @@ class FeatureEncoder:
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
-        spark.createDataFrame([(self.to_json(),)], "encoder string").coalesce(1).write.mode("overwrite").json(path)
+        spark.createDataFrame([(self.to_json(),)], "encoder string").coalesce(1).write.json(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":

@@ -11,6 +11,7 @@ sort-merge join). Derived columns are projections in the same codegen stage.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,7 +119,7 @@ def population_funnel(tables: dict[str, DataFrame], status: str = "delivered") -
     )
 
 
-def write_analytical(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_analytical(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the analytical table as Parquet (Snappy)."""
     df.write.mode(mode).parquet(path)
 
@@ -278,7 +279,7 @@ def run_build_analytical_table(spark: SparkSession, root: str, out_path: str | N
     return the written table."""
     from delayscope.session import scratch_path
 
-    path = out_path or scratch_path(spark, "analytical_table")
+    path = out_path or scratch_path(spark, f"analytical_table_{uuid.uuid4().hex[:8]}")
     return build_and_write(spark, root, path)
 
 

@@ -7,6 +7,7 @@ headed CSV files; the other jobs return their result lazily.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ def run_audit_raw_tables(spark: SparkSession, root: str, report_dir: str | None
     """Inventory of the nine raw tables; writes `table_inventory.csv` (largest
     first) and `missing_values.csv` under `report_dir`."""
     tables = read_all_raw(spark, root)
-    out = report_dir or scratch_path(spark, "audit_reports")
+    out = report_dir or scratch_path(spark, f"audit_reports_{uuid.uuid4().hex[:8]}")
     # One whole-row grouping per table feeds both reports; the profiles are one
     # row per table, so they are brought back once and reused.
     profiles = audit.table_profiles(tables)

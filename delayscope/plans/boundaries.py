@@ -24,7 +24,7 @@ def run_simplify_state_boundaries(spark: SparkSession, root: str, out_dir: str |
     after = bd.simplify_boundaries(before).checkpoint()
     target = out_dir or scratch_path(spark, f"boundaries_{uuid.uuid4().hex[:8]}")
     bd.write_boundaries(after, os.path.join(target, "features"))
-    bd.boundary_stats(before, after).write.mode("overwrite").json(os.path.join(target, "stats"))
+    bd.boundary_stats(before, after).write.json(os.path.join(target, "stats"))
     return after.select("code", "name", "type", "coords")
 
 

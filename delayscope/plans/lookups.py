@@ -1,13 +1,15 @@
 """Lookup, mart and dashboard jobs over the raw tables under a root folder.
 
 `run_publish_scoring_lookups` writes the five scoring lookups as JSON side by
-side under one publication folder and swaps the whole folder in at the end, so
-scoring jobs never read a mix of old and new lookups.
+side under a new publication folder and then appends a publication record;
+readers follow the newest record, so scoring jobs never read a mix of old and
+new lookups and earlier publications stay untouched.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,8 +51,8 @@ def compute_lookups(analytical: DataFrame) -> dict[str, DataFrame]:
 
 
 def publish_lookups(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write every lookup as JSON under a fresh folder, then point `root/CURRENT`
-    at it; returns the manifest (lookup, n_rows)."""
+    """Write every lookup as JSON under a fresh folder, then record it as the
+    current publication; returns the manifest (lookup, n_rows)."""
     version = uuid.uuid4().hex
     target = os.path.join(root, version)
     rows = []
@@ -58,16 +60,22 @@ def publish_lookups(spark: SparkSession, tables: dict[str, DataFrame], root: str
         df = tables[name]
         write_json(df, os.path.join(target, name))
         rows.append((name, spark.read.schema(LOOKUP_SCHEMAS[name]).json(os.path.join(target, name)).count()))
-    # The pointer file is written last: readers see either the old or the new set.
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(root, "CURRENT")
-    )
+    # The publication record is appended last: readers take the newest record,
+    # so they see either the previous set or the complete new one.
+    spark.createDataFrame([(version, time.time_ns())], "version string, published_ns long").coalesce(1).write.mode(
+        "append"
+    ).json(os.path.join(root, "_publications"))
     return spark.createDataFrame(rows, "lookup string, n_rows bigint")
 
 
 def read_lookups(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The lookups of the current publication under `root`."""
-    version = spark.read.text(os.path.join(root, "CURRENT")).first()[0].strip()
+    version = (
+        spark.read.schema("version string, published_ns long")
+        .json(os.path.join(root, "_publications"))
+        .orderBy(F.desc("published_ns"))
+        .first()["version"]
+    )
     return {
         name: spark.read.schema(LOOKUP_SCHEMAS[name]).json(os.path.join(root, version, name)) for name in LOOKUP_NAMES
     }

@@ -38,7 +38,7 @@ from delayscope.operators.models import MODEL_NAMES, FittedModel, ModelSettings,
 from delayscope.operators.preprocess import FeatureEncoder, balanced_weights, category_vocabulary, impute_parameters
 from delayscope.operators.splits import split_and_folds, stratified_folds, stratified_split
 from delayscope.plans.analytical import ANALYTICAL_TABLE_SQL, compose_sql, stored_analytical
-from delayscope.session import ensure_checkpointing, scratch_path
+from delayscope.session import ensure_checkpointing, path_exists, scratch_path
 from delayscope.sources.sinks import write_report
 from delayscope.sources.tables import read_requests
 
@@ -50,15 +50,13 @@ COST_RATIO = 5
 
 def append_run_history(spark: SparkSession, scored: DataFrame, run_id: str, path: str, threshold: float = 0.5) -> DataFrame:
     """Record one (run_id, model, metric, value) row per model and metric in the
-    run-history table at `path`. Runs are partitions: writing a run replaces only
-    its own partition, so earlier runs are never rewritten. Returns this run's rows."""
+    run-history table at `path`. Runs are partitions and the table only grows:
+    a run is appended as its own partition, earlier runs are never rewritten,
+    and recording a run id twice is refused. Returns this run's rows."""
+    if path_exists(spark, os.path.join(path, f"run_id={run_id}")):
+        raise ValueError(f"run {run_id!r} is already recorded in {path}")
     rows = model_metrics(scored, threshold).select(F.lit(run_id).alias("run_id"), "model", "metric", "value")
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )
+    rows.write.mode("append").partitionBy("run_id").parquet(path)
     return spark.read.parquet(path).where(F.col("run_id") == F.lit(run_id)).select("run_id", "model", "metric", "value")
 
 
@@ -134,10 +132,10 @@ class CalibratedModel:
     def save(self, spark: SparkSession, path: str) -> None:
         for i, (fm, iso) in enumerate(self.members):
             _save_fitted(spark, fm, os.path.join(path, f"member_{i}"))
-            iso.write().overwrite().save(os.path.join(path, f"member_{i}", "isotonic"))
+            iso.write().save(os.path.join(path, f"member_{i}", "isotonic"))
         _save_fitted(spark, self.raw, os.path.join(path, "raw"))
         meta = dict(self.metadata, threshold=self.threshold, base_rate=self.base_rate, n_members=len(self.members))
-        spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1).write.mode("overwrite").json(
+        spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1).write.json(
             os.path.join(path, "metadata")
         )
 
@@ -162,8 +160,8 @@ _MODEL_CLASSES = {
 
 def _save_fitted(spark: SparkSession, fm: FittedModel, path: str) -> None:
     fm.encoder.save(spark, os.path.join(path, "encoder"))
-    fm.model.write().overwrite().save(os.path.join(path, "model"))
-    spark.createDataFrame([(fm.name,)], "name string").coalesce(1).write.mode("overwrite").json(os.path.join(path, "name"))
+    fm.model.write().save(os.path.join(path, "model"))
+    spark.createDataFrame([(fm.name,)], "name string").coalesce(1).write.json(os.path.join(path, "name"))
 
 
 def _load_fitted(spark: SparkSession, path: str) -> FittedModel:

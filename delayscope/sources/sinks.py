@@ -1,4 +1,7 @@
-"""Sinks: Parquet tables, headed CSV reports and JSON lookups."""
+"""Sinks: Parquet tables, headed CSV reports and JSON lookups.
+
+Writers refuse to replace an existing path unless the caller asks for another
+mode: the library never deletes data it did not write in the same run."""
 
 from __future__ import annotations
 
@@ -18,7 +21,7 @@ def _csv_safe(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_report(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = True) -> None:
+def write_report(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = True) -> None:
     """A headed CSV report. Reports are small summaries, so by default they are
     written as one file; large outputs pass `single_file=False`."""
     out = _csv_safe(df)
@@ -27,7 +30,7 @@ def write_report(df: DataFrame, path: str, mode: str = "overwrite", single_file:
     out.write.mode(mode).option("header", True).csv(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """A Snappy-compressed Parquet table, optionally partitioned."""
     w = df.write.mode(mode).option("compression", "snappy")
     if partition_by:
@@ -39,7 +42,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.coalesce(1).write.mode(mode).json(path)
 
 
