@@ -138,9 +138,11 @@ def _bin_of(x: Column, lo: Column, width: Column, bins: int) -> Column:
 
 
 def class_histogram(df: DataFrame, column: str = "distance_km", by: str = "is_late", bins: int = 60) -> DataFrame:
-    """Equal-width density histogram of `column` per class over the class's own
-    range; all bins are listed, empty ones with zero. A class whose values are
-    all equal has a single bin with null density."""
+    """Equal-width histogram (counts and density) of `column` per value of `by`
+    over that group's own range; all bins are listed, empty ones with zero. A
+    group whose values are all equal has a single bin with null density. Used
+    for distance by outcome (60 bins) and for raw against calibrated scores
+    (40 bins, grouped by variant)."""
     rows = df.where(F.col(column).isNotNull() & F.col(by).isNotNull()).select(
         F.col(by).alias("_g"), F.col(column).cast("double").alias("_x")
     )
@@ -161,7 +163,7 @@ def class_histogram(df: DataFrame, column: str = "distance_km", by: str = "is_la
     j = grid.join(counts, ["_g", "bin"], "left")
     n = F.coalesce(F.col("_c"), F.lit(0)).cast("long")
     return j.select(
-        F.col("_g").cast("int").alias(by),
+        F.col("_g").alias(by),
         F.col("bin").cast("int"),
         F.when(F.col("_w") == 0, F.col("_lo")).otherwise(F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("bin_lo"),
         F.when(F.col("_w") == 0, F.col("_hi")).otherwise(F.col("_lo") + F.col("bin") * F.col("_w")).alias("bin_hi"),

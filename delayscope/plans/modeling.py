@@ -589,3 +589,16 @@ def run_permutation_importance(spark, root):
     model = CalibratedModel.load(spark, t.model_path)
     test = stored_training_frame(spark, root).where(F.col("split") == "test")
     return permutation_importance(model, test)
+
+
+def run_score_histograms(spark, root, bins: int = 40):
+    """40-bin histograms of the raw and the calibrated test scores of the trained
+    model, each over its own range: how calibration pulls the scores down
+    towards the true late rate."""
+    from delayscope.operators.explore import class_histogram
+
+    cal = run_calibrated_late_model(spark, root)
+    long = cal.select(F.lit("raw").alias("variant"), F.col("raw_score").alias("score")).unionByName(
+        cal.select(F.lit("calibrated").alias("variant"), F.col("calibrated_score").alias("score"))
+    )
+    return class_histogram(long, "score", "variant", bins)

@@ -247,3 +247,30 @@ def test_fractional_days(spark):
     df = df.select(F.col("a").cast(TS).alias("a"), F.col("b").cast(TS).alias("b"))
     assert df.select(fractional_days("b", "a").alias("d")).first()["d"] == 1.25
     assert df.select(fractional_days("a", "b").alias("d")).first()["d"] == -1.25
+
+
+def test_csv_reader_binds_by_name_and_nulls_bad_values(spark, tmp_path):
+    # Made-up export for the test: columns out of order, an extra column, NA tokens and a bad date.
+    text = (
+        "price,order_id,order_item_id,product_id,seller_id,shipping_limit_date,freight_value,extra\n"
+        "10.5,o1,1,p1,s1,2018-01-02 10:00:00,NA,x\n"
+        "abc,o2,2,p2,s2,not a date,1.25,y\n"
+    )
+    path = tmp_path / "items.csv"
+    path.write_text(text, encoding="utf-8")
+    from delayscope.sources.tables import read_raw_csv
+
+    df = read_raw_csv(spark, str(path), "order_items")
+    assert df.columns[:7] == ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"]
+    assert df.columns[-1] == "extra"
+    rows = {r["order_id"]: r for r in df.collect()}
+    assert rows["o1"]["price"] == 10.5 and rows["o1"]["freight_value"] is None and rows["o1"]["order_item_id"] == 1
+    assert rows["o2"]["price"] is None and rows["o2"]["shipping_limit_date"] is None
+
+
+def test_score_histogram_by_variant(spark):
+    df = spark.createDataFrame([("raw", 0.1), ("raw", 0.9), ("cal", 0.2), ("cal", 0.2)], "variant string, score double")
+    h = explore.class_histogram(df, "score", "variant", 40)
+    assert h.where("variant = 'raw'").count() == 40 and h.where("variant = 'raw'").agg(F.sum("n")).first()[0] == 2
+    cal = h.where("variant = 'cal'").collect()
+    assert len(cal) == 1 and cal[0]["n"] == 2 and cal[0]["density"] is None
