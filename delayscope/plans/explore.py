@@ -4,7 +4,6 @@ analytical table, each over the raw tables under a root folder."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from delayscope.operators import explore
 from delayscope.operators.geo import approx_postcode_centroids, postcode_centroids
