@@ -186,3 +186,31 @@ def test_single_request_and_probe_order(spark):
     )
     total = spark.read.parquet(os.path.join(root, "score_requests.parquet")).count()
     assert scored.count() + rejected.count() == total
+
+
+def test_approx_centres_within_rank_bounds(spark):
+    import math
+
+    import numpy as np
+    import pandas as pd
+
+    from delayscope.operators.geo import approx_postcode_centroids
+    from delayscope.sources.tables import read_raw
+
+    root = data_root("sf0.01")
+    got = approx_postcode_centroids(read_raw(spark, root, "geolocation")).toPandas().set_index("zip_code_prefix")
+    geo = pd.read_parquet(os.path.join(root, "geolocation.parquet"))
+    inside = geo.dropna(subset=["geolocation_lat", "geolocation_lng"])
+    inside = inside[inside.geolocation_lat.between(-33.75, 5.28) & inside.geolocation_lng.between(-73.99, -34.79)]
+    for prefix, g in inside.groupby("geolocation_zip_code_prefix"):
+        n = len(g)
+        assert got.loc[prefix, "n_readings"] == n
+        for col, out in (("geolocation_lat", "lat"), ("geolocation_lng", "lng")):
+            vals = np.sort(g[col].to_numpy())
+            v = got.loc[prefix, out]
+            if n <= 2:
+                assert v in set(vals) or math.isclose(v, vals.mean())
+                continue
+            lo = vals[max(1, math.floor(0.49 * n)) - 1]
+            hi = vals[min(n, math.ceil(0.51 * n) + 1) - 1]
+            assert lo <= v <= hi
