@@ -88,3 +88,22 @@ def test_matches_sql_twin_on_odd_rows(spark, name):
         pytest.skip("no odd-rows copy")
     fn, sql = CASES[name]
     assert_same_rows(fn(spark, root), duck(sql, root))
+
+
+def test_filtered_panels_match_sql(spark):
+    from delayscope.operators import dashboard as dash
+    from delayscope.operators.mart import BUILD_MART_SQL
+    from delayscope.plans.analytical import ANALYTICAL_TABLE_SQL, compose_sql
+
+    root = data_root("sf0.01")
+    f = dash.MartFilter(month_from="2018-01", month_to="2018-06", states=["SP", "RJ"], payments=["credit_card"])
+    view_sql = (
+        "SELECT *, false AS fell_back FROM mart WHERE purchase_month >= DATE '2018-01-01' AND purchase_month <= DATE '2018-06-01' "
+        "AND customer_state IN ('SP', 'RJ') AND payment_type IN ('credit_card')"
+    )
+    ctes = [("analytical", ANALYTICAL_TABLE_SQL), ("mart", BUILD_MART_SQL), ("view", view_sql)]
+    mart = lookups.mart_from(spark, root)
+    view = dash.filter_mart(mart, f)
+    assert_same_rows(dash.kpis(view, mart), duck(compose_sql(ctes, dash.KPIS_SQL), root))
+    assert_same_rows(dash.monthly_panel(view, 10), duck(compose_sql(ctes, dash.MONTHLY_PANEL_SQL.replace(">= 30", ">= 10")), root))
+    assert_same_rows(dash.band_panel(view), duck(compose_sql(ctes, dash.BAND_PANEL_SQL), root))
