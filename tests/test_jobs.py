@@ -214,3 +214,23 @@ def test_approx_centres_within_rank_bounds(spark):
             lo = vals[max(1, math.floor(0.49 * n)) - 1]
             hi = vals[min(n, math.ceil(0.51 * n) + 1) - 1]
             assert lo <= v <= hi
+
+
+def test_plans_stay_on_the_jvm(spark):
+    from delayscope.operators import evaluation as ev
+    from delayscope.plans import analytical, explore, scoring
+
+    root = data_root("sf0.001")
+    a = stored_analytical(spark, root)
+    scored = a.select(F.lit("m").alias("model"), "is_late", F.col("estimated_delivery_days").alias("score"))
+    frames = [
+        analytical.analytical_table(spark, root),
+        explore.run_postcode_centroids(spark, root),
+        ev.roc_curve(scored),
+        ev.threshold_sweep(scored),
+        stratified_split(a.select("order_id", "is_late")),
+        scoring.run_request_features(spark, root),
+    ]
+    for df in frames:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
