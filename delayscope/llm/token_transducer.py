@@ -310,7 +310,10 @@ class CompiledTokenizer:
         return extra + (counts if owner is None else np.bincount(owner, counts, len(texts)).astype(np.int64))
 
 
-compiled = functools.cache(CompiledTokenizer)
+@functools.cache
+def compiled(path: str) -> CompiledTokenizer:
+    """The compiled tokenizer of a file, kept for the life of the process."""
+    return CompiledTokenizer(path)
 
 
 def count_tokens(
