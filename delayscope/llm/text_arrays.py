@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Text bytes handled at once; a longer text makes a slice of its own.
 SLICE_BYTES = 2 << 20
@@ -42,7 +43,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def text_slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
     """The batch in slices of bounded text size, in order."""
-    sizes = np.asarray(pa.compute.binary_length(batch.column(text)).fill_null(0), np.int64)
+    sizes = np.asarray(pc.binary_length(batch.column(text)).fill_null(0), np.int64)
     ends, at = np.cumsum(sizes), 0
     while at < len(sizes):
         base = ends[at - 1] if at else 0

@@ -23,6 +23,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
@@ -330,7 +331,7 @@ def count_tokens(
             for batch in text_slices(whole, 1):
                 texts = batch.column(1).fill_null("")
                 tokens = machine.count(texts.to_pylist())
-                size = pa.compute.binary_length(texts).cast(pa.int64())
+                size = pc.binary_length(texts).cast(pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), size, pa.array(tokens), pa.array(tokens > limit)], ["id", "n_bytes", "n_tokens", "over_limit"]
                 )
