@@ -11,7 +11,6 @@ Spark rows; between epochs every island sends its best solution to the next one.
 from __future__ import annotations
 
 import functools
-import os
 import zlib
 from bisect import bisect_left, insort
 
@@ -23,6 +22,7 @@ from tokenizers import Tokenizer
 
 from delayscope.llm.tables import corpus_table, stored, tokenizer_file
 from delayscope.llm.text_arrays import text_bytes, text_slices
+from delayscope.llm.token_transducer import byte_of_character
 
 CAPACITY = 2048
 END_ID = 0
@@ -32,54 +32,44 @@ EPOCHS = 2
 CHILDREN = 12
 
 
-class WordIds:
-    """Token ids of texts for tokenizers that never join across ASCII white space.
+class WordIds(dict):
+    """Token ids of words as little-endian unsigned 32-bit integers, for tokenizers
+    that ignore the case of A-Z and never join across ASCII white space.
 
-    Each word is encoded once by the tokenizer library and its ids are kept."""
+    Each word is encoded once, by the tokenizer library. Words of plain letters go
+    straight to its merge model, which normalisation and splitting wouldn't change."""
 
-    most_words = 1_500_000
+    most_words = 2_000_000
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-        trial = "the end", "it's 1 a.b"
-        apart = [self.encode([w])[0] for t in trial for w in t.split()]
-        if sum(self.encode(list(trial)), []) != sum(apart, []):
-            raise ValueError(f"{path}: this tokenizer doesn't treat words apart")
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(self, words: list[bytes]) -> None:
-        """Encode new words, all in one text if a mark can be found that none of them holds."""
-        if len(self.known) > self.most_words:
-            self.known.clear()
-        text = b" ".join(words).decode()
-        for mark in "|~^=":
-            (number, *more), = self.encode([mark])
-            if mark in text or more:
-                continue
-            ids = np.array(self.encode([text.replace(" ", f" {mark} ")])[0], np.uint32)
-            cuts = np.flatnonzero(ids == number)
-            if len(cuts) == len(words) - 1:
-                raw = ids.astype("<u4").tobytes()
-                starts, ends = [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), len(raw)]
-                self.known.update(zip(words, (raw[a:b] for a, b in zip(starts, ends, strict=True)), strict=True))
-                return
-        for word, ids in zip(words, self.encode([w.decode() for w in words]), strict=True):
-            self.known[word] = np.array(ids, "<u4").tobytes()
-
-    def ids(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [t.split() for t in texts]
-        new = set().union(*words).difference(self.known)
-        if new:
-            if len(self.known) > self.most_words:
-                self.known.clear()
-                new = set().union(*words)
-            self.learn(list(new))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        self.model = self.tokenizer.model
+        self.printable = {byte: char for char, byte in byte_of_character().items()}
+        for trial in ("The end, of it.", "caf\u00e9 1's (a.b)!?", "x-ray\tWORDS"):
+            if b"".join(map(self.__getitem__, trial.encode().lower().split())) != self.encoded(trial):
+                raise ValueError(f"{path}: this tokenizer doesn't treat lower-case words apart")
+
+    def encoded(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem, text = word.rstrip(b".,;:!?"), word.decode()
+        if text.isalpha() and text.islower() and max(text) < "\u0300":
+            tokens = self.model.tokenize(word.decode("latin-1").translate(self.printable))
+            ids = np.array([t.id for t in tokens], "<u4").tobytes()
+        elif len(stem) < len(word) and stem.isalpha():
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = self.encoded(text)
+        self[word] = ids
+        return ids
+
+    def of_text(self, text: bytes) -> bytes:
+        """Ids of a whole UTF-8 text."""
+        if len(self) > self.most_words:
+            self.clear()
+        words = text if b"<|" in text else text.lower()  # special strings count in lower case only
+        return b"".join(map(self.__getitem__, words.split()))
 
 
 @functools.cache
@@ -104,10 +94,10 @@ def token_pieces(
                 data, offsets = text_bytes(batch.column(1))
                 raw, at = data.tobytes(), offsets.tolist()
                 rows, piece, start, length, crc, ids = [], [], [], [], [], []
-                for row, text in enumerate(words.ids([raw[a:b] for a, b in zip(at[:-1], at[1:], strict=True)])):
-                    text += end
-                    for k, low in enumerate(range(0, len(text), 4 * capacity)):
-                        part = text[low : low + 4 * capacity]
+                for row in range(batch.num_rows):
+                    tokens = words.of_text(raw[at[row] : at[row + 1]]) + end
+                    for k, low in enumerate(range(0, len(tokens), 4 * capacity)):
+                        part = tokens[low : low + 4 * capacity]
                         rows.append(row)
                         piece.append(k)
                         start.append(low // 4)
