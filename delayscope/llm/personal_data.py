@@ -104,6 +104,7 @@ def shape_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     new[1:-1] = kinds[1:] != kinds[:-1]
     new[starts] = new[ends] = True
     runs = np.flatnonzero(new)
+    runs = runs[runs >= starts[0]]
     first = np.searchsorted(runs, starts)
     length = np.diff(runs, append=len(data))
     runs = np.minimum(runs, len(data) - 1)
@@ -114,9 +115,9 @@ def shape_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 def features(runs: list[str]) -> list[str]:
-    """What the field sees of a word: its runs, their neighbours, and where they stand."""
-    around = ["^", *runs, "$"]
-    return [*runs, *(a + b for a, b in zip(around, around[1:], strict=False)), f"runs{min(len(runs), 12)}", "any"]
+    """What the field sees of a word: its runs, each two neighbours, their number and kinds."""
+    around, kinds = ["^", *runs, "$"], "".join(sorted({run[0] for run in runs}))
+    return [*runs, *(a + b for a, b in zip(around, around[1:], strict=False)), f"runs{min(len(runs), 8)}", f"kinds{kinds}", "any"]
 
 
 class ShapeTagger:
@@ -313,7 +314,9 @@ def redact_documents(documents: DataFrame, text_col: str = "text") -> DataFrame:
     stay null and all other columns as they are."""
     model = tagger()
     names = documents.columns
-    packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in names if c != text_col], F.lit(0).alias("\x00")).alias("rest"), F.col(f"`{text_col}`").alias("text"))
+    # The text travels by itself; a number takes its place among the other columns.
+    rest = F.struct(*[F.lit(0).alias(c) if c == text_col else F.col(f"`{c}`") for c in names])
+    packed = documents.select(rest.alias("rest"), F.col(f"`{text_col}`").alias("text"))
 
     def work(batches):
         for whole in batches:
