@@ -25,8 +25,9 @@ def test_every_stage_takes_the_previous_ones_documents(spark, tmp_path):
 
 
 def test_odd_rows_pass_through_the_filtering_stages(spark):
-    docs = odd_documents(spark)
+    good = spark.createDataFrame([(i, prose(i, 50), "d") for i in range(100, 130)], "doc_id long, text string, source string")
+    docs = odd_documents(spark).unionByName(good, allowMissingColumns=True)
     for _, stage in corpus_pipeline.STAGES[:3]:
-        docs = stage(spark, docs, "")
         assert stage(spark, docs.limit(0), "").count() == 0
-    assert docs.count() == 4
+        docs = stage(spark, docs, "")
+    assert sorted(map(repr, (r.doc_id for r in docs.collect()))) == sorted(map(repr, [4, None, 6, 10, *range(100, 130)]))
