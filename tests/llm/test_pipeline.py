@@ -30,4 +30,5 @@ def test_odd_rows_pass_through_the_filtering_stages(spark):
     for _, stage in corpus_pipeline.STAGES[:3]:
         assert stage(spark, docs.limit(0), "").count() == 0
         docs = stage(spark, docs, "")
-    assert sorted(map(repr, (r.doc_id for r in docs.collect()))) == sorted(map(repr, [4, None, 6, 10, *range(100, 130)]))
+    # Most documents of the third odd host break a rule, so its good ones go too.
+    assert sorted(r.doc_id for r in docs.collect()) == [4, 10, *range(100, 130)]
