@@ -90,13 +90,6 @@ def pct(n: Column, d: Column) -> Column:
     return F.try_divide(n.cast("double") * F.lit(100.0), d.cast("double"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast a lookup side only after checking its row count; beyond the
-    bound it is returned unhinted so the planner shuffles it instead."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A small fixed table (labels, grids) built on the driver."""
     return spark.createDataFrame(rows, schema)

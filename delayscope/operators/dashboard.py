@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from delayscope.functions.columns import band_index, band_label, bounded_broadcast, join_one_row, year_month
+from delayscope.functions.columns import band_index, band_label, join_one_row, year_month
 from delayscope.functions.quantiles import exact_quantiles
 
 DISTANCE_EDGES = [0, 50, 150, 400, 800, 1500, 5000]
@@ -127,10 +127,10 @@ def state_panel(view: DataFrame, centroids: DataFrame, names: DataFrame | None =
         .where(F.col("orders") >= min_orders)
     )
     med = exact_quantiles(view, "distance_km", [0.5], ["customer_state"], ["_md"])
-    cent = bounded_broadcast(centroids.select(F.col("state").alias("customer_state"), "lat", "lng"), 100_000)
+    cent = centroids.select(F.col("state").alias("customer_state"), "lat", "lng")
     j = g.join(cent, "customer_state", "inner").join(med, "customer_state", "left")
     if names is not None:
-        nm = bounded_broadcast(names.select(F.col("code").alias("customer_state"), F.col("name").alias("_name")), 100_000)
+        nm = names.select(F.col("code").alias("customer_state"), F.col("name").alias("_name"))
         j = j.join(nm, "customer_state", "left")
     else:
         j = j.withColumn("_name", F.lit(None).cast("string"))

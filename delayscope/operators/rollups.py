@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delayscope.functions.columns import bounded_broadcast
 
 ITEM_ROLLUP_COLUMNS = [
     "n_items",
@@ -33,11 +32,11 @@ PAYMENT_ROLLUP_COLUMNS = ["total_payment_value", "max_installments", "n_payment_
 def translate_categories(products: DataFrame, translation: DataFrame, unknown: str = "unknown") -> DataFrame:
     """Products with `category`: the English name, else the local name, else
     `unknown` when the local name is null. The translation is a small lookup,
-    broadcast after a size check."""
+    which adaptive execution broadcasts."""
     t = translation.select(
         F.col("product_category_name").alias("_pcn"), F.col("product_category_name_english").alias("_eng")
     )
-    joined = products.join(bounded_broadcast(t), products["product_category_name"] == F.col("_pcn"), "left")
+    joined = products.join(t, products["product_category_name"] == F.col("_pcn"), "left")
     return joined.withColumn(
         "category", F.coalesce(F.col("_eng"), F.col("product_category_name"), F.lit(unknown))
     ).drop("_pcn", "_eng")

@@ -3,24 +3,22 @@
 Plan shape: label and de-duplicate orders (shuffle on order id), join the item
 and payment rollups (already hash-partitioned on order id, so they join without
 another exchange), then the customer join (shuffle on customer id), the primary
-seller (a small lookup, broadcast after a size check) and the two postcode-centre
+seller (a small lookup that adaptive execution broadcasts) and the two postcode-centre
 lookups (AQE broadcasts them at run time when they are small, else a skew-aware
 sort-merge join). Derived columns are projections in the same codegen stage.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.functions.columns import bounded_broadcast
 from delayscope.operators.geo import attach_coordinates, postcode_centroids
 from delayscope.operators.orders import FEATURE_COLUMNS, LABEL_COLUMNS, ORDER_COLUMNS, label_orders, order_features
 from delayscope.operators.rollups import ITEM_ROLLUP_COLUMNS, PAYMENT_ROLLUP_COLUMNS, item_rollup, payment_rollup
-from delayscope.session import ensure_checkpointing
+from delayscope.session import input_key, stored_table
 from delayscope.sources.tables import read_all_raw
 
 CUSTOMER_COLUMNS = ["customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"]
@@ -50,7 +48,7 @@ def build_analytical(tables: dict[str, DataFrame], hub_state: str = "SP", centro
 
     df = base.join(items, "order_id", "inner").join(pays, "order_id", "left")
     df = df.join(customers, "customer_id", "left")
-    df = df.join(bounded_broadcast(sellers), F.col("primary_seller_id") == F.col("_sid"), "left").drop("_sid")
+    df = df.join(sellers, F.col("primary_seller_id") == F.col("_sid"), "left").drop("_sid")
     cent = centroids if centroids is not None else postcode_centroids(tables["geolocation"])
     df = attach_coordinates(df, cent)
     df = order_features(df, hub_state)
@@ -62,19 +60,17 @@ def analytical_table(spark: SparkSession, root: str) -> DataFrame:
     return build_analytical(read_all_raw(spark, root))
 
 
-_STORED: dict[tuple[str, str], DataFrame] = {}
+_STORED: dict[tuple, DataFrame] = {}
 
 
 def stored_analytical(spark: SparkSession, root: str) -> DataFrame:
-    """The analytical table of `root`, built once per Spark application and kept
-    as a reliable checkpoint in the shared checkpoint folder, so the statistics,
-    lookups and models computed from it read stored rows instead of re-running
-    the build (and its lineage) for every pass."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    """The analytical table of `root`, built once for each state of its input files
+    and kept as Parquet in the shared checkpoint folder, so the statistics, lookups
+    and models computed from it read only the columns and rows they need."""
+    key = input_key(spark, root)
     df = _STORED.get(key)
     if df is None:
-        ensure_checkpointing(spark)
-        df = analytical_table(spark, root).checkpoint(eager=True)
+        df = stored_table(analytical_table(spark, root), "analytical")
         _STORED[key] = df
     return df
 

@@ -38,9 +38,9 @@ from delayscope.operators.models import MODEL_NAMES, FittedModel, ModelSettings,
 from delayscope.operators.preprocess import FeatureEncoder, balanced_weights, category_vocabulary, impute_parameters
 from delayscope.operators.splits import split_and_folds, stratified_folds, stratified_split
 from delayscope.plans.analytical import ANALYTICAL_TABLE_SQL, compose_sql, stored_analytical
-from delayscope.session import ensure_checkpointing, path_exists, scratch_path
+from delayscope.session import ensure_checkpointing, input_key, is_folder, path_exists, scratch_path, stored_table
 from delayscope.sources.sinks import write_report
-from delayscope.sources.tables import read_requests
+from delayscope.sources.tables import read_requests, table_path
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -85,15 +85,14 @@ def read_frozen(spark: SparkSession, root: str, version: str) -> DataFrame:
     return spark.read.parquet(path).select("order_id", *MODEL_FEATURES, "is_late", "split", "fold")
 
 
-_FRAMES: dict[tuple[str, str], DataFrame] = {}
+_FRAMES: dict[tuple, DataFrame] = {}
 
 
 def stored_training_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The training set of `root`, stored once per application as a checkpoint."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    """The training set of `root`, stored once for each state of its input."""
+    key = input_key(spark, root)
     if key not in _FRAMES:
-        ensure_checkpointing(spark)
-        _FRAMES[key] = training_frame(stored_analytical(spark, root)).checkpoint()
+        _FRAMES[key] = stored_table(training_frame(stored_analytical(spark, root)), "training")
     return _FRAMES[key]
 
 
@@ -199,7 +198,7 @@ class TrainingResult:
     model_path: str
 
 
-_TRAINED: dict[tuple[str, str], TrainingResult] = {}
+_TRAINED: dict[tuple, TrainingResult] = {}
 
 
 def train_late_model(
@@ -278,7 +277,7 @@ def top_features(fm: FittedModel, k: int = 10) -> list[list]:
 
 def trained(spark: SparkSession, root: str, settings: ModelSettings | None = None) -> TrainingResult:
     """The training result for `root`, computed once per application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    key = input_key(spark, root)
     if key not in _TRAINED:
         _TRAINED[key] = train_late_model(
             spark, stored_training_frame(spark, root), scratch_path(spark, f"training_{uuid.uuid4().hex[:8]}"), settings
@@ -504,6 +503,13 @@ BALANCED_WEIGHTS_SQL = compose_sql(
 )
 
 
+def request_source(spark: SparkSession, root: str) -> tuple[str, str | None]:
+    """The stored request table as a stream: folder and file name filter. A table of
+    part files is a folder by itself; a single file is picked out of the tables' folder."""
+    path = table_path(root, "score_requests")
+    return (path, None) if is_folder(spark, path) else (root, os.path.basename(path))
+
+
 def run_score_request_stream(spark, root, out_dir: str | None = None, source: str | None = None):
     """Score the request table as a stream of appended files with the model and
     lookups in force at start; returns every scored row once all input is processed."""
@@ -516,8 +522,7 @@ def run_score_request_stream(spark, root, out_dir: str | None = None, source: st
     ensure_checkpointing(spark)
     lk = {k: v.checkpoint() for k, v in scoring_lookups(spark, root).items()}
     target = out_dir or scratch_path(spark, f"request_stream_{uuid.uuid4().hex[:8]}")
-    # By default the stored request table is the stream: its file in the tables folder.
-    src, glob = (source, None) if source else (root, "score_requests.parquet")
+    src, glob = (source, None) if source else request_source(spark, root)
     query = start_request_stream(
         spark, src, target, os.path.join(target, "_checkpoint"), lambda batch: score_requests(batch, model, lk), file_glob=glob
     )

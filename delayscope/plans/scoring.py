@@ -4,7 +4,6 @@ analytical table of the same root."""
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +15,11 @@ from delayscope.operators.lookups import STATE_CENTROIDS_SQL as _SC
 from delayscope.plans.analytical import ANALYTICAL_TABLE_SQL as _AT
 from delayscope.plans.analytical import compose_sql as _compose
 from delayscope.plans.analytical import stored_analytical
-from delayscope.session import ensure_checkpointing
+from delayscope.session import ensure_checkpointing, input_key
 from delayscope.sources.tables import read_requests
 
 
-_LOOKUPS: dict[tuple[str, str], dict[str, DataFrame]] = {}
+_LOOKUPS: dict[tuple, dict[str, DataFrame]] = {}
 
 
 def scoring_lookups(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -28,7 +27,7 @@ def scoring_lookups(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     defaults), computed once per application from the stored analytical table
     and kept as reliable checkpoints: each is small (one row per state, per
     state pair, or one row), and every scoring step joins against the same copy."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    key = input_key(spark, root)
     if key not in _LOOKUPS:
         ensure_checkpointing(spark)
         a = stored_analytical(spark, root)

@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -25,6 +26,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -37,6 +39,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
     path = tempfile.mkdtemp(prefix="delayscope-ckpt-")
     spark.conf.set(CHECKPOINT_KEY, path)
     spark.sparkContext.setCheckpointDir(path)
@@ -57,6 +61,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def input_key(spark: SparkSession, root: str) -> tuple:
+    """What stored results of the tables under `root` are kept by: the application,
+    the folder, and each table's size, files and time of change. New data in the
+    folder gives another key."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    tables = []
+    for status in fs.listStatus(p):
+        size = fs.getContentSummary(status.getPath())
+        tables.append((status.getPath().getName(), status.getModificationTime(), size.getLength(), size.getFileCount()))
+    return spark.sparkContext.applicationId, root, tuple(sorted(tables))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder on the session's file system."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as Parquet to a fresh folder in the shared checkpoint folder and
+    read it back, so that later reads are pruned to the columns and rows they need."""
+    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for intermediate tables."""
     return os.path.join(ensure_checkpointing(spark), name)

@@ -26,7 +26,7 @@ def write_report(df: DataFrame, path: str, mode: str = "errorifexists", single_f
     written as one file; large outputs pass `single_file=False`."""
     out = _csv_safe(df)
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)
     out.write.mode(mode).option("header", True).csv(path)
 
 
@@ -43,7 +43,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.coalesce(1).write.mode(mode).json(path)
+    df.repartition(1).write.mode(mode).json(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

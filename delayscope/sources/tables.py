@@ -181,23 +181,26 @@ def read_all_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A raw table exported as headed CSV: read as text, bound by trimmed header
-    name, and converted with lenient casts (bad values and NA tokens become null).
-    Extra columns are kept as text after the declared ones."""
+    name, and converted with lenient casts (bad values and NA tokens become null). Text
+    stays as it is, but empty fields are null; a missing column is an error. Extra
+    columns are kept as text after the declared ones. Only reviews hold line breaks,
+    so the other files can be read in splits."""
     if name not in RAW_SCHEMAS:
         raise KeyError(f"unknown raw table {name!r}")
-    text = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True)
+    text = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=name == "order_reviews")
     text = text.toDF(*[c.strip().lstrip("\ufeff").strip() for c in text.columns])
     present = {c.lower(): c for c in text.columns}
     cols = []
     for f in RAW_SCHEMAS[name].fields:
         if f.name.lower() not in present:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            raise ValueError(f"{path}: column {f.name!r} of {name} is missing")
+        src = F.col(f"`{present[f.name.lower()]}`")
+        if isinstance(f.dataType, T.StringType):
+            cols.append(F.when(src != "", src).alias(f.name))
             continue
-        src = F.trim(F.col(f"`{present[f.name.lower()]}`"))
+        src = F.trim(src)
         src = F.when(~src.isin("", "NA", "NaN", "nan", "null", "NULL", "None"), src)
-        if isinstance(f.dataType, T.StringType):
-            cols.append(src.alias(f.name))
-        elif isinstance(f.dataType, T.TimestampNTZType):
+        if isinstance(f.dataType, T.TimestampNTZType):
             cols.append(F.try_to_timestamp(src).cast(TS).alias(f.name))
         else:
             cols.append(src.try_cast(f.dataType).alias(f.name))
