@@ -63,7 +63,15 @@ def template_pairs(text: str) -> list[str]:
 
 def line_words(line: Column) -> Column:
     """The words of a line, normalised as in the templates."""
-    return F.split(F.trim(F.regexp_replace(F.lower(line), "[^a-z0-9]+", " ")), " ")
+    return F.array_remove(F.split(F.lower(line), "[^a-z0-9]+"), "")
+
+
+def anchor_words(pairs: list[str], slack: float) -> set[str]:
+    """Words of which a similar line has at least one. It lacks at most len(pairs) *
+    (1 - 1 / slack) of the template's pairs, so it has one of any larger choice; the
+    pairs with the longest words are chosen, as these are rare in other texts."""
+    longest = sorted((max(pair.split(), key=len) for pair in pairs), key=len, reverse=True)
+    return set(longest[: int(len(pairs) * (1 - 1 / slack)) + 1])
 
 
 def word_pairs(words: Column) -> Column:
@@ -85,10 +93,11 @@ def find_licenses(
         raise ValueError("no template has two words")
     slack = (2 - similarity) / similarity  # how many times larger a similar set can be
     lines = documents.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "text"))
-    # A line of n characters has at most n / 2 words, so short ones go before they are split.
     least = min(len(p) for _, p in pairs) / slack
-    lines = lines.where(F.length("text") > 2 * least).withColumn("words", line_words(F.col("text"))).where(F.size("words") > least)
-    lines = lines.select("id", "line", word_pairs(F.col("words")).alias("pairs"))
+    anchors = F.array(*map(F.lit, sorted(set().union(*(anchor_words(p, slack) for _, p in pairs)))))
+    # Exploding an array of one or no element filters without computing the words twice.
+    likely = F.filter(F.array(line_words(F.col("text"))), lambda words: (F.size(words) > least) & F.arrays_overlap(words, anchors))
+    lines = lines.select("id", "line", F.explode(likely).alias("words")).select("id", "line", word_pairs(F.col("words")).alias("pairs"))
     size = F.size("pairs")
 
     def compared(place: int, found: list[str]) -> Column:
