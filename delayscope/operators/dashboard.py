@@ -50,7 +50,7 @@ class MartFilter:
         out = conds[0]
         for c in conds[1:]:
             out = out & c
-        return F.coalesce(out, F.lit(False))
+        return out
 
 
 def filter_mart(mart: DataFrame, filters: MartFilter | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from delayscope.operators import dashboard as dash
 from delayscope.operators import lookups
 from delayscope.operators.mart import BUILD_MART_SQL, MART_COLUMNS, build_mart
 from delayscope.plans.analytical import ANALYTICAL_TABLE_SQL, compose_sql, stored_analytical
-from delayscope.session import scratch_path
+from delayscope.session import input_key, scratch_path
 from delayscope.sources.sinks import write_json, write_table
 from delayscope.sources.tables import read_raw
 
@@ -84,6 +84,18 @@ def mart_from(spark: SparkSession, root: str) -> DataFrame:
     return build_mart(stored_analytical(spark, root), read_raw(spark, root, "order_reviews"))
 
 
+_MARTS: dict[tuple, DataFrame] = {}
+
+
+def stored_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard mart of `root`, written once for each state of its input files and
+    partitioned by purchase month, so that panels read only the months they show."""
+    key = input_key(spark, root)
+    if key not in _MARTS:
+        _MARTS[key] = run_build_dashboard_mart(spark, root)
+    return _MARTS[key]
+
+
 def run_state_centroids(spark, root):
     return lookups.state_centroids(stored_analytical(spark, root))
 
@@ -120,41 +132,39 @@ def run_build_dashboard_mart(spark, root, out_path: str | None = None):
 
 
 def run_dashboard_filter(spark, root, filters: dash.MartFilter | None = None):
-    return dash.filter_mart(mart_from(spark, root), filters)
+    return dash.filter_mart(stored_mart(spark, root), filters)
 
 
 def run_dashboard_kpis(spark, root, filters: dash.MartFilter | None = None):
-    mart = mart_from(spark, root)
+    mart = stored_mart(spark, root)
     return dash.kpis(dash.filter_mart(mart, filters), mart)
 
 
 def run_dashboard_monthly_panel(spark, root, filters: dash.MartFilter | None = None):
-    return dash.monthly_panel(dash.filter_mart(mart_from(spark, root), filters))
+    return dash.monthly_panel(dash.filter_mart(stored_mart(spark, root), filters))
 
 
 def run_dashboard_state_panel(spark, root, filters: dash.MartFilter | None = None):
     a = stored_analytical(spark, root)
-    mart = build_mart(a, read_raw(spark, root, "order_reviews"))
-    return dash.state_panel(dash.filter_mart(mart, filters), lookups.state_centroids(a))
+    return dash.state_panel(dash.filter_mart(stored_mart(spark, root), filters), lookups.state_centroids(a))
 
 
 def run_dashboard_category_panel(spark, root, filters: dash.MartFilter | None = None):
-    return dash.category_panel(dash.filter_mart(mart_from(spark, root), filters))
+    return dash.category_panel(dash.filter_mart(stored_mart(spark, root), filters))
 
 
 def run_dashboard_band_panel(spark, root, filters: dash.MartFilter | None = None):
-    return dash.band_panel(dash.filter_mart(mart_from(spark, root), filters))
+    return dash.band_panel(dash.filter_mart(stored_mart(spark, root), filters))
 
 
 def run_dashboard_review_panel(spark, root, filters: dash.MartFilter | None = None):
-    return dash.review_panel(dash.filter_mart(mart_from(spark, root), filters))
+    return dash.review_panel(dash.filter_mart(stored_mart(spark, root), filters))
 
 
 def run_dashboard_request(spark, root, filters: dash.MartFilter | None = None):
     """Every panel of one dashboard request, as (panel, payload JSON) rows."""
     a = stored_analytical(spark, root)
-    mart = build_mart(a, read_raw(spark, root, "order_reviews"))
-    return dash.dashboard_summary(dash.dashboard(mart, lookups.state_centroids(a), filters))
+    return dash.dashboard_summary(dash.dashboard(stored_mart(spark, root), lookups.state_centroids(a), filters))
 
 
 _BASE = [("analytical", ANALYTICAL_TABLE_SQL)]

@@ -2,7 +2,9 @@
 
 import pytest
 
+from delayscope.operators.dashboard import MartFilter
 from delayscope.plans.analytical import stored_analytical
+from delayscope.plans.lookups import run_dashboard_filter
 from delayscope.plans.modeling import request_source
 from delayscope.session import input_key
 from delayscope.sources.tables import RAW_TABLES, read_raw, read_raw_csv
@@ -24,6 +26,13 @@ def test_stored_table_is_pruned_and_follows_its_input(spark, sf0001, tmp_path):
     assert after.count() == before.count() + 1 and after.where(f"order_id = '{'f' * 32}'").count() == 1
 
 
+def test_panels_read_only_the_months_they_show(spark, sf0001):
+    view = run_dashboard_filter(spark, sf0001, MartFilter(month_from="2018-03", month_to="2018-04", states=("SP",)))
+    plan = view._jdf.queryExecution().executedPlan().toString()
+    assert "purchase_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert {r.purchase_month.month for r in view.collect()} == {3, 4}
+
+
 def test_requests_stream_from_a_folder_of_part_files_and_from_a_single_file(spark, sf0001, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/score_requests.parquet")
     assert request_source(spark, str(tmp_path)) == (f"{tmp_path}/score_requests.parquet", None)
