@@ -36,9 +36,9 @@ DEFAULT_ACCURACY = 10_000
 SMALL_GROUP_ROWS = 100_000
 
 
-def _join_groups(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def _join_groups(left: DataFrame, right: DataFrame, keys: list[str], few: bool = False) -> DataFrame:
     if keys:
-        return left.join(right, keys)
+        return left.join(F.broadcast(right) if few else right, keys)
     # Without keys the right side is a single row: broadcast it on a constant key.
     return left.withColumn("_gk", F.lit(0)).join(F.broadcast(right.withColumn("_gk", F.lit(0))), "_gk").drop("_gk")
 
@@ -52,12 +52,15 @@ def exact_quantiles(
     accuracy: int = DEFAULT_ACCURACY,
     with_count: str | None = None,
     small_group_rows: int = SMALL_GROUP_ROWS,
+    few_groups: bool = False,
 ) -> DataFrame:
     """One row per group of `keys` (one row overall without keys) holding the exact
     quantile of `value` for each probability in `probs`, named by `names`.
 
     Groups without any non-null value are absent. `with_count` adds the number of
-    non-null values under that name.
+    non-null values under that name. Set `few_groups` when the keys are a fixed small
+    set, such as measure names or classes: the brackets are then broadcast, so the rows
+    of a few large groups are never shuffled onto a few tasks.
     """
     keys = list(keys)
     order = sorted(range(len(probs)), key=lambda i: probs[i])
@@ -97,7 +100,7 @@ def exact_quantiles(
 
     # Pass 2: exact values inside a bracket, a gap number outside all of them.
     bounds = [f"_{b}{i}" for i in range(k) for b in ("lo", "hi")]
-    tagged = _join_groups(base, stats.select(*keys, *bounds), keys)
+    tagged = _join_groups(base, stats.select(*keys, *bounds), keys, few_groups)
     inside = None
     for i in range(k):
         c = (F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}"))
@@ -121,7 +124,7 @@ def exact_quantiles(
     w = Window.partitionBy(*part).orderBy("_rep", F.col("_tv").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = _join_groups(small.withColumn("_cum", F.sum("_c").over(w)), stats, keys)
+    ranked = _join_groups(small.withColumn("_cum", F.sum("_c").over(w)), stats, keys, few_groups)
     aggs = [F.first("_n").alias("_n")]
     for i in range(k):
         inb = F.col("_tv").isNotNull() & (F.col("_tv") >= F.col(f"_lo{i}")) & (F.col("_tv") <= F.col(f"_hi{i}"))
@@ -167,7 +170,58 @@ def unpivot_measures(df: DataFrame, columns: Sequence[str], keys: Sequence[str]
 def multi_column_quantiles(
     df: DataFrame, columns: Sequence[str], probs: Sequence[float], names: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Exact quantiles of several columns in one two-pass plan: the columns are
-    unpivoted to (measure, value) and grouped by measure."""
+    """Exact quantiles of several columns per group of `keys`, in one two-pass plan: the
+    columns are unpivoted to (measure, value) and grouped by measure."""
     long = unpivot_measures(df, columns, keys)
-    return exact_quantiles(long, "value", probs, [*list(keys), "measure"], names, with_count="n")
+    return exact_quantiles(long, "value", probs, [*list(keys), "measure"], names, with_count="n", few_groups=not keys)
+
+
+def column_medians(
+    df: DataFrame, columns: Sequence[str], accuracy: int = DEFAULT_ACCURACY, small_rows: int = SMALL_GROUP_ROWS
+) -> DataFrame:
+    """One row (measure, median, n, mean, variance) per column over all of `df`: the exact
+    median, and count, mean and population variance of the values that are neither null
+    nor NaN. Columns without any value have null statistics.
+
+    The rows stay as wide as they are, and the brackets around the medians are fetched
+    first: one aggregation sketches every column, one counts the values below each
+    bracket, and only values inside a bracket (a column of fewer than `small_rows` values
+    keeps them all) become rows of their own."""
+    clean = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in columns}
+    margin = 4.0 / accuracy
+    whole_below = max(small_rows, math.ceil(32 / margin))
+    measures = {
+        "n": F.count,
+        "mean": F.avg,
+        "variance": F.var_pop,
+        "low": F.min,
+        "high": F.max,
+        "near": lambda v: F.percentile_approx(v, [0.5 - margin, 0.5 + margin], accuracy),
+    }
+    sketch = df.agg(*[F.struct(*[of(v).alias(m) for m, of in measures.items()]).alias(c) for c, v in clean.items()]).first()
+    brackets = {c: (s.low, s.high) if s.n < whole_below else tuple(s.near) for c, s in sketch.asDict().items() if s.n}
+    large = [c for c in brackets if sketch[c].n >= whole_below]
+    below = df.agg(*[F.count_if(clean[c] < brackets[c][0]).alias(c) for c in large]).first().asDict() if large else {}
+    known = df.sparkSession.createDataFrame(
+        [(c, sketch[c].n, sketch[c]["mean"], sketch[c].variance, below.get(c, 0)) for c in columns],
+        "measure string, n long, mean double, variance double, _below long",
+    )
+    near = [F.when(clean[c].between(*b), F.struct(F.lit(c).alias("measure"), clean[c].alias("_v"))) for c, b in brackets.items()]
+    if not near:
+        return known.select("measure", F.lit(None).cast("double").alias("median"), "n", "mean", "variance")
+    counts = df.select(F.inline(F.array_compact(F.array(*near)))).groupBy("measure", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    upto = F.sum("_c").over(Window.partitionBy("measure").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
+    # One row per column: a bounded lookup.
+    ranked = counts.withColumn("_upto", upto).join(F.broadcast(known), "measure", "right")
+    reached = F.col("_upto") + F.col("_below")
+    lower, upper = F.floor((F.col("n") - 1) / 2), F.ceil((F.col("n") - 1) / 2)
+    stats = ["measure", "n", "mean", "variance", "_below"]
+    found = ranked.groupBy(*stats).agg(
+        F.min(F.when(reached > lower, F.col("_v"))).alias("_lower"),
+        F.min(F.when(reached > upper, F.col("_v"))).alias("_upper"),
+    )
+    missed = (F.col("n") > 0) & ((F.col("_below") > lower) | F.col("_upper").isNull())
+    median = F.when(missed, F.raise_error(F.lit("median bracket missed its rank")).cast("double")).otherwise(
+        F.col("_lower") + (F.col("_upper") - F.col("_lower")) / 2
+    )
+    return found.select("measure", median.alias("median"), "n", "mean", "variance")

@@ -218,7 +218,7 @@ def reliability_curve(scored: DataFrame, bins: int = 12) -> DataFrame:
     """Mean score and observed rate per quantile bin; a score on an edge goes to
     the lower bin; empty bins are dropped."""
     probs = [i / bins for i in range(1, bins)]
-    edges = exact_quantiles(scored, SCORE, probs, [MODEL], [f"e{i}" for i in range(1, bins)])
+    edges = exact_quantiles(scored, SCORE, probs, [MODEL], [f"e{i}" for i in range(1, bins)], few_groups=True)
     inner = F.array(*[F.col(f"e{i}") for i in range(1, bins)])
     # One edges row per model: broadcast onto the rows.
     j = scored.join(F.broadcast(edges.select(MODEL, inner.alias("_edges"))), MODEL)

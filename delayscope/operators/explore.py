@@ -186,7 +186,7 @@ def trimmed_histograms(df: DataFrame, measures: Sequence[str] = TRIMMED_MEASURES
     """Per measure: 50-bin histogram of the values at or below the exact p99,
     between the smallest value and p99, with the untrimmed median."""
     long = unpivot_measures(df, measures).where(F.col("value").isNotNull())
-    qs = exact_quantiles(long, "value", [0.5, q], ["measure"], ["median", "p99"])
+    qs = exact_quantiles(long, "value", [0.5, q], ["measure"], ["median", "p99"], few_groups=True)
     lo = long.groupBy("measure").agg(F.min("value").alias("_lo"))
     stats = qs.join(lo, "measure").withColumn("_w", (F.col("p99") - F.col("_lo")) / F.lit(float(bins)))
     # One stats row per measure: broadcast.
@@ -220,7 +220,8 @@ def box_stats(df: DataFrame, measures: Sequence[str] = BOX_MEASURES, k: float =
         F.col("is_late").cast("int").alias("_cls"),
     )
     long = overall.unionByName(promise).where(F.col("value").isNotNull())
-    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["measure", "_cls"], ["q1", "median", "q3"], with_count="n")
+    groups = ["measure", "_cls"]
+    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], groups, ["q1", "median", "q3"], with_count="n", few_groups=True)
     qs = qs.withColumn("_iqr", F.col("q3") - F.col("q1")).withColumns(
         {"_lf": F.col("q1") - k * F.col("_iqr"), "_uf": F.col("q3") + k * F.col("_iqr")}
     )

@@ -9,15 +9,20 @@ released after the fit.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayscope.operators import evaluation as ev
@@ -27,6 +32,16 @@ from delayscope.session import ensure_checkpointing
 
 MODEL_NAMES = ["logistic", "forest", "boosting"]
 SEED = 42
+# The learners run one job per iteration or tree level: smaller tasks cost more to start than to run.
+ROWS_PER_TASK = 25_000
+
+
+def side_by_side(tasks: Sequence[Callable], at_once: int = 6) -> list:
+    """The results of independent tasks, started from a few driver threads so that their
+    many short Spark jobs share the cluster."""
+    in_thread = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(at_once) as pool:
+        return [f.result() for f in [pool.submit(in_thread(task)) for task in tasks]]
 
 
 @dataclass
@@ -117,9 +132,10 @@ def fit_model(name: str, train: DataFrame, settings: ModelSettings | None = None
         # A fixed, seeded 10% of the training rows is the early-stopping hold-out.
         u = (F.pmod(F.xxhash64(F.lit(f"{s.seed}:holdout"), F.col(key)), F.lit(1_000_000)) / 1_000_000.0)
         rows = rows.withColumn("_holdout", u < F.lit(s.boosting_holdout))
-    rows = rows.select("features", "is_late", "weight", *(["_holdout"] if name == "boosting" else [])).persist()
+    n = train.count()
+    rows = rows.select("features", "is_late", "weight", *(["_holdout"] if name == "boosting" else []))
+    rows = rows.coalesce(max(1, math.ceil(n / ROWS_PER_TASK))).persist()
     try:
-        n = rows.count()
         if name == "boosting":
             model = _fit_boosting_early_stopped(rows, s)
         else:
@@ -153,15 +169,21 @@ class CrossValidation:
     fold_models: list[FittedModel]
 
 
-def cross_validate(name: str, train: DataFrame, k: int = 5, settings: ModelSettings | None = None) -> CrossValidation:
-    """Per fold f: fit on the other folds, score fold f. Returns the per-fold
-    metrics (fold 1..k plus fold 0 with the means and the population deviation
-    of ROC-AUC), the out-of-fold scores (stored as a checkpoint) and the fold models."""
+def fit_folds(name: str, train: DataFrame, k: int = 5, settings: ModelSettings | None = None) -> list[Callable]:
+    """One task per fold that fits the model on the other folds."""
+    return [partial(fit_model, name, train.where(F.col("fold") != f), settings) for f in range(1, k + 1)]
+
+
+def cross_validate(
+    name: str, train: DataFrame, k: int = 5, settings: ModelSettings | None = None, models: list[FittedModel] | None = None
+) -> CrossValidation:
+    """Per fold f: fit on the other folds (unless `models` has the fold models already)
+    and score fold f. Returns the per-fold metrics (fold 1..k plus fold 0 with the means
+    and the population deviation of ROC-AUC), the out-of-fold scores (stored as a
+    checkpoint) and the fold models."""
+    models = models or side_by_side(fit_folds(name, train, k, settings))
     oof = None
-    models = []
-    for f in range(1, k + 1):
-        fitted = fit_model(name, train.where(F.col("fold") != f), settings)
-        models.append(fitted)
+    for f, fitted in enumerate(models, start=1):
         s = score_rows(fitted, train.where(F.col("fold") == f)).withColumn("fold", F.lit(f))
         oof = s if oof is None else oof.unionByName(s)
     ensure_checkpointing(train.sparkSession)

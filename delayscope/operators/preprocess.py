@@ -15,12 +15,13 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delayscope.functions.columns import join_one_row
-from delayscope.functions.quantiles import multi_column_quantiles, unpivot_measures
+from delayscope.functions.quantiles import column_medians
 from delayscope.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 MISSING_LEVEL = "missing"
@@ -30,25 +31,25 @@ def impute_parameters(rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURE
     """Per numeric feature: exact median, then mean and population deviation of
     the median-imputed values, the scale (deviation, or 1 when it is 0) and the
     number of nulls before imputation."""
-    feats = list(features)
-    med = multi_column_quantiles(rows, feats, [0.5], ["median"]).select("measure", "median")
-    long = unpivot_measures(rows, feats)
-    # One median per feature: a bounded lookup, broadcast.
-    j = long.join(F.broadcast(med), "measure", "left")
-    imputed = F.coalesce(F.col("value"), F.col("median"))
-    stats = j.groupBy("measure").agg(
-        F.first("median", ignorenulls=True).alias("median"),
-        F.avg(imputed).alias("mean"),
-        F.stddev_pop(imputed).alias("std"),
-        F.count_if(F.col("value").isNull()).cast("long").alias("n_missing"),
-    )
-    return stats.select(
-        F.col("measure").alias("feature"),
-        "median",
-        "mean",
-        "std",
-        F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std")).alias("scale"),
-        "n_missing",
+    stats = column_medians(rows, features)
+    total = rows.agg(F.count(F.lit(1)).alias("_rows"))
+    n_missing = F.col("_rows") - F.col("n")
+    # Mean and deviation after imputation follow from those of the values there are.
+    mean = (F.col("n") * F.col("_mean") + n_missing * F.col("median")) / F.col("_rows")
+    spread = F.col("n") * (F.col("variance") + F.pow(F.col("_mean") - F.col("mean"), 2))
+    spread += F.col("n_missing") * F.pow(F.col("median") - F.col("mean"), 2)
+    return (
+        join_one_row(stats.withColumnRenamed("mean", "_mean"), total)
+        .withColumns({"n_missing": n_missing.cast("long"), "mean": mean})
+        .withColumn("std", F.sqrt(spread / F.col("_rows")))
+        .select(
+            F.col("measure").alias("feature"),
+            "median",
+            "mean",
+            "std",
+            F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std")).alias("scale"),
+            "n_missing",
+        )
     )
 
 
@@ -79,13 +80,10 @@ def category_vocabulary(rows: DataFrame, features: Sequence[str] = CATEGORICAL_F
     )
 
 
-def one_hot_at(slot: Column):
-    """Element function for `transform`: 1.0 at `slot`, 0.0 elsewhere."""
-
-    def at(i: Column) -> Column:
-        return F.when(i == slot, F.lit(1.0)).otherwise(F.lit(0.0))
-
-    return at
+def one_hot(slot: Column, width: int) -> Column:
+    """An array of `width` zeros with 1.0 at `slot`; all zeros when `slot` is null."""
+    at = F.array_repeat(F.lit(0.0), slot), F.array(F.lit(1.0)), F.array_repeat(F.lit(0.0), F.lit(width - 1) - slot)
+    return F.coalesce(F.concat(*at), F.array_repeat(F.lit(0.0), width))
 
 
 @dataclass
@@ -108,11 +106,13 @@ class FeatureEncoder:
         categorical: Sequence[str] = CATEGORICAL_FEATURES,
         min_count: int = 30,
     ) -> "FeatureEncoder":
-        # Fitted statistics only: one row per numeric feature and per seen level.
+        # Fitted statistics only: one row per numeric feature and frequent level, and one for all rare levels.
         params = {r["feature"]: (r["median"], r["mean"], r["scale"]) for r in impute_parameters(rows, numeric).collect()}
         vocab: dict[str, dict[str, int]] = {f: {} for f in categorical}
         rare: dict[str, int | None] = {f: None for f in categorical}
-        for r in category_vocabulary(rows, categorical, min_count).collect():
+        levels = category_vocabulary(rows, categorical, min_count)
+        levels = levels.select("feature", F.when(~F.col("is_rare"), F.col("level")).alias("level"), "is_rare", "slot").distinct()
+        for r in levels.collect():
             if r["is_rare"]:
                 rare[r["feature"]] = r["slot"]
             else:
@@ -147,12 +147,13 @@ class FeatureEncoder:
             n = self.width[f]
             if n == 0:
                 continue
-            parts.append(F.transform(F.sequence(F.lit(0), F.lit(n - 1)), one_hot_at(self.slot_column(f))))
+            parts.append(one_hot(self.slot_column(f), n))
         return df.withColumn(out, F.concat(*parts))
 
     def vectorize(self, df: DataFrame, out: str = "features") -> DataFrame:
-        """As `encode`, as an ML vector column."""
-        return self.encode(df, "_feat_array").withColumn(out, array_to_vector("_feat_array")).drop("_feat_array")
+        """As `encode`, as an ML vector column, sparse where that is smaller."""
+        dense = self.encode(df, "_feat_array").withColumn("_feat_array", array_to_vector("_feat_array"))
+        return VectorAssembler(inputCols=["_feat_array"], outputCol=out).transform(dense).drop("_feat_array")
 
     def size(self) -> int:
         return len(self.numeric) + sum(self.width.values())

@@ -13,6 +13,7 @@ import json
 import os
 import uuid
 from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from delayscope.operators import evaluation as ev
 from delayscope.operators import scoring
-from delayscope.operators.calibration import fit_isotonic
+from delayscope.operators.calibration import apply_isotonic_map, fit_isotonic
 from delayscope.operators.evaluation import model_metrics
 from delayscope.operators.features import (
     CATEGORICAL_FEATURES,
@@ -34,13 +35,22 @@ from delayscope.operators.features import (
     check_feature_contract,
     select_model_features,
 )
-from delayscope.operators.models import MODEL_NAMES, FittedModel, ModelSettings, cross_validate, fit_model, score_rows
+from delayscope.operators.models import (
+    MODEL_NAMES,
+    FittedModel,
+    ModelSettings,
+    cross_validate,
+    fit_folds,
+    fit_model,
+    score_rows,
+    side_by_side,
+)
 from delayscope.operators.preprocess import FeatureEncoder, balanced_weights, category_vocabulary, impute_parameters
 from delayscope.operators.splits import split_and_folds, stratified_folds, stratified_split
 from delayscope.plans.analytical import ANALYTICAL_TABLE_SQL, compose_sql, stored_analytical
 from delayscope.session import ensure_checkpointing, input_key, is_folder, path_exists, scratch_path, stored_table
 from delayscope.sources.sinks import write_report
-from delayscope.sources.tables import read_requests, table_path
+from delayscope.sources.tables import read_request_csv, read_requests, table_path
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -89,10 +99,10 @@ _FRAMES: dict[tuple, DataFrame] = {}
 
 
 def stored_training_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The training set of `root`, stored once for each state of its input."""
+    """The training set of `root`, frozen once for each state of its input."""
     key = input_key(spark, root)
     if key not in _FRAMES:
-        _FRAMES[key] = stored_table(training_frame(stored_analytical(spark, root)), "training")
+        _FRAMES[key] = run_freeze_training_dataset(spark, root)
     return _FRAMES[key]
 
 
@@ -170,19 +180,20 @@ def _load_fitted(spark: SparkSession, path: str) -> FittedModel:
 
 
 def calibrate(cv_models: list[FittedModel], out_of_fold: DataFrame, raw: FittedModel) -> tuple[CalibratedModel, DataFrame]:
-    """Fit one unweighted isotonic map per fold on that fold's held-out scores.
-    Returns the ensemble (threshold unset) and the out-of-fold calibrated scores."""
-    members = []
-    calibrated = None
-    for f, fm in enumerate(cv_models, start=1):
-        held = out_of_fold.where(F.col("fold") == f)
-        iso = fit_isotonic(held, "score", "is_late")
-        members.append((fm, iso))
-        m = iso.copy()
-        m.setFeaturesCol("score").setPredictionCol("calibrated")
-        c = m.transform(held).select("order_id", "is_late", "calibrated")
-        calibrated = c if calibrated is None else calibrated.unionByName(c)
-    return CalibratedModel(members, raw, 0.5, 0.0), calibrated
+    """Fit one unweighted isotonic map per fold on that fold's held-out scores. Returns
+    the ensemble (threshold unset) and the out-of-fold scores, calibrated for each fold by
+    a map fitted on the other folds only, so that no row helps to calibrate itself."""
+    folds = range(1, len(cv_models) + 1)
+    fits = [partial(fit_isotonic, out_of_fold.where(F.col("fold") == f)) for f in folds]
+    fits += [partial(fit_isotonic, out_of_fold.where(F.col("fold") != f)) for f in folds]
+    maps = side_by_side(fits)
+    calibrated = [
+        apply_isotonic_map(out_of_fold.where(F.col("fold") == f), others, "score", "calibrated")
+        for f, others in zip(folds, maps[len(folds) :])
+    ]
+    columns = ["order_id", "is_late", "fold", "calibrated"]
+    scores = reduce(DataFrame.unionByName, [c.select(*columns) for c in calibrated])
+    return CalibratedModel(list(zip(cv_models, maps)), raw, 0.5, 0.0), scores
 
 
 # ------------------------------------------------------------------ training
@@ -217,11 +228,13 @@ def train_late_model(
     train = frame.where(F.col("split") == "train")
     test = frame.where(F.col("split") == "test")
     test_scored, cv_rows, cvs, fits = None, None, {}, {}
+    tasks = [task for name in models for task in [partial(fit_model, name, train, settings), *fit_folds(name, train, FOLDS, settings)]]
+    fitted = iter(side_by_side(tasks))
     for name in models:
-        fits[name] = fit_model(name, train, settings)
+        fits[name] = next(fitted)
         s = score_rows(fits[name], test).withColumn("model", F.lit(name))
         test_scored = s if test_scored is None else test_scored.unionByName(s)
-        cvs[name] = cross_validate(name, train, FOLDS, settings)
+        cvs[name] = cross_validate(name, train, FOLDS, models=[next(fitted) for _ in range(FOLDS)])
         cv_rows = cvs[name].metrics if cv_rows is None else cv_rows.unionByName(cvs[name].metrics)
     ensure_checkpointing(spark)
     test_scored = test_scored.checkpoint()
@@ -359,9 +372,24 @@ def run_freeze_training_dataset(spark, root, version: str | None = None, out_dir
 # ------------------------------------------------------------------ scoring
 
 
-def score_requests(requests: DataFrame, model: CalibratedModel, lookups: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+def scoring_inputs(
+    spark: SparkSession, root: str, model_path: str | None = None, lookups_path: str | None = None
+) -> tuple[CalibratedModel, dict[str, DataFrame]]:
+    """The saved model and the published lookups at the given paths. What isn't given is
+    trained or computed from the tables of `root`, once per application."""
+    from delayscope.plans.lookups import read_lookups
+    from delayscope.plans.scoring import scoring_lookups
+
+    model = CalibratedModel.load(spark, model_path or trained(spark, root).model_path)
+    return model, read_lookups(spark, lookups_path) if lookups_path else scoring_lookups(spark, root)
+
+
+def score_requests(
+    requests: DataFrame, model: CalibratedModel, lookups: dict[str, DataFrame], exact: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Validate, derive features, score and classify a request table. Returns
-    (scored rows with every input column plus the results, rejected rows).
+    (scored rows with every input column plus the results, rejected rows). `exact` names
+    a column for the probability before rounding.
     Input columns ride along through validation, features and the model, so
     the scored rows never need a join back to the request table."""
     inputs = requests.columns
@@ -396,6 +424,7 @@ def score_requests(requests: DataFrame, model: CalibratedModel, lookups: dict[st
         F.when(prob >= model.threshold, 1).otherwise(0).cast("int").alias("flagged"),
         F.round(prob / F.lit(model.base_rate), 2).alias("lift_vs_average"),
         text.alias("recommended_action"),
+        *([prob.alias(exact)] if exact else []),
     )
     rejected = checked.where(~F.col("valid")).select(*keys, "error_field", *[F.col(f"`{c}`") for c in carried])
     return scored, rejected
@@ -422,34 +451,56 @@ def score_one_request(spark: SparkSession, request: dict, model: CalibratedModel
     return scored.join(reasons, ["upload_id", "line_no"], "left").join(feats, ["upload_id", "line_no"], "left")
 
 
-def run_predict_late_probability(spark, root):
-    from delayscope.plans.scoring import scoring_lookups, valid_rows, validated
+def run_predict_late_probability(spark, root, model_path: str | None = None, lookups_path: str | None = None):
+    from delayscope.plans.scoring import valid_rows, validated
 
-    t = trained(spark, root)
-    model = CalibratedModel.load(spark, t.model_path)
-    lk = scoring_lookups(spark, root)
+    model, lk = scoring_inputs(spark, root, model_path, lookups_path)
     v = valid_rows(validated(spark, root, lk))
     feats = scoring.request_features(v, lk["route_distances"], lk["state_centroids"], lk["feature_defaults"])
     return model.score(feats, "late_probability", None).select("upload_id", "line_no", "late_probability")
 
 
-def run_score_request_batch(spark, root, upload_id: str | None = None, out_dir: str | None = None):
-    """Score one upload (or every upload): writes the scored rows and the rejects
-    as headed CSV and returns the scored rows."""
-    from delayscope.plans.scoring import scoring_lookups
-
-    t = trained(spark, root)
-    model = CalibratedModel.load(spark, t.model_path)
+def score_uploads(requests: DataFrame, model: CalibratedModel, lookups: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Score uploaded requests and return the scored rows. Writes headed CSV files under
+    `out_dir`: `scored`, `rejected` (with line number and failing field), `summary` (one
+    row per upload) and `tiers` (scored rows per upload and risk tier). Uploads without a
+    valid row raise an error that names them, after the results of the others are written."""
+    scored, rejected = score_requests(requests, model, lookups, exact="_probability")
+    scored = stored_table(scored, "scored")
+    results = scored.drop("_probability")
+    typed = scored.select(
+        "upload_id", F.col("_probability").alias("late_probability"), scoring.strip_ws(F.col("order_value")).cast("double").alias("order_value")
+    )
+    summary = stored_table(scoring.batch_summary(requests, typed, model.threshold, model.base_rate), "summary")
+    write_report(results, os.path.join(out_dir, "scored"), single_file=False)
+    write_report(rejected, os.path.join(out_dir, "rejected"), single_file=False)
+    write_report(summary, os.path.join(out_dir, "summary"), single_file=False)
+    write_report(scoring.tier_distribution(requests, results), os.path.join(out_dir, "tiers"), single_file=False)
+    scoring.fail_empty_uploads(summary.where(F.col("scored") == 0))
+    return results
+
+
+def run_score_request_batch(
+    spark,
+    root,
+    upload_id: str | None = None,
+    out_dir: str | None = None,
+    model_path: str | None = None,
+    lookups_path: str | None = None,
+):
+    """Score one upload of the stored request table, or all of them; see `score_uploads`."""
     req = read_requests(spark, root)
     if upload_id is not None:
         req = req.where(F.col("upload_id") == F.lit(upload_id))
-    scored, rejected = score_requests(req, model, scoring_lookups(spark, root))
-    if scored.isEmpty():
-        raise ValueError("the upload has no valid request row")
     target = out_dir or scratch_path(spark, f"scored_{uuid.uuid4().hex[:8]}")
-    write_report(scored, os.path.join(target, "scored"), single_file=False)
-    write_report(rejected, os.path.join(target, "rejected"), single_file=False)
-    return scored
+    return score_uploads(req, *scoring_inputs(spark, root, model_path, lookups_path), target)
+
+
+def score_request_file(spark: SparkSession, path: str, model_path: str, lookups_path: str, out_dir: str) -> DataFrame:
+    """Score an uploaded CSV file with a saved model and published lookups; see `score_uploads`."""
+    # The two paths are given, so no folder of raw tables is read.
+    model, lookups = scoring_inputs(spark, "", model_path, lookups_path)
+    return score_uploads(read_request_csv(spark, path), model, lookups, out_dir)
 
 
 # ---------------------------------------------------------------- promotion
@@ -510,17 +561,22 @@ def request_source(spark: SparkSession, root: str) -> tuple[str, str | None]:
     return (path, None) if is_folder(spark, path) else (root, os.path.basename(path))
 
 
-def run_score_request_stream(spark, root, out_dir: str | None = None, source: str | None = None):
+def run_score_request_stream(
+    spark,
+    root,
+    out_dir: str | None = None,
+    source: str | None = None,
+    model_path: str | None = None,
+    lookups_path: str | None = None,
+):
     """Score the request table as a stream of appended files with the model and
     lookups in force at start; returns every scored row once all input is processed."""
-    from delayscope.plans.scoring import scoring_lookups
     from delayscope.streaming.requests import read_stream_output, run_until_caught_up, start_request_stream
 
-    t = trained(spark, root)
-    model = CalibratedModel.load(spark, t.model_path)
+    model, lookups = scoring_inputs(spark, root, model_path, lookups_path)
     # Lookups are fixed for the life of the stream: stored once at start.
     ensure_checkpointing(spark)
-    lk = {k: v.checkpoint() for k, v in scoring_lookups(spark, root).items()}
+    lk = {k: v.checkpoint() for k, v in lookups.items()}
     target = out_dir or scratch_path(spark, f"request_stream_{uuid.uuid4().hex[:8]}")
     src, glob = (source, None) if source else request_source(spark, root)
     query = start_request_stream(

@@ -4,6 +4,7 @@ analytical table of the same root."""
 
 from __future__ import annotations
 
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from delayscope.operators.lookups import STATE_CENTROIDS_SQL as _SC
 from delayscope.plans.analytical import ANALYTICAL_TABLE_SQL as _AT
 from delayscope.plans.analytical import compose_sql as _compose
 from delayscope.plans.analytical import stored_analytical
-from delayscope.session import ensure_checkpointing, input_key
+from delayscope.session import ensure_checkpointing, input_key, scratch_path
+from delayscope.sources.sinks import write_report
 from delayscope.sources.tables import read_requests
 
 
@@ -52,8 +54,16 @@ def valid_rows(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("valid"))
 
 
-def run_validate_requests(spark: SparkSession, root: str) -> DataFrame:
-    return validated(spark, root)
+def run_validate_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the stored request table. Rejected rows are written as CSV with upload,
+    line and failing field; uploads without a valid row are an error."""
+    checked = validated(spark, root)
+    target = out_dir or scratch_path(spark, f"rejected_{uuid.uuid4().hex}")
+    rejected = checked.where(~F.col("valid")).select("upload_id", "line_no", "error_field")
+    write_report(rejected, target, single_file=False)
+    per_upload = checked.groupBy("upload_id").agg(F.count_if("valid").alias("_valid"))
+    scoring.fail_empty_uploads(per_upload.where(F.col("_valid") == 0))
+    return checked
 
 
 def run_resolve_route_distance(spark: SparkSession, root: str) -> DataFrame:
