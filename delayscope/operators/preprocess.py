@@ -15,7 +15,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -153,7 +153,9 @@ class FeatureEncoder:
     def vectorize(self, df: DataFrame, out: str = "features") -> DataFrame:
         """As `encode`, as an ML vector column, sparse where that is smaller."""
         dense = self.encode(df, "_feat_array").withColumn("_feat_array", array_to_vector("_feat_array"))
-        return VectorAssembler(inputCols=["_feat_array"], outputCol=out).transform(dense).drop("_feat_array")
+        # With the size known, the assembler needn't look at a first row, so empty input works.
+        sized = VectorSizeHint(inputCol="_feat_array", size=self.size(), handleInvalid="optimistic").transform(dense)
+        return VectorAssembler(inputCols=["_feat_array"], outputCol=out).transform(sized).drop("_feat_array")
 
     def size(self) -> int:
         return len(self.numeric) + sum(self.width.values())

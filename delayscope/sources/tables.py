@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from delayscope.session import path_exists
+
 TS = T.TimestampNTZType()
 S = T.StringType()
 I = T.IntegerType()
@@ -168,9 +170,13 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw table by its short name; an unknown name is an error."""
+    """One raw table by its short name, from `<name>.parquet` or else the headed CSV export
+    `<name>.csv`; an unknown name is an error."""
     if name not in RAW_SCHEMAS:
         raise KeyError(f"unknown raw table {name!r}; expected one of {RAW_TABLES}")
+    export = os.path.join(root, f"{name}.csv")
+    if not path_exists(spark, table_path(root, name)) and path_exists(spark, export):
+        return read_raw_csv(spark, export, name)
     return conform(spark.read.parquet(table_path(root, name)), RAW_SCHEMAS[name], name)
 
 
@@ -241,5 +247,16 @@ def read_request_csv(spark: SparkSession, path: str, upload_id: str | None = Non
     return numbered.withColumn("line_no", (F.row_number().over(w) + 1).cast("int")).drop("_mid")
 
 
+def read_geojson(spark: SparkSession, path: str) -> DataFrame:
+    """The features of a GeoJSON file as rows of the boundary table, numbered from 0 in file
+    order. Property keys keep their case and coordinates stay GeoJSON text."""
+    feature = T.StructType([*BOUNDARY_SCHEMA.fields[2:], T.StructField("type", S)])
+    collection = spark.read.schema(T.StructType([T.StructField("features", T.ArrayType(feature))])).json(path, multiLine=True)
+    rows = collection.select(F.posexplode("features").alias("_at", "_f"))
+    return rows.select(
+        F.col("_at").cast("long").alias("feature_no"), F.col("_f.type").alias("feature_type"), "_f.properties", "_f.geometry"
+    )
+
+
 def read_boundaries_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "state_boundaries"))
