@@ -60,7 +60,8 @@ class PageLines(HTMLParser):
         self.open: list[tuple[str, bool]] = []
         self.skipping = 0
         self.around: list[int] = [0]
-        self.containers = 0
+        #: The element and the container around each container, by number.
+        self.names, self.parents = [""], [0]
         self.text: list[str] = []
         self.tags = 0
 
@@ -93,8 +94,9 @@ class PageLines(HTMLParser):
             self.open.append((tag, skipped))
             self.skipping += skipped
             if tag in CONTAINERS:
-                self.containers += 1
-                self.around.append(self.containers)
+                self.parents.append(self.around[-1])
+                self.around.append(len(self.names))
+                self.names.append(tag)
 
     def pop(self) -> None:
         tag, skipped = self.open.pop()
@@ -102,6 +104,13 @@ class PageLines(HTMLParser):
         if tag in CONTAINERS:
             self.around.pop()
 
+    def enclosing(self, container: int) -> list[int]:
+        """The container and all around it, from the inside out."""
+        found = [container]
+        while found[-1]:
+            found.append(self.parents[found[-1]])
+        return found
+
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in BLOCKS:
@@ -144,8 +153,9 @@ def dense_lines(ratios: np.ndarray) -> np.ndarray:
 def main_text(html: str | None, share: float = 0.7) -> str:
     """The article of a page, one line per block; empty if the page has no text.
 
-    The article is the innermost container with at least `share` of the text in
-    dense lines."""
+    The innermost container with at least `share` of the text in dense lines shows
+    where the article is. The article is the article or main element around it, or
+    else the smallest container with all dense lines."""
     if not html:
         return ""
     page = PageLines()
@@ -155,12 +165,14 @@ def main_text(html: str | None, share: float = 0.7) -> str:
     if not lines:
         return ""
     dense = dense_lines(np.array([len(text) / max(1, tags) for text, tags, _ in lines]))
-    votes: Counter[int] = Counter()
+    held: Counter[int] = Counter()
     for (text, _, around), chosen in zip(lines, dense, strict=True):
         if chosen:
             for container in around:
-                votes[container] += len(text)
-    best = max(c for c, n in votes.items() if n >= share * votes[0])  # later containers lie deeper
+                held[container] += len(text)
+    densest = max(c for c, n in held.items() if n >= share * held[0])  # later containers lie deeper
+    whole = max(c for c, n in held.items() if n == held[0])
+    best = next((c for c in page.enclosing(densest) if page.names[c] in ("article", "main")), whole)
     return "\n".join(text for text, _, around in lines if best in around)
 
 

@@ -119,6 +119,14 @@ def test_main_text_of_a_page(start, end):
     assert text == f"Rivers & stones\nFirst part of it.\nShort.\nOne\nTwo <3\n{long}"
 
 
+@pytest.mark.parametrize(("start", "end"), [("<article>", "</article>"), ("<main>", "</main>"), ('<div class="story">', "</div>")])
+def test_main_text_is_whole_when_the_article_has_parts(start, end):
+    lead, body, more = prose(1, 40).replace("<", ""), prose(2, 300).replace("<", ""), prose(3, 60).replace("<", "")
+    parts = f"<h1>Title</h1><p>{lead}</p><div class=body><p>{body}</p></div><section><p>{more}</p></section>"
+    page = f"<body><nav><a href=/>Home</a></nav>{start}{parts}{end}<footer>2020</footer></body>"
+    assert main_text.main_text(page) == f"Title\n{lead}\n{body}\n{more}"
+
+
 def test_main_text_of_odd_pages(spark):
     rows = [(1, "u", None, "x"), (1, "u", None, "x"), (2, None, "", "x"), (None, "u", "<p>cut o", "x"), (4, "u", "<title>only</title>", "x"), (5, "u", "<p>" * 3000 + "deep", "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
