@@ -5,7 +5,9 @@ element, each with its text, its number of tags and the containers around it. Th
 text-to-tag ratio of each line, smoothed with a Gaussian over its neighbours,
 separates dense lines from sparse ones at a threshold found by clustering. The
 dense lines vote for the container that holds the article; all of its lines are
-the main text, short ones too, except those in menus, notices and the like.
+the main text, short ones too, except those in menus, notices and the like. Names
+such as "sidebar" also stand on wrappers around whole pages, so a part is only
+left out for its name, or for being a form, if the article isn't in it.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ BLOCKS = frozenset(
 CONTAINERS = frozenset("article body center div main section td".split())
 #: Elements whose content is never main text.
 SKIPPED = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe input menu nav noscript object script search select"
+    "aside audio button canvas datalist dialog footer head iframe input menu nav noscript object script search select"
     " style svg template textarea title video".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -46,31 +48,43 @@ CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
     "option": {"option"},
 }
+#: Text, number of tags, containers around it, number of its line.
+Piece = tuple[str, int, tuple[int, ...], int]
 _NAMES = re.compile(r"[a-z]+")
 _SMOOTHING = np.exp(-0.5 * (np.arange(-3, 4) / 1.5) ** 2)
 
 
 class PageLines(HTMLParser):
-    """Collects a page's lines: text, tags, and the containers around them."""
+    """Collects a page's lines, in pieces where a doubtful part lies within a line."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        # Open containers and, inside skipped ones, all elements; and whether each starts a skipped part.
-        self.open: list[tuple[str, bool]] = []
+        self.pieces: list[Piece] = []
+        self.line = 0
+        # Open containers, inside doubtful ones all blocks and inside skipped ones all elements;
+        # whether each starts a skipped part, and whether it has a number in `around`.
+        self.open: list[tuple[str, bool, bool]] = []
         self.skipping = 0
         self.around: list[int] = [0]
         #: The element and the container around each container, by number.
         self.names, self.parents = [""], [0]
+        #: Containers that may be boilerplate, and the elements of those still open.
+        self.doubtful: set[int] = set()
+        self.doubts: list[str] = []
         self.text: list[str] = []
         self.tags = 0
 
-    def end_line(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.lines.append((text, self.tags, tuple(self.around)))
+    def end_piece(self) -> None:
+        if self.text:
+            self.pieces.append(("".join(self.text), self.tags, tuple(self.around), self.line))
             self.tags = 0
-        self.text.clear()
+            self.text.clear()
+
+    def end_line(self) -> None:
+        if self.text and not any(map(str.strip, self.text)):
+            self.text.clear()
+        self.end_piece()
+        self.line += 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -84,25 +98,32 @@ class PageLines(HTMLParser):
             top = self.open[-1][0]
             if top in CLOSED_BY.get(tag, ()) or tag in BLOCKS and top in ("p", "head"):
                 self.pop()
-        skipped = tag in SKIPPED
+        skipped, doubtful = tag in SKIPPED, tag == "form"
         if not skipped and attrs and tag not in ("html", "body", "article", "main"):
             marks = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
-            skipped = bool(marks) and not BOILERPLATE.isdisjoint(_NAMES.findall(marks))
+            doubtful |= bool(marks) and not BOILERPLATE.isdisjoint(_NAMES.findall(marks))
         if not skipped and tag == "header":  # a page's header, not an article's
-            skipped = not any(name in ("article", "main") for name, _ in self.open)
-        if skipped or self.skipping or tag in CONTAINERS:
-            self.open.append((tag, skipped))
+            skipped = not any(name in ("article", "main") for name, *_ in self.open)
+        numbered = not (skipped or self.skipping) and (doubtful or tag in CONTAINERS)
+        if skipped or self.skipping or numbered or self.doubts and (tag in BLOCKS or tag == self.doubts[-1]):
+            self.open.append((tag, skipped, numbered))
             self.skipping += skipped
-            if tag in CONTAINERS:
-                self.parents.append(self.around[-1])
-                self.around.append(len(self.names))
-                self.names.append(tag)
+        if numbered:
+            self.end_piece()
+            self.parents.append(self.around[-1])
+            self.around.append(len(self.names))
+            if doubtful:
+                self.doubtful.add(len(self.names))
+                self.doubts.append(tag)
+            self.names.append(tag)
 
     def pop(self) -> None:
-        tag, skipped = self.open.pop()
+        _, skipped, numbered = self.open.pop()
         self.skipping -= skipped
-        if tag in CONTAINERS:
-            self.around.pop()
+        if numbered:
+            self.end_piece()
+            if self.around.pop() in self.doubtful:
+                self.doubts.pop()
 
     def enclosing(self, container: int) -> list[int]:
         """The container and all around it, from the inside out."""
@@ -150,6 +171,47 @@ def dense_lines(ratios: np.ndarray) -> np.ndarray:
     return smooth >= cut
 
 
+def joined(pieces: list[Piece]) -> list[Piece]:
+    """Whole lines with single spaces, each in the containers around all of its pieces."""
+    lines: list[Piece] = []
+    for text, tags, around, line in pieces:
+        if lines and lines[-1][3] == line:
+            before = lines.pop()
+            text, tags, around = before[0] + text, before[1] + tags, min(before[2], around, key=len)
+        lines.append((text, tags, around, line))
+    return [(text, *rest) for whole, *rest in lines if (text := " ".join(whole.split()))]
+
+
+def dense_text(lines: list[Piece]) -> Counter[int]:
+    """How much text in dense lines each container holds; 0 is the page."""
+    held: Counter[int] = Counter()
+    dense = dense_lines(np.array([len(text) / max(1, tags) for text, tags, *_ in lines]))
+    for (text, _, around, _), chosen in zip(lines, dense, strict=True):
+        if chosen:
+            for container in around:
+                held[container] += len(text)
+    return held
+
+
+def boilerplate(page: PageLines) -> set[int]:
+    """The doubtful containers that don't hold the article.
+
+    The article is the article or main element with the most text of its own. What
+    lies around it stays, and so does what holds most of the page's dense text,
+    unless the article stands elsewhere."""
+    own: Counter[int] = Counter()
+    for text, _, around, _ in page.pieces:
+        nearest = next((c for c in reversed(around) if c in page.doubtful or page.names[c] in ("article", "main")), 0)
+        if page.names[nearest] in ("article", "main"):
+            own[nearest] += len(text)
+    article = max(own, key=own.__getitem__, default=0)
+    around, within, held = set(page.enclosing(article)), {article}, dense_text(page.pieces)
+    for c in range(article + 1, len(page.names)):
+        if page.parents[c] in within:
+            within.add(c)
+    return {c for c in page.doubtful - around if 2 * held[c] <= held[0] or c not in within}
+
+
 def main_text(html: str | None, share: float = 0.7) -> str:
     """The article of a page, one line per block; empty if the page has no text.
 
@@ -161,19 +223,15 @@ def main_text(html: str | None, share: float = 0.7) -> str:
     page = PageLines()
     page.feed(html)
     page.close()
-    lines = page.lines
+    left_out = boilerplate(page) if page.pieces and page.doubtful else set()
+    lines = joined([piece for piece in page.pieces if left_out.isdisjoint(piece[2])])
     if not lines:
         return ""
-    dense = dense_lines(np.array([len(text) / max(1, tags) for text, tags, _ in lines]))
-    held: Counter[int] = Counter()
-    for (text, _, around), chosen in zip(lines, dense, strict=True):
-        if chosen:
-            for container in around:
-                held[container] += len(text)
+    held = dense_text(lines)
     densest = max(c for c, n in held.items() if n >= share * held[0])  # later containers lie deeper
     whole = max(c for c, n in held.items() if n == held[0])
     best = next((c for c in page.enclosing(densest) if page.names[c] in ("article", "main")), whole)
-    return "\n".join(text for text, _, around in lines if best in around)
+    return "\n".join(text for text, _, around, _ in lines if best in around)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -127,6 +127,15 @@ def test_main_text_is_whole_when_the_article_has_parts(start, end):
     assert main_text.main_text(page) == f"Title\n{lead}\n{body}\n{more}"
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    short, long = prose(1, 50).replace("<", ""), prose(2, 400).replace("<", "")
+    parts = f"<h1>Title</h1><p>{long} <span class=ad>Buy</span> end</p><div class=sidebar><p>{short}</p></div>"
+    for start, end in [('<div class="content has-sidebar">', "</div>"), ("<form id=page><input>", "</form>"), ("<div id=no-sidebar><article>", "</article></div>"), ("<article><div class=no-sidebar>", "</div></article>")]:
+        assert main_text.main_text(f"<body>{start}{parts}{end}</body>") == f"Title\n{long} end"
+    comments = f"<div class=comments><article><p>{short}</p></article><p>{long}</p></div>"
+    assert main_text.main_text(f"<body><main><article><h1>Title</h1><p>{short} more</p></article>{comments}</main></body>") == f"Title\n{short} more"
+
+
 def test_main_text_of_odd_pages(spark):
     rows = [(1, "u", None, "x"), (1, "u", None, "x"), (2, None, "", "x"), (None, "u", "<p>cut o", "x"), (4, "u", "<title>only</title>", "x"), (5, "u", "<p>" * 3000 + "deep", "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
