@@ -8,8 +8,10 @@ Everything is DataFrame operations.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +68,13 @@ def line_words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), "[^a-z0-9]+"), "")
 
 
-def anchor_words(pairs: list[str], slack: float) -> set[str]:
+def size_slack(similarity: float) -> Fraction:
+    """How many times larger a similar set can be, exact for decimal thresholds."""
+    least = Fraction(str(similarity))
+    return (2 - least) / least
+
+
+def anchor_words(pairs: list[str], slack: Fraction) -> set[str]:
     """Words of which a similar line has at least one. It lacks at most len(pairs) *
     (1 - 1 / slack) of the template's pairs, so it has one of any larger choice; the
     pairs with the longest words are chosen, as these are rare in other texts."""
@@ -91,9 +99,9 @@ def find_licenses(
     pairs = [(name, found) for name, text in templates if (found := template_pairs(text))]
     if not pairs:
         raise ValueError("no template has two words")
-    slack = (2 - similarity) / similarity  # how many times larger a similar set can be
+    slack = size_slack(similarity)
     lines = documents.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "text"))
-    least = min(len(p) for _, p in pairs) / slack
+    least = math.ceil(min(len(p) for _, p in pairs) / slack)
     anchors = F.array(*map(F.lit, sorted(set().union(*(anchor_words(p, slack) for _, p in pairs)))))
     # Exploding an array of one or no element filters without computing the words twice.
     likely = F.filter(F.array(line_words(F.col("text"))), lambda words: (F.size(words) > least) & F.arrays_overlap(words, anchors))
@@ -102,7 +110,7 @@ def find_licenses(
 
     def compared(place: int, found: list[str]) -> Column:
         alike = 2 * F.size(F.array_intersect("pairs", F.array(*map(F.lit, found)))) / (size + len(found))
-        return F.when(size.between(len(found) / slack, len(found) * slack), F.struct(alike.alias("dice"), F.lit(-place).alias("place")))
+        return F.when(size.between(math.ceil(len(found) / slack), math.floor(len(found) * slack)), F.struct(alike.alias("dice"), F.lit(-place).alias("place")))
 
     best = F.array_max(F.array(*[compared(i, found) for i, (_, found) in enumerate(pairs)]))
     names = F.array(*[F.lit(name) for name, _ in pairs])

@@ -196,8 +196,11 @@ def test_license_lines_against_all_templates(spark):
     lines = [t for _, t in license_scan.TEMPLATES] + [
         "  *  LICENSED under the Apache License -- Version 2.0 ", "licensed under the moon", "", "All", "rights", prose(1, 50),
         "This work is licensed under the GNU General Public License, version 2.",
+        "CC BY-SA 4.0", "CC BY-NC 4.0",
     ]
     docs = spark.createDataFrame([(1, "\n".join(lines), "x"), (1, "\n".join(lines), "x"), (2, None, "x"), (3, "", "x"), (None, "All rights reserved.", "x")], "doc_id long, text string, line string")
+    assert plain_dice("CC BY-SA 4.0", "Licensed under CC BY-SA 4.0.") == 0.8  # on the threshold
+    assert len(license_scan.anchor_words(["a bb", "c ddd", "e ffff"], license_scan.size_slack(0.8))) == 2
     want = []
     for k, line in enumerate(lines):
         scores = [plain_dice(line, t) for _, t in license_scan.TEMPLATES]
