@@ -1,17 +1,20 @@
-"""Licence notices in texts, found by comparing each line with licence templates.
+"""Licence notices in texts, found by comparing parts of the text with templates.
 
-Lines and templates are normalised to lower-case words of letters and digits, and
+Texts and templates are normalised to lower-case words of letters and digits, and
 compared by the Dice coefficient of their sets of word pairs. Two sets can only be
 similar if their sizes are, so most templates drop out before any comparison.
-Everything is DataFrame operations.
+Each line is compared, then windows of words in and across the other lines, for
+notices that are wrapped or lie within a longer line, and the whole text with full
+licences. Everything is DataFrame operations.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,10 +60,20 @@ TEMPLATES = (
 SIMILARITY = 0.8
 
 
+def full_licenses() -> list[tuple[str, str]]:
+    """Full licence texts by SPDX identifier."""
+    return [(file.stem, file.read_text("utf-8")) for file in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))]
+
+
+def template_places(text: str) -> list[str]:
+    """The word pairs of a template in order."""
+    words = re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
+    return [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
+
+
 def template_pairs(text: str) -> list[str]:
     """The distinct word pairs of a template."""
-    words = re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
-    return list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:], strict=False)))
+    return list(dict.fromkeys(template_places(text)))
 
 
 def line_words(line: Column) -> Column:
@@ -74,48 +87,134 @@ def size_slack(similarity: float) -> Fraction:
     return (2 - least) / least
 
 
-def anchor_words(pairs: list[str], slack: Fraction) -> set[str]:
-    """Words of which a similar line has at least one. It lacks at most len(pairs) *
+def anchor_pairs(pairs: list[str], slack: Fraction) -> list[str]:
+    """Pairs of which a similar text has at least one. It lacks at most len(pairs) *
     (1 - 1 / slack) of the template's pairs, so it has one of any larger choice; the
     pairs with the longest words are chosen, as these are rare in other texts."""
-    longest = sorted((max(pair.split(), key=len) for pair in pairs), key=len, reverse=True)
-    return set(longest[: int(len(pairs) * (1 - 1 / slack)) + 1])
+    longest = sorted(pairs, key=lambda pair: max(map(len, pair.split())), reverse=True)
+    return longest[: int(len(pairs) * (1 - 1 / slack)) + 1]
+
 
+def anchor_words(pairs: list[str], slack: Fraction) -> set[str]:
+    """Words of which a similar text has at least one."""
+    return {max(pair.split(), key=len) for pair in anchor_pairs(pairs, slack)}
 
-def word_pairs(words: Column) -> Column:
-    """The distinct pairs of neighbouring words."""
+
+def neighbours(words: Column) -> Column:
+    """The pairs of neighbouring words in order."""
     later = F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), F.size(later)), later, lambda a, b: F.concat_ws(" ", a, b)))
+    return F.zip_with(F.slice(words, F.lit(1), F.size(later)), later, lambda a, b: F.concat_ws(" ", a, b))
+
+
+def strings(values: Sequence[str]) -> Column:
+    """A constant array of strings without line breaks."""
+    return F.split(F.lit("\n".join(values)), "\n")
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def most_similar(pairs: Column, templates: list[list[str]], first: int, slack: Fraction) -> Column:
+    """Struct (dice, place) of the most similar template; places count down from -first."""
+
+    def compared(place: int, found: list[str]) -> Column:
+        alike = 2 * F.size(F.array_intersect(pairs, strings(found))) / (F.size(pairs) + len(found))
+        near = F.size(pairs).between(math.ceil(len(found) / slack), math.floor(len(found) * slack))
+        return F.when(near, F.struct(alike.alias("dice"), F.lit(-place).alias("place")))
+
+    return F.array_max(F.array(*[compared(first + i, found) for i, found in enumerate(templates)]))
+
+
+def notice(line: Column, best: Column) -> Column:
+    return F.struct(line.cast("int").alias("line"), best["place"].alias("place"), best["dice"].alias("dice"))
+
+
+def window_notices(lines: Column, places: list[list[str]], similarity: float, slack: Fraction) -> Column:
+    """Notices in the running words of the lines. Windows as long as a template start
+    where one of its anchor pairs puts its beginning; of overlapping ones the most
+    similar counts, then the longest."""
+    starts: dict[str, list[int]] = {}
+    for k, pairs in enumerate(places):
+        anchors = set(anchor_pairs(list(dict.fromkeys(pairs)), slack))
+        for at, pair in enumerate(pairs):
+            if pair in anchors:
+                starts.setdefault(pair, []).append(k - at * len(places))
+    # A window is one number, start * len(places) + template, as these are quickly made distinct.
+    begins = F.create_map(*[c for pair, codes in starts.items() for c in (F.lit(pair), F.array(*map(F.lit, codes)))])
+    lengths = F.array(*[F.lit(len(pairs)) for pairs in places])
+    templates = F.array(*[strings(list(dict.fromkeys(pairs))) for pairs in places])
+    numbers = F.flatten(F.transform(lines, lambda words, k: F.array_repeat(k, F.size(words))))
+
+    def compared(pairs: Column, code: Column) -> Column:
+        # A start before the text moves to its first word.
+        k = F.pmod(code, F.lit(len(places)))
+        start = F.greatest(F.floor(code / len(places)), F.lit(0)).cast("int")
+        template, length = F.get(templates, k), F.get(lengths, k)
+        alike = lambda window: 2 * F.size(F.array_intersect(window, template)) / (F.size(F.array_distinct(window)) + F.size(template))
+        dice = bound(F.slice(pairs, start + 1, length), alike)
+        return F.struct((-dice).alias("unlike"), (-length).alias("shorter"), k.alias("k"), start.alias("start"))
+
+    def found(pairs: Column) -> Column:
+        anchored = F.filter(F.transform(pairs, lambda pair, i: F.struct(pair.alias("pair"), i.alias("i"))), lambda p: F.array_contains(strings(list(starts)), p["pair"]))
+        codes = F.flatten(F.transform(anchored, lambda p: F.transform(F.element_at(begins, p["pair"]), lambda code: p["i"] * len(places) + code)))
+        windows = F.transform(F.array_distinct(codes), lambda code: compared(pairs, code))
+        return F.array_sort(F.filter(windows, lambda w: -w["unlike"] >= similarity))
+
+    def apart(kept: Column, w: Column) -> Column:
+        overlaps = F.exists(kept, lambda k: (k["start"] <= w["start"] - w["shorter"]) & (w["start"] <= k["start"] - k["shorter"]))
+        return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(w)))
+
+    chosen = bound(bound(neighbours(F.flatten(lines)), found), lambda ws: F.aggregate(ws, F.slice(ws, 1, 0), apart))
+    rows = lambda number: F.transform(chosen, lambda w: F.struct(F.get(number, w["start"]).alias("line"), (-w["k"]).alias("place"), (-w["unlike"]).alias("dice")))
+    return bound(numbers, rows)
 
 
 def find_licenses(
-    documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    similarity: float = SIMILARITY,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    licenses: Sequence[tuple[str, str]] | None = None,
 ) -> DataFrame:
-    """Every line that is a licence notice, with its most similar template:
-    (id, line, license, dice); lines count from 0, ties go to the first template.
-
-    Texts that are null, empty or without notices give no row; repeated rows give
-    repeated results; other columns are not carried. `templates`: a short list."""
-    pairs = [(name, found) for name, text in templates if (found := template_pairs(text))]
-    if not pairs:
+    """Every licence notice, with its most similar template: (id, line, license, dice).
+
+    `line` is where the notice starts, counted from 0; ties go to the first template.
+    A text that as a whole is one of the full `licenses` (by default those of this
+    package) has one more row for that, with line 0. Texts that are null, empty or
+    without notices give no row; repeated rows give repeated results; other columns
+    are not carried. `templates`: a short list."""
+    short = [(name, found) for name, text in templates if (found := template_places(text))]
+    if not short:
         raise ValueError("no template has two words")
+    full = [(name, found) for name, text in (full_licenses() if licenses is None else licenses) if (found := template_pairs(text))]
     slack = size_slack(similarity)
-    lines = documents.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "text"))
-    least = math.ceil(min(len(p) for _, p in pairs) / slack)
-    anchors = F.array(*map(F.lit, sorted(set().union(*(anchor_words(p, slack) for _, p in pairs)))))
+    pairs = [list(dict.fromkeys(found)) for _, found in short]
+    in_lines = set().union(*(anchor_words(p, slack) for p in pairs))
+    anchors = in_lines.union(*(anchor_words(p, slack) for _, p in full))
+    words = F.transform(F.split(F.col(text_col), "\n"), line_words)
     # Exploding an array of one or no element filters without computing the words twice.
-    likely = F.filter(F.array(line_words(F.col("text"))), lambda words: (F.size(words) > least) & F.arrays_overlap(words, anchors))
-    lines = lines.select("id", "line", F.explode(likely).alias("words")).select("id", "line", word_pairs(F.col("words")).alias("pairs"))
-    size = F.size("pairs")
-
-    def compared(place: int, found: list[str]) -> Column:
-        alike = 2 * F.size(F.array_intersect("pairs", F.array(*map(F.lit, found)))) / (size + len(found))
-        return F.when(size.between(math.ceil(len(found) / slack), math.floor(len(found) * slack)), F.struct(alike.alias("dice"), F.lit(-place).alias("place")))
-
-    best = F.array_max(F.array(*[compared(i, found) for i, (_, found) in enumerate(pairs)]))
-    names = F.array(*[F.lit(name) for name, _ in pairs])
-    found = lines.select("id", "line", best.alias("best")).where(F.col("best.dice") >= similarity)
-    return found.select(F.col("id").alias(id_col), "line", F.element_at(names, 1 - F.col("best.place")).alias("license"), F.col("best.dice").alias("dice"))
+    likely = F.filter(F.array(words), lambda lines: F.arrays_overlap(F.flatten(lines), strings(sorted(anchors))))
+    texts = documents.select(F.col(id_col).alias("id"), F.explode(likely).alias("lines"))
+
+    def judged(line: Column) -> Column:
+        best = bound(F.array_distinct(neighbours(line)), lambda p: most_similar(p, pairs, 0, slack))
+        return F.when(F.arrays_overlap(line, strings(sorted(in_lines))), best)
+
+    texts = texts.select("id", "lines", F.explode(F.array(F.transform("lines", judged))).alias("best"))
+    is_notice = lambda best: F.coalesce(best["dice"] >= similarity, F.lit(False))
+    of_lines = F.filter(F.transform("best", lambda best, k: notice(k, best)), is_notice)
+    # A line that is a notice by itself only parts the words around it.
+    others = F.transform("lines", lambda line, k: F.when(is_notice(F.get("best", k)), F.array(F.lit("\n"))).otherwise(line))
+    notices = [of_lines, bound(others, lambda lines: window_notices(lines, [found for _, found in short], similarity, slack))]
+    if full:
+        whole = bound(F.array_distinct(neighbours(F.flatten("lines"))), lambda p: most_similar(p, [found for _, found in full], len(short), slack))
+        notices.append(F.filter(F.array(notice(F.lit(0), whole)), is_notice))
+    names = strings([name for name, _ in [*short, *full]])
+    found = texts.select("id", F.explode(F.concat(*notices)).alias("found"))
+    return found.select(F.col("id").alias(id_col), "found.line", F.element_at(names, 1 - F.col("found.place")).alias("license"), "found.dice")
 
 
 def run_license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:

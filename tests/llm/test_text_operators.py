@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -207,3 +208,15 @@ def test_license_lines_against_all_templates(spark):
         if max(scores) >= 0.8:
             want += 2 * [(1, k, license_scan.TEMPLATES[scores.index(max(scores))][0], max(scores))]
     assert by_id(license_scan.find_licenses(docs)) == sorted([*want, (None, 0, "reserved", 1.0)], key=repr)
+
+
+def test_license_notices_across_and_within_lines(spark):
+    full = dict(license_scan.full_licenses())
+    permission = next(t for n, t in license_scan.TEMPLATES if n == "MIT" and len(t) > 200)
+    wrapped = f"{prose(1, 30)}\n\n" + textwrap.fill(permission, 80) + f"\n{prose(2, 30)}"
+    rows = [(1, wrapped), (2, "x\nCopyright 2020 Foo. All rights reserved. " + prose(3, 20)), (3, full["BSD-3-Clause"]), (4, full["GPL-3.0"].replace("\n", " ")), (5, prose(5, 160))]
+    rows.append((6, 2 * f"{prose(6, 9)} all rights reserved {prose(7, 9)} "))
+    got = by_id(license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [r for r in got if r[0] in (1, 2, 6)] == [(1, 2, "MIT", 1.0), (2, 1, "reserved", 1.0), (6, 0, "reserved", 1.0), (6, 0, "reserved", 1.0)]
+    assert (3, 0, "BSD-3-Clause", 1.0) in got and (3, 3, "BSD", 1.0) in got and (4, 0, "GPL-3.0", 1.0) in got
+    assert not [r for r in got if r[0] == 5]
