@@ -2,8 +2,9 @@
 
 Rules name a domain and the start of a path. Hosts whose pages mostly fall under
 allow rules are trusted seeds, those mostly blocked are distrusted ones. Personalised
-PageRank carries trust along the links between hosts, and distrust against them, to
-hosts that link to blocked ones. Everything is DataFrame operations.
+PageRank carries trust along the links between hosts. A host's distrust is the part of
+the PageRank started from it that lies on blocked hosts; it depends on where the host
+links to, not on how many others link there. Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -58,13 +59,16 @@ def host_links(pages: DataFrame, host: Column, html: Column) -> DataFrame:
 
 
 def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Personalised PageRank of both kinds: (kind, host, score). `seeds`: (kind, host)
-    with kind trust or distrust. Trust follows the links, distrust goes against them."""
-    both = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to")).unionAll(
-        links.select(F.lit("distrust"), F.col("target"), F.col("source"))
+    """Trust and distrust of hosts: (kind, host, score). `seeds`: (kind, host) with kind
+    trust or distrust. A host splits its trust among the hosts it links to, and its
+    distrust is the damped mean of theirs."""
+    degree = links.groupBy("source").agg(F.count(F.lit(1)).alias("degree"))
+    counted = links.join(degree, "source")
+    ways = F.array(
+        F.struct(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to")),
+        F.struct(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to")),
     )
-    degree = both.groupBy("kind", "host").agg(F.count(F.lit(1)).alias("degree"))
-    edges = stored(both.join(degree, ["kind", "host"]), "host-links")
+    edges = stored(counted.select(F.inline(ways), "degree"), "host-links")
     base = seeds.withColumn("score", F.lit(1 - DAMPING))
     scores = stored(base, "host-scores")
     for _ in range(MOST_STEPS):

@@ -53,3 +53,9 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r.verdict for r in url_verdicts.judge_urls(pages).collect()}
     assert got == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow", 7: "allow"}
+
+
+def test_distrust_does_not_fade_with_the_number_of_linking_hosts(spark):
+    rows = [(0, "http://bad.net/x", "")] + [(i, f"http://farm{i}.com/", '<a href="http://bad.net/x">x</a>') for i in range(1, 41)]
+    pages = spark.createDataFrame([*rows, (41, "http://calm.com/", '<a href="http://other.com/">x</a>')], "page_id long, url string, html string")
+    assert {r.page_id for r in url_verdicts.judge_urls(pages).where("verdict = 'block'").collect()} == set(range(41))
