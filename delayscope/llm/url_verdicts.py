@@ -1,7 +1,8 @@
 """Allow or block pages by URL rules and, where no rule fits, by their host's links.
 
 Rules name a domain and the start of a path. Hosts whose pages mostly fall under
-allow rules are trusted seeds, those mostly blocked are distrusted ones. Personalised
+allow rules are trusted seeds, those mostly blocked are distrusted ones; hosts without
+stored pages are judged by the addresses that links to them name. Personalised
 PageRank carries trust along the links between hosts. A host's distrust is the part of
 the PageRank started from it that lies on blocked hosts; it depends on where the host
 links to, not on how many others link there. Everything is DataFrame operations.
@@ -25,7 +26,7 @@ TOLERANCE = 1e-4
 #: A host is blocked if its distrust is above this and above its trust; a seed alone has 1 - DAMPING.
 LEAST_DISTRUST = 0.05
 
-_LINK = r"""(?is)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
+_LINK = r"""(?is)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+[^?#"'\s>]*)"""
 
 
 def lower_ascii(text: Column) -> Column:
@@ -51,11 +52,22 @@ def rule_for(host: Column, path: Column, rules: tuple[tuple[str, str], ...] = RU
     return chain
 
 
-def host_links(pages: DataFrame, host: Column, html: Column) -> DataFrame:
-    """Distinct links between different hosts: (source, target)."""
-    links = pages.select(host.alias("source"), F.explode(F.regexp_extract_all(html, F.lit(_LINK), 1)).alias("target"))
-    links = links.select("source", lower_ascii(F.col("target")).alias("target"))
-    return links.where((F.col("source") != "") & (F.col("source") != F.col("target"))).distinct()
+def verdict_counts() -> list[Column]:
+    """How many rows there are, and how many of them `ruled` allows and blocks."""
+    counts = [F.count_if(F.col("ruled.verdict") == verdict).alias(name) for verdict, name in (("allow", "allowed"), ("block", "blocked"))]
+    return [F.count(F.lit(1)).alias("n"), *counts]
+
+
+def host_links(pages: DataFrame, host: Column, html: Column, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
+    """Links between different hosts, with how many addresses they name and how many of
+    these the rules allow and block: (source, target, n, allowed, blocked)."""
+    links = pages.select(host.alias("source"), F.explode(F.regexp_extract_all(html, F.lit(_LINK), 1)).alias("to"))
+    target = F.substring_index("to", "/", 1)
+    # A link to a bare host leads to its path "/".
+    links = links.select("source", lower_ascii(target).alias("target"), F.concat(F.lit("/"), F.expr("substring(to, instr(concat(to, '/'), '/') + 1)")).alias("path"))
+    links = links.where((F.col("source") != "") & (F.col("source") != F.col("target"))).distinct()
+    ruled = links.withColumn("ruled", rule_for(F.col("target"), F.col("path"), rules))
+    return ruled.groupBy("source", "target").agg(*verdict_counts())
 
 
 def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -94,14 +106,13 @@ def judge_urls(
     host, path = url_parts(F.col(url_col))
     judged = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
     judged = judged.withColumn("ruled", rule_for(F.col("host"), F.col("path"), rules))
-    hosts = judged.where("host <> ''").groupBy("host").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("ruled.verdict") == "allow").alias("allowed"),
-        F.count_if(F.col("ruled.verdict") == "block").alias("blocked"),
-    )
+    hosts = judged.where("host <> ''").groupBy("host").agg(*verdict_counts())
+    links = stored(host_links(pages, host, F.col(html_col), rules), "page-links")
+    linked = links.groupBy(F.col("target").alias("host")).agg(*[F.sum(c).alias(c) for c in ("n", "allowed", "blocked")])
+    hosts = hosts.unionByName(linked.join(hosts.select("host"), "host", "left_anti"))
     kind = F.when(2 * F.col("allowed") > F.col("n"), "trust").when(2 * F.col("blocked") > F.col("n"), "distrust")
     seeds = stored(hosts.select(kind.alias("kind"), "host").where("kind is not null"), "host-seeds")
-    scores = propagate(host_links(pages, host, F.col(html_col)), seeds)
+    scores = propagate(links.select("source", "target"), seeds)
     of = lambda kind: F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0))
     blocked = scores.groupBy(F.col("host").alias("distrusted")).agg(of("trust").alias("trust"), of("distrust").alias("distrust"))
     blocked = blocked.where((F.col("distrust") > F.col("trust")) & (F.col("distrust") > LEAST_DISTRUST)).select("distrusted")

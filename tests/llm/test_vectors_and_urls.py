@@ -59,3 +59,11 @@ def test_distrust_does_not_fade_with_the_number_of_linking_hosts(spark):
     rows = [(0, "http://bad.net/x", "")] + [(i, f"http://farm{i}.com/", '<a href="http://bad.net/x">x</a>') for i in range(1, 41)]
     pages = spark.createDataFrame([*rows, (41, "http://calm.com/", '<a href="http://other.com/">x</a>')], "page_id long, url string, html string")
     assert {r.page_id for r in url_verdicts.judge_urls(pages).where("verdict = 'block'").collect()} == set(range(41))
+
+
+def test_blocked_hosts_without_pages_spread_distrust(spark):
+    hrefs = ["http://Bad.NET/x", "//bad.net", "https://shop.example.com/de/a?b=/c", "https://shop.example.com/en/", "http://net.com/x"]
+    pages = spark.createDataFrame([(i, f"http://host{i}.com/", f'<a href="{h}">x</a>') for i, h in enumerate(hrefs)], "page_id long, url string, html string")
+    # Links name as many blocked as other addresses of shop.example.com, so it is no seed.
+    assert {r.page_id for r in url_verdicts.judge_urls(pages).where("verdict = 'block'").collect()} == {0, 1}
+    assert {r.page_id for r in url_verdicts.judge_urls(pages.where("page_id <> 3")).where("verdict = 'block'").collect()} == {0, 1, 2}
