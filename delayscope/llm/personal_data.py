@@ -83,7 +83,7 @@ _CLASS = np.arange(256, dtype=np.uint8)
 _CLASS[65:91], _CLASS[97:123], _CLASS[128:], _CLASS[48:58] = ord("X"), ord("x"), ord("x"), ord("9")
 _STEPS = np.array([1, 2, 4, 8, 16])  # run lengths told apart
 _CODE = np.random.default_rng(11).integers(1, 1 << 63, 256 * 8, dtype=np.uint64)
-_PLACE = np.multiply.accumulate(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
+_PLACE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shape_runs(word: bytes) -> list[str]:
@@ -92,11 +92,11 @@ def shape_runs(word: bytes) -> list[str]:
     for end in [*(np.flatnonzero(np.diff(kinds)) + 1).tolist(), len(kinds)]:
         runs.append(chr(kinds[start]) + str(np.searchsorted(_STEPS, end - start, side="right")))
         start = end
-    return runs[:64]
+    return runs
 
 
 def shape_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each word's runs (the first 64 of them)."""
+    """A hash of each word's runs."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     kinds = _CLASS[data]
@@ -110,8 +110,9 @@ def shape_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     runs = np.minimum(runs, len(data) - 1)
     code = kinds[runs].astype(np.int64) * 8 + np.searchsorted(_STEPS, length, side="right")
     place = np.arange(len(runs)) - np.repeat(first, np.diff(first, append=len(runs)))
-    inside = (place < 64) & (runs < np.repeat(ends, np.diff(first, append=len(runs))))
-    return np.add.reduceat(np.where(inside, _CODE[code] * _PLACE[np.minimum(place, 63)], 0).astype(np.uint64), first)
+    inside = runs < np.repeat(ends, np.diff(first, append=len(runs)))
+    powers = np.multiply.accumulate(np.full(place.max() + 1, _PLACE))
+    return np.add.reduceat(np.where(inside, _CODE[code] * powers[place], 0).astype(np.uint64), first)
 
 
 def features(runs: list[str]) -> list[str]:
@@ -237,18 +238,36 @@ def tagger() -> ShapeTagger:
 
 
 _EDGES = b".,;:!?()[]{}<>\"'"
+#: Signs that part the values in text without white space, such as minified JSON, and the length from which they part words.
+_PARTING = np.isin(np.arange(256), list(b",;()[]{}<>\"'"))
+_LONG = 64
+
+
+def part_long_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words with long ones split into what lies between parting signs."""
+    long = ends - starts > _LONG
+    if not long.any():
+        return starts, ends, first
+    counts, begins, stops = np.ones(len(starts), np.int64), [starts[~long]], [ends[~long]]
+    for i in np.flatnonzero(long).tolist():
+        edges = np.flatnonzero(np.diff(np.concatenate(([True], _PARTING[data[starts[i] : ends[i]]], [True])))) + starts[i]
+        begins.append(edges[::2])
+        stops.append(edges[1::2])
+        counts[i] = len(edges) // 2
+    return np.sort(np.concatenate(begins)), np.sort(np.concatenate(stops)), np.append(0, np.cumsum(counts))[first]
 
 
 def tagged_spans(model: ShapeTagger, texts: pa.Array) -> dict[int, list[Span]]:
     """What the tagger finds, by text number; neighbouring words of a kind are one span."""
     data, offsets = text_bytes(texts)
-    starts, ends, first = word_spans(data, offsets)
+    starts, ends, first = part_long_words(data, *word_spans(data, offsets))
     labels = model.labels(data, starts, ends, first)
     spans: dict[int, list[Span]] = {}
     at = np.flatnonzero(labels)
     row = np.searchsorted(first, at, side="right") - 1
     joined = np.zeros(len(at), bool)
     joined[1:] = (np.diff(at) == 1) & (row[1:] == row[:-1]) & (labels[at[1:]] == labels[at[:-1]]) & (labels[at[1:]] != 1)
+    joined[1:] &= ~_PARTING[data[starts[at[1:]] - 1]]
     heads = np.flatnonzero(~joined)
     for a, b in zip(heads.tolist(), [*heads[1:].tolist(), len(at)] if len(heads) else [], strict=True):
         low, high, text = int(starts[at[a]]), int(ends[at[b - 1]]), int(row[a])
