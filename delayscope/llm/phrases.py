@@ -19,7 +19,7 @@ from delayscope.llm.tables import corpus_table, stored
 from delayscope.llm.text_arrays import mixed, text_bytes, text_slices, word_hashes
 
 #: Suffixes that a task gathers before it sends them on, and that a bucket holds on average.
-HELD = 1 << 21
+HELD = 1 << 19
 
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[[*b".,;:!?", *range(10, 14)]] = True
