@@ -205,8 +205,11 @@ def collocations(
         F.first("lang").alias("lang"), F.first("cut").alias("cut"), F.array_sort(F.collect_list(F.struct("at", "word"))).alias("spelt")
     )
     named = named.select("lang", F.array_join("spelt.word", " ").alias("phrase"), "cut")
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("cut.a"), "phrase")
-    ranked = named.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    # The best of each share of a language's phrases first, so that no task ranks them all.
+    ranked = named
+    for group in (["lang", F.pmod(F.hash("phrase"), F.lit(64))], ["lang"]):
+        best = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("cut.a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     return ranked.join(totals, "lang").select(
         "lang",
