@@ -10,6 +10,8 @@ from delayscope.operators.geo import approx_postcode_centroids, postcode_centroi
 from delayscope.operators.mart import FIRST_REVIEW_SQL, attach_reviews
 from delayscope.operators.orders import FEATURE_COLUMNS, label_orders
 from delayscope.operators.rollups import item_rollup, payment_rollup
+from delayscope.operators.track_record import SELLER_TRACK_RECORD_SQL as TRACK_RECORD_SQL
+from delayscope.operators.track_record import seller_track_record
 from delayscope.operators.features import MODEL_FEATURES, select_model_features
 from delayscope.plans.analytical import ANALYTICAL_TABLE_SQL, compose_sql, stored_analytical
 from delayscope.sources.tables import read_raw
@@ -51,6 +53,11 @@ def run_select_model_features(spark: SparkSession, root: str) -> DataFrame:
     return select_model_features(stored_analytical(spark, root))
 
 
+def run_seller_track_record(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's seller record as known when the order was bought."""
+    return seller_track_record(stored_analytical(spark, root))
+
+
 def reviewed_orders(spark: SparkSession, root: str) -> DataFrame:
     """Analytical orders with their first review score (unreviewed left out)."""
     return attach_reviews(stored_analytical(spark, root), read_raw(spark, root, "order_reviews"), "inner")
@@ -367,3 +374,5 @@ SELECT mean_on_time, mean_late, mean_on_time - mean_late AS mean_gap, poor_pct_o
   CASE WHEN poor_pct_on_time <> 0 THEN poor_pct_late / poor_pct_on_time END AS poor_ratio
 FROM a""",
 )
+
+SELLER_TRACK_RECORD_SQL = compose_sql([("analytical", ANALYTICAL_TABLE_SQL)], TRACK_RECORD_SQL)

@@ -46,6 +46,7 @@ CASES = {
     "dashboard_category_panel": (lookups.run_dashboard_category_panel, lookups.DASHBOARD_CATEGORY_PANEL_SQL),
     "dashboard_band_panel": (lookups.run_dashboard_band_panel, lookups.DASHBOARD_BAND_PANEL_SQL),
     "dashboard_review_panel": (lookups.run_dashboard_review_panel, lookups.DASHBOARD_REVIEW_PANEL_SQL),
+    "seller_track_record": (explore.run_seller_track_record, explore.SELLER_TRACK_RECORD_SQL),
     "distance_band_effect": (explore.run_distance_band_effect, explore.DISTANCE_BAND_EFFECT_SQL),
     "promise_band_effect": (explore.run_promise_band_effect, explore.PROMISE_BAND_EFFECT_SQL),
     "monthly_trend": (explore.run_monthly_trend, explore.MONTHLY_TREND_SQL),
@@ -78,7 +79,7 @@ def test_matches_sql_twin(spark, name):
 
 
 ODD = ["build_analytical_table", "population_funnel", "audit_raw_tables", "key_uniqueness", "foreign_key_coverage",
-       "postcode_centroids", "state_centroids", "dashboard_kpis", "validate_requests", "review_crosstab"]
+       "postcode_centroids", "state_centroids", "dashboard_kpis", "validate_requests", "review_crosstab", "seller_track_record"]
 
 
 @pytest.mark.parametrize("name", ODD)
