@@ -385,11 +385,12 @@ def scoring_inputs(
 
 
 def score_requests(
-    requests: DataFrame, model: CalibratedModel, lookups: dict[str, DataFrame], exact: str | None = None
+    requests: DataFrame, model: CalibratedModel, lookups: dict[str, DataFrame], exact: str | None = None, explain: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Validate, derive features, score and classify a request table. Returns
     (scored rows with every input column plus the results, rejected rows). `exact` names
-    a column for the probability before rounding.
+    a column for the probability before rounding; `explain` adds the levels and texts of
+    the rule-based reasons.
     Input columns ride along through validation, features and the model, so
     the scored rows never need a join back to the request table."""
     inputs = requests.columns
@@ -415,6 +416,7 @@ def score_requests(
     prob = F.col("late_probability")
     tier = scoring.tier_of(prob, model.threshold, model.base_rate)
     text = F.element_at(F.create_map(*[x for k, v in scoring.TIER_ACTION_TEXT.items() for x in (F.lit(k), F.lit(v))]), tier)
+    reasons = scoring.reason_list(*map(F.col, ["estimated_delivery_days", "distance_km", "seller_state", "customer_state", "purchase_month"]))
     scored = out.select(
         *[F.col(c) if c in keys else F.col(f"_in_{c}").alias(c) for c in inputs],
         F.round("distance_km", 1).alias("distance_km"),
@@ -425,6 +427,7 @@ def score_requests(
         F.round(prob / F.lit(model.base_rate), 2).alias("lift_vs_average"),
         text.alias("recommended_action"),
         *([prob.alias(exact)] if exact else []),
+        *([reasons["level"].alias("reason_levels"), reasons["text"].alias("reason_texts")] if explain else []),
     )
     rejected = checked.where(~F.col("valid")).select(*keys, "error_field", *[F.col(f"`{c}`") for c in carried])
     return scored, rejected
@@ -460,24 +463,42 @@ def run_predict_late_probability(spark, root, model_path: str | None = None, loo
     return model.score(feats, "late_probability", None).select("upload_id", "line_no", "late_probability")
 
 
-def score_uploads(requests: DataFrame, model: CalibratedModel, lookups: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def write_scored_files(scored: DataFrame, path: str) -> None:
+    """Write each uploaded file's scored records as headed CSV in a folder of its own
+    (`upload_id=<name>`): all columns of the file, then the results."""
+    columns = [c for c in scored.columns if c not in ("upload_id", "line_no", "file_columns")]
+    layouts = [r.file_columns for r in scored.select("file_columns").distinct().collect()]
+    given = {c.lower() for names in layouts for c in names}
+    for names in layouts:
+        own = {c.lower() for c in names}
+        kept = [c for c in columns if c.lower() in own or c.lower() not in given]
+        rows = scored.where(F.col("file_columns") == F.array(*map(F.lit, names))).select("upload_id", *kept)
+        # A large upload is written by several tasks, a small one by one.
+        write_report(rows.hint("rebalance", "upload_id"), path, mode="append", single_file=False, partition_by=["upload_id"])
+
+
+def score_uploads(requests: DataFrame, model: CalibratedModel, lookups: dict[str, DataFrame], out_dir: str, explain: bool = False) -> DataFrame:
     """Score uploaded requests and return the scored rows. Writes headed CSV files under
-    `out_dir`: `scored`, `rejected` (with line number and failing field), `summary` (one
-    row per upload) and `tiers` (scored rows per upload and risk tier). Uploads without a
-    valid row raise an error that names them, after the results of the others are written."""
-    scored, rejected = score_requests(requests, model, lookups, exact="_probability")
+    `out_dir`: `scored` (by upload if they came as files), `rejected` (with line number and
+    failing field), `summary` (one row per upload) and `tiers` (scored rows per upload and
+    risk tier). Uploads without a valid row raise an error that names them, after the
+    results of the others are written."""
+    scored, rejected = score_requests(requests, model, lookups, exact="_probability", explain=explain)
     scored = stored_table(scored, "scored")
     results = scored.drop("_probability")
     typed = scored.select(
         "upload_id", F.col("_probability").alias("late_probability"), scoring.strip_ws(F.col("order_value")).cast("double").alias("order_value")
     )
     summary = stored_table(scoring.batch_summary(requests, typed, model.threshold, model.base_rate), "summary")
-    write_report(results, os.path.join(out_dir, "scored"), single_file=False)
-    write_report(rejected, os.path.join(out_dir, "rejected"), single_file=False)
+    if "file_columns" in results.columns:
+        write_scored_files(results, os.path.join(out_dir, "scored"))
+    else:
+        write_report(results, os.path.join(out_dir, "scored"), single_file=False)
+    write_report(rejected.drop("file_columns"), os.path.join(out_dir, "rejected"), single_file=False)
     write_report(summary, os.path.join(out_dir, "summary"), single_file=False)
     write_report(scoring.tier_distribution(requests, results), os.path.join(out_dir, "tiers"), single_file=False)
     scoring.fail_empty_uploads(summary.where(F.col("scored") == 0))
-    return results
+    return results.drop("file_columns")
 
 
 def run_score_request_batch(
@@ -497,10 +518,25 @@ def run_score_request_batch(
 
 
 def score_request_file(spark: SparkSession, path: str, model_path: str, lookups_path: str, out_dir: str) -> DataFrame:
-    """Score an uploaded CSV file with a saved model and published lookups; see `score_uploads`."""
+    """Score uploaded CSV files (one, or a folder of them) with a saved model and published
+    lookups, each row with its reasons; see `score_uploads`."""
     # The two paths are given, so no folder of raw tables is read.
     model, lookups = scoring_inputs(spark, "", model_path, lookups_path)
-    return score_uploads(read_request_csv(spark, path), model, lookups, out_dir)
+    return score_uploads(stored_table(read_request_csv(spark, path), "uploads"), model, lookups, out_dir, explain=True)
+
+
+def explained_scores(scored: DataFrame) -> DataFrame:
+    """The short form of scored upload records, by their place in the file."""
+    return scored.select(
+        "upload_id",
+        F.col("line_no").alias("record"),
+        F.col("notes") if "notes" in scored.columns else F.lit(None).cast("string").alias("notes"),
+        "distance_km",
+        "late_probability",
+        "risk_tier",
+        "reason_levels",
+        "reason_texts",
+    )
 
 
 # ---------------------------------------------------------------- promotion

@@ -7,14 +7,13 @@ are put together again."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delayscope.session import stored_table
 
-_RECORD_COLUMNS = ["file", "record", "text"]
-
-
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines with their file, split, order in it and number of quotes. Only \\n ends a line."""
     place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split")]
@@ -56,17 +55,24 @@ def _fields(text: Column) -> Column:
     return F.transform(found, lambda f: F.when(f.startswith('"'), plain(f)).otherwise(f))
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_records(spark: SparkSession, path: str, required: Sequence[str] = ()) -> tuple[DataFrame, list[list[str]]]:
     """Every record but the headers of one or several headed CSV files: (file, record,
-    names, fields).
+    names, fields), and the different headers found.
 
     `record` is the place in the file, the header being 1. `names` are the header's, without
     white space around them or a byte-order mark. Text is kept as it is, line breaks
-    included. An empty file has no records."""
+    included. A file without one of the `required` columns (in any case) is an error that
+    names both. An empty file has no records."""
     records = stored_table(_joined_lines(_lines(spark, path)), "csv-records")
-    names = F.transform(_fields(F.ltrim("text", F.lit("﻿"))), lambda n: F.regexp_replace(n, r"^[\s﻿]+|\s+$", ""))
+    names = F.transform(_fields(F.ltrim("text", F.lit("\ufeff"))), lambda n: F.regexp_replace(n, r"^[\s\uFEFF]+|\s+$", ""))
     headers = records.where(F.col("record") == 1).select("file", names.alias("names"))
-    return records.where(F.col("record") > 1).join(headers, "file").select("file", "record", "names", _fields(F.col("text")).alias("fields"))
+    layouts = headers.groupBy("names").agg(F.min("file").alias("file")).orderBy("file").collect()
+    for layout in layouts:
+        lacking = {c.lower() for c in required} - {n.lower() for n in layout.names}
+        if lacking:
+            raise ValueError(f"{layout.file}: missing columns {sorted(lacking)}")
+    rows = records.where(F.col("record") > 1).join(headers, "file").select("file", "record", "names", _fields(F.col("text")).alias("fields"))
+    return rows, [layout.names for layout in layouts]
 
 
 def named_field(name: str) -> Column:

@@ -21,13 +21,17 @@ def _csv_safe(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_report(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = True) -> None:
+def write_report(
+    df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = True, partition_by: list[str] | None = None
+) -> None:
     """A headed CSV report. Reports are small summaries, so by default they are
-    written as one file; large outputs pass `single_file=False`."""
+    written as one file; large outputs pass `single_file=False`. Text is written so that
+    any CSV reader gets it back, white space and quotes included."""
     out = _csv_safe(df)
     if single_file:
         out = out.repartition(1)
-    out.write.mode(mode).option("header", True).csv(path)
+    writer = out.write.mode(mode).options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer.partitionBy(*(partition_by or [])).csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:

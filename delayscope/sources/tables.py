@@ -8,12 +8,14 @@ stored column. Timestamps are naive (TIMESTAMP_NTZ) and money is double.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from delayscope.session import path_exists
+from delayscope.sources.csv_records import named_field, read_csv_records
 
 TS = T.TimestampNTZType()
 S = T.StringType()
@@ -186,33 +188,25 @@ def read_all_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A raw table exported as headed CSV: read as text, bound by trimmed header
-    name, and converted with lenient casts (bad values and NA tokens become null). Text
-    stays as it is, but empty fields are null; a missing column is an error. Extra
-    columns are kept as text after the declared ones. Only reviews hold line breaks,
-    so the other files can be read in splits."""
+    """A raw table exported as headed CSV: bound by trimmed header name and converted with
+    lenient casts (bad values and NA tokens become null). Text stays as it is, line breaks
+    included, but empty fields are null; a missing column is an error that names it. Extra
+    columns are kept as text after the declared ones."""
     if name not in RAW_SCHEMAS:
         raise KeyError(f"unknown raw table {name!r}")
-    text = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=name == "order_reviews")
-    text = text.toDF(*[c.strip().lstrip("\ufeff").strip() for c in text.columns])
-    present = {c.lower(): c for c in text.columns}
+    declared = RAW_SCHEMAS[name].fields
+    rows, layouts = read_csv_records(spark, path, [f.name for f in declared])
     cols = []
-    for f in RAW_SCHEMAS[name].fields:
-        if f.name.lower() not in present:
-            raise ValueError(f"{path}: column {f.name!r} of {name} is missing")
-        src = F.col(f"`{present[f.name.lower()]}`")
-        if isinstance(f.dataType, T.StringType):
-            cols.append(F.when(src != "", src).alias(f.name))
-            continue
-        src = F.trim(src)
-        src = F.when(~src.isin("", "NA", "NaN", "nan", "null", "NULL", "None"), src)
-        if isinstance(f.dataType, T.TimestampNTZType):
-            cols.append(F.try_to_timestamp(src).cast(TS).alias(f.name))
-        else:
-            cols.append(src.try_cast(f.dataType).alias(f.name))
-    names = {f.name.lower() for f in RAW_SCHEMAS[name].fields}
-    extras = [F.col(f"`{c}`") for c in text.columns if c.lower() not in names]
-    return text.select(*cols, *extras)
+    for f in declared:
+        src = named_field(f.name)
+        if not isinstance(f.dataType, T.StringType):
+            src = F.trim(src)
+            src = F.when(~src.isin("", "NA", "NaN", "nan", "null", "NULL", "None"), src)
+            src = F.try_to_timestamp(src).cast(TS) if isinstance(f.dataType, T.TimestampNTZType) else src.try_cast(f.dataType)
+        cols.append(src.alias(f.name))
+    known = {f.name.lower() for f in declared}
+    extras = {c.lower(): c for names in layouts for c in names if c.lower() not in known}
+    return rows.select(*cols, *(named_field(c).alias(c) for c in extras.values()))
 
 
 def read_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -230,21 +224,29 @@ def check_request_columns(df: DataFrame) -> DataFrame:
 
 
 def read_request_csv(spark: SparkSession, path: str, upload_id: str | None = None) -> DataFrame:
-    """A request file uploaded as CSV: strips a byte-order mark and header spaces,
-    keeps every column as text, and numbers rows by file line (the header is line 1)."""
-    text = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True)
-    text = text.toDF(*[c.strip().lstrip("\ufeff").strip() for c in text.columns])
-    if text.limit(1).count() == 0:
-        raise ValueError("request upload is empty")
-    check_request_columns(text)
-    uid = F.lit(upload_id) if upload_id is not None else F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)
-    # Line numbers follow file order: a monotonically increasing id within each
-    # file split, ranked per upload (only the row order inside one upload matters).
-    numbered = text.withColumn("upload_id", uid).withColumn("_mid", F.monotonically_increasing_id())
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("upload_id").orderBy("_mid")
-    return numbered.withColumn("line_no", (F.row_number().over(w) + 1).cast("int")).drop("_mid")
+    """Request files uploaded as CSV: a file or a folder of them. Every column is kept as
+    text, empty fields are null, and rows are numbered by record (the header is 1).
+
+    An upload is named by its file, or by its folder if that is `upload_id=<name>`;
+    `file_columns` are the columns of its own file. A file that lacks a request field or has
+    no record is an error that names it."""
+    rows, layouts = read_csv_records(spark, path, REQUEST_FIELDS)
+    # Local files are listed as file:/// but known to their rows as file:/.
+    files = spark.createDataFrame([(f, re.sub("^file:/+", "file:/", f)) for f in spark.read.text(path).inputFiles()], "file string, own string")
+    with_rows = rows.select(F.regexp_replace("file", "^file:/+", "file:/").alias("own"))
+    empty = files.join(with_rows, "own", "left_anti").orderBy("file").take(1)
+    if empty or not layouts:
+        raise ValueError(f"request upload is empty: {empty[0].file if empty else path}")
+    file = F.url_decode(F.replace(F.col("file"), F.lit("+"), F.lit("%2B")))
+    name = F.coalesce(F.nullif(F.regexp_extract(file, "upload_id=([^/]+)/", 1), F.lit("")), F.regexp_extract(file, "([^/]+)$", 1))
+    columns = {c.lower(): c for names in layouts for c in names}
+    columns |= {c: c for c in REQUEST_FIELDS}
+    return rows.select(
+        (F.lit(upload_id) if upload_id is not None else name).alias("upload_id"),
+        F.col("record").cast("int").alias("line_no"),
+        *(named_field(c).alias(c) for c in columns.values() if c not in ("upload_id", "line_no")),
+        F.col("names").alias("file_columns"),
+    )
 
 
 def read_geojson(spark: SparkSession, path: str) -> DataFrame:

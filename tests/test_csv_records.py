@@ -16,14 +16,14 @@ def made_up_fields(seed, n):
     return [["".join(pick.choices(parts, k=pick.randint(0, 6))) for _ in range(3)] for _ in range(n)]
 
 
-def written(path, rows, names=("x", " Y ", "z"), end="\n", quoting=csv.QUOTE_MINIMAL, mark="﻿"):
+def written(path, rows, names=("x", " Y ", "z"), end="\n", quoting=csv.QUOTE_MINIMAL, mark="\ufeff"):
     out = io.StringIO()
     csv.writer(out, lineterminator=end, quoting=quoting).writerows([names, *rows])
     path.write_bytes((mark + out.getvalue()).encode())
 
 
 def found(spark, path):
-    rows = read_csv_records(spark, str(path)).collect()
+    rows = read_csv_records(spark, str(path))[0].collect()
     return {(r.file.rsplit("/", 1)[1], r.record): r.fields for r in rows}
 
 
@@ -46,5 +46,9 @@ def test_names_blank_lines_and_empty_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text('one , "two"\n\n1,2\n\r\n,\n"",x', encoding="utf-8")
     (tmp_path / "b.csv").write_text("", encoding="utf-8")
     (tmp_path / "c.csv").write_text("only,names\n", encoding="utf-8")
-    rows = read_csv_records(spark, str(tmp_path)).orderBy("record").collect()
+    rows, layouts = read_csv_records(spark, str(tmp_path))
+    assert [names[0] for names in layouts] == ["one", "only"]
+    with pytest.raises(ValueError, match=r"c\.csv.*'one'"):
+        read_csv_records(spark, str(tmp_path), ["ONE"])
+    rows = rows.orderBy("record").collect()
     assert [(r.record, r.fields) for r in rows] == [(2, ["1", "2"]), (3, ["", ""]), (4, ["", "x"])]
