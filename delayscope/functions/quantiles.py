@@ -57,7 +57,7 @@ def exact_quantiles(
     """One row per group of `keys` (one row overall without keys) holding the exact
     quantile of `value` for each probability in `probs`, named by `names`.
 
-    Groups without any non-null value are absent. `with_count` adds the number of
+    Groups without any non-null value are absent; without keys, their quantiles are null. `with_count` adds the number of
     non-null values under that name. Set `few_groups` when the keys are a fixed small
     set, such as measure names or classes: the brackets are then broadcast, so the rows
     of a few large groups are never shuffled onto a few tasks.
@@ -144,9 +144,10 @@ def exact_quantiles(
         xl, xh, fr = F.col(f"_xl{i}"), F.col(f"_xh{i}"), F.col(f"_fr{i}")
         val = F.when(fr == 0, xl).otherwise(xl + (xh - xl) * fr)
         missed = F.raise_error(F.lit("quantile bracket missed its rank")).cast("double")
-        out.append(F.when(ok, val).otherwise(missed).alias(name))
+        # Without keys, no value at all still gives a row.
+        out.append(F.when(F.col("_n").isNull(), None).when(ok, val).otherwise(missed).alias(name))
     if with_count:
-        out.append(F.col("_n").cast("long").alias(with_count))
+        out.append(F.coalesce("_n", F.lit(0)).cast("long").alias(with_count))
     ordered = [*keys, *all_names] + ([with_count] if with_count else [])
     return picked.select(*out).select(*ordered)
 

@@ -90,7 +90,7 @@ def kpis(view: DataFrame, mart: DataFrame) -> DataFrame:
     j = j.join(F.broadcast(days.withColumn("_one", F.lit(1))), "_one", "left").drop("_one")
     return j.select(
         F.col("orders").cast("long"),
-        F.round(F.col("orders") * 100.0 / F.col("_all"), 1).alias("share_of_all"),
+        F.round(F.try_divide(F.col("orders") * 100.0, F.col("_all").cast("double")), 1).alias("share_of_all"),
         F.round("_rate", 2).alias("late_rate"),
         "late_orders",
         F.round("_rev", 2).alias("revenue"),

@@ -322,6 +322,26 @@ def best_threshold(scored: DataFrame, ratios: Sequence[int] = COST_RATIOS, **gri
     )
 
 
+def group_thresholds(scored: DataFrame, group: str, ratio: int = 5, min_rows: int = 200) -> DataFrame:
+    """The cheapest grid threshold of each group with at least `min_rows` rows, and what
+    the cheapest threshold over all rows would cost it: (group, orders, late_orders,
+    threshold, cost, shared_threshold, shared_cost). Rows without a group count for the
+    shared threshold only."""
+    known = scored.where(F.col(group).isNotNull())
+    shared = best_threshold(scored.select(F.lit("all").alias(MODEL), LABEL, SCORE), [ratio]).select(F.col("threshold").alias("shared_threshold"))
+    sizes = known.groupBy(group).agg(F.count(F.lit(1)).alias("orders"), F.sum(LABEL).cast("long").alias("late_orders"))
+    sizes = sizes.where(F.col("orders") >= min_rows)
+    sweep = threshold_sweep(known.select(F.col(group).alias(MODEL), LABEL, SCORE), [ratio])
+    costs = join_one_row(sweep, shared).groupBy(MODEL).agg(
+        F.min(F.struct("cost", "threshold")).alias("best"),
+        F.max(F.when(F.col("threshold") == F.col("shared_threshold"), F.col("cost"))).alias("shared_cost"),
+        F.first("shared_threshold").alias("shared_threshold"),
+    )
+    return sizes.join(costs.withColumnRenamed(MODEL, group), group).select(
+        group, "orders", "late_orders", "best.threshold", "best.cost", "shared_threshold", "shared_cost"
+    )
+
+
 def max_f1_threshold(scored: DataFrame) -> DataFrame:
     """The distinct score whose flagging gives the highest F1 (lowest on ties)."""
     c = cumulative_from_top(score_counts(scored))

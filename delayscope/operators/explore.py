@@ -274,7 +274,7 @@ def iqr_outliers(df: DataFrame, column: str = "total_price", k: float = 1.5) ->
         "lower_fence",
         "upper_fence",
         "n_outliers",
-        (F.col("n_outliers") * 100.0 / F.col("n")).alias("pct_outliers"),
+        F.try_divide(F.col("n_outliers") * 100.0, F.col("n").cast("double")).alias("pct_outliers"),
         "median",
         "max",
     )

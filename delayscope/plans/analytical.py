@@ -10,6 +10,7 @@ sort-merge join). Derived columns are projections in the same codegen stage.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from delayscope.operators.geo import attach_coordinates, postcode_centroids
 from delayscope.operators.orders import FEATURE_COLUMNS, LABEL_COLUMNS, ORDER_COLUMNS, label_orders, order_features
 from delayscope.operators.rollups import ITEM_ROLLUP_COLUMNS, PAYMENT_ROLLUP_COLUMNS, item_rollup, payment_rollup
 from delayscope.session import input_key, stored_table
+from delayscope.sources.sinks import write_report
 from delayscope.sources.tables import read_all_raw
 
 CUSTOMER_COLUMNS = ["customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"]
@@ -37,9 +39,12 @@ ANALYTICAL_COLUMNS = (
 )
 
 
-def build_analytical(tables: dict[str, DataFrame], hub_state: str = "SP", centroids: DataFrame | None = None) -> DataFrame:
-    """The 53-column analytical table from the nine raw tables (a lazy plan)."""
-    base = label_orders(tables["shop_orders"])
+def build_analytical(
+    tables: dict[str, DataFrame], hub_state: str = "SP", centroids: DataFrame | None = None, base: DataFrame | None = None
+) -> DataFrame:
+    """The 53-column analytical table from the nine raw tables (a lazy plan). `base` takes
+    the place of the labelled delivered orders, for the same columns of other orders."""
+    base = label_orders(tables["shop_orders"]) if base is None else base
     items = item_rollup(tables["order_items"], tables["products"], tables["category_translation"])
     pays = payment_rollup(tables["order_payments"])
     # Customer and seller ids are unique in their tables, so these are plain lookups.
@@ -55,6 +60,17 @@ def build_analytical(tables: dict[str, DataFrame], hub_state: str = "SP", centro
     return df.select(*ANALYTICAL_COLUMNS)
 
 
+CLOSED_STATUSES = ("delivered", "canceled", "unavailable")
+
+
+def open_orders(tables: dict[str, DataFrame], hub_state: str = "SP") -> DataFrame:
+    """The analytical columns of orders still on their way (with items and in none of the
+    closed statuses), each once. The label columns are null."""
+    orders = tables["shop_orders"].where(~F.col("order_status").isin(*CLOSED_STATUSES)).select(*ORDER_COLUMNS).distinct()
+    labels = {"is_late": "int", "actual_delivery_days": "double", "days_late": "double"}
+    return build_analytical(tables, hub_state, base=orders.withColumns({c: F.lit(None).cast(t) for c, t in labels.items()}))
+
+
 def analytical_table(spark: SparkSession, root: str) -> DataFrame:
     """Build the analytical table from the raw tables stored under `root` (lazy)."""
     return build_analytical(read_all_raw(spark, root))
@@ -120,15 +136,15 @@ def write_analytical(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     df.write.mode(mode).parquet(path)
 
 
-def build_and_write(spark: SparkSession, root: str, out_path: str) -> DataFrame:
-    """Build the table, write it, and return the written copy plus the funnel.
-
-    The row count after every step is recorded by `population_funnel`; the
-    written table is read back so downstream stages start from storage, not
-    from the lineage of the build."""
+def build_and_write(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Build the table, write it to `out_dir/table`, and beside it, as `out_dir/funnel`, the
+    number of orders left after each filter and join. Returns the written table, so that
+    later stages start from storage, not from the lineage of the build."""
     tables = read_all_raw(spark, root)
-    write_analytical(build_analytical(tables), out_path)
-    return spark.read.parquet(out_path)
+    table = build_analytical(tables)
+    write_analytical(table, os.path.join(out_dir, "table"))
+    write_report(population_funnel(tables), os.path.join(out_dir, "funnel"))
+    return spark.read.schema(table.schema).parquet(os.path.join(out_dir, "table"))
 
 
 # DuckDB twin of the analytical build, over views named like the raw tables.
@@ -271,8 +287,8 @@ def with_analytical(sql_body: str) -> str:
 
 def run_build_analytical_table(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Build the analytical table from the raw tables under `root`, write it as
-    Parquet (under the shared checkpoint folder unless `out_path` is given) and
-    return the written table."""
+    Parquet with its funnel (under the shared checkpoint folder unless `out_path` is
+    given) and return the written table."""
     from delayscope.session import scratch_path
 
     path = out_path or scratch_path(spark, f"analytical_table_{uuid.uuid4().hex[:8]}")

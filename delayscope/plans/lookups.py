@@ -127,8 +127,9 @@ def run_build_dashboard_mart(spark, root, out_path: str | None = None):
     """Build the mart, write it as Snappy Parquet partitioned by purchase month,
     and return the written mart."""
     path = out_path or scratch_path(spark, f"dashboard_mart_{uuid.uuid4().hex[:8]}")
-    write_table(mart_from(spark, root), path, partition_by=["purchase_month"])
-    return spark.read.parquet(path).select(*MART_COLUMNS)
+    mart = mart_from(spark, root)
+    write_table(mart, path, partition_by=["purchase_month"])
+    return spark.read.schema(mart.schema).parquet(path).select(*MART_COLUMNS)
 
 
 def run_dashboard_filter(spark, root, filters: dash.MartFilter | None = None):

@@ -23,6 +23,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from delayscope.operators import evaluation as ev
 from delayscope.operators import scoring
@@ -47,10 +48,10 @@ from delayscope.operators.models import (
 )
 from delayscope.operators.preprocess import FeatureEncoder, balanced_weights, category_vocabulary, impute_parameters
 from delayscope.operators.splits import split_and_folds, stratified_folds, stratified_split
-from delayscope.plans.analytical import ANALYTICAL_TABLE_SQL, compose_sql, stored_analytical
+from delayscope.plans.analytical import ANALYTICAL_TABLE_SQL, compose_sql, open_orders, stored_analytical
 from delayscope.session import ensure_checkpointing, input_key, is_folder, path_exists, scratch_path, stored_table
 from delayscope.sources.sinks import write_report
-from delayscope.sources.tables import read_request_csv, read_requests, table_path
+from delayscope.sources.tables import read_all_raw, read_request_csv, read_requests, table_path
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -67,7 +68,7 @@ def append_run_history(spark: SparkSession, scored: DataFrame, run_id: str, path
         raise ValueError(f"run {run_id!r} is already recorded in {path}")
     rows = model_metrics(scored, threshold).select(F.lit(run_id).alias("run_id"), "model", "metric", "value")
     rows.write.mode("append").partitionBy("run_id").parquet(path)
-    return spark.read.parquet(path).where(F.col("run_id") == F.lit(run_id)).select("run_id", "model", "metric", "value")
+    return spark.read.schema(rows.schema).parquet(path).where(F.col("run_id") == F.lit(run_id)).select("run_id", "model", "metric", "value")
 
 
 # ---------------------------------------------------------------- training set
@@ -86,13 +87,16 @@ def freeze_dataset(spark: SparkSession, analytical: DataFrame, root: str, versio
     Writing an existing version fails and leaves it unchanged."""
     check_feature_contract(analytical.columns)
     path = os.path.join(root, f"version={version}")
-    training_frame(analytical).write.mode("errorifexists").partitionBy("split").parquet(path)
-    return read_frozen(spark, root, version)
+    frame = training_frame(analytical)
+    frame.write.mode("errorifexists").partitionBy("split").parquet(path)
+    return read_frozen(spark, root, version, frame.schema)
 
 
-def read_frozen(spark: SparkSession, root: str, version: str) -> DataFrame:
+def read_frozen(spark: SparkSession, root: str, version: str, schema: StructType | None = None) -> DataFrame:
+    """A frozen training set; one without rows can only be read with its schema."""
     path = os.path.join(root, f"version={version}")
-    return spark.read.parquet(path).select("order_id", *MODEL_FEATURES, "is_late", "split", "fold")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path).select("order_id", *MODEL_FEATURES, "is_late", "split", "fold")
 
 
 _FRAMES: dict[tuple, DataFrame] = {}
@@ -207,6 +211,8 @@ class TrainingResult:
     winner: str
     model: CalibratedModel
     model_path: str
+    # Calibrated scores of the training rows, each by models and maps fitted without it.
+    fold_scores: DataFrame
 
 
 _TRAINED: dict[tuple, TrainingResult] = {}
@@ -252,6 +258,7 @@ def train_late_model(
     )
 
     cal, oof_cal = calibrate(cvs[winner].fold_models, cvs[winner].out_of_fold, fits[winner])
+    oof_cal = oof_cal.checkpoint()
     best = ev.best_threshold(
         oof_cal.select(F.lit(winner).alias("model"), "is_late", F.col("calibrated").alias("score")), [COST_RATIO]
     ).first()
@@ -273,7 +280,7 @@ def train_late_model(
     cal.save(spark, model_path)
     write_report(comparison.orderBy(F.desc("test_roc_auc")), os.path.join(out_dir, "model_comparison"))
     append_run_history(spark, test_scored.select("model", "is_late", "score"), run_id or uuid.uuid4().hex, os.path.join(out_dir, "run_history"))
-    return TrainingResult(comparison, cv_rows, test_scored, winner, cal, model_path)
+    return TrainingResult(comparison, cv_rows, test_scored, winner, cal, model_path, oof_cal)
 
 
 def top_features(fm: FittedModel, k: int = 10) -> list[list]:
@@ -477,6 +484,43 @@ def write_scored_files(scored: DataFrame, path: str) -> None:
         write_report(rows.hint("rebalance", "upload_id"), path, mode="append", single_file=False, partition_by=["upload_id"])
 
 
+def score_open_orders(model: CalibratedModel, orders: DataFrame) -> DataFrame:
+    """Late probability, tier and flag of orders that have the analytical columns:
+    (order_id, promised_by, order_value, distance_km, late_probability, risk_tier, flagged)."""
+    facts = ["order_estimated_delivery_date", *MODEL_FEATURES]
+    scored = model.score(orders.select("order_id", *facts), "late_probability", None)
+    p = F.col("late_probability")
+    return scored.select(
+        "order_id",
+        F.col("order_estimated_delivery_date").alias("promised_by"),
+        F.col("total_price").alias("order_value"),
+        "distance_km",
+        "late_probability",
+        scoring.tier_of(p, model.threshold, model.base_rate).alias("risk_tier"),
+        F.when(p >= model.threshold, 1).otherwise(0).cast("int").alias("flagged"),
+    )
+
+
+def run_score_open_orders(spark, root, model_path: str | None = None):
+    """Score every order still on its way with the saved model at `model_path`; without
+    one, a model is trained on the delivered orders first."""
+    model = CalibratedModel.load(spark, model_path or trained(spark, root).model_path)
+    return score_open_orders(model, open_orders(read_all_raw(spark, root)))
+
+
+def run_tune_state_thresholds(spark, root, min_orders: int = 200):
+    """The cheapest threshold of each customer state against one for all; see
+    `group_thresholds`. Training rows have their scores from the folds, test rows from
+    the calibrated model."""
+    t = trained(spark, root)
+    test = stored_training_frame(spark, root).where(F.col("split") == "test")
+    scored = CalibratedModel.load(spark, t.model_path).score(test, "calibrated", None)
+    scores = t.fold_scores.select("order_id", "calibrated").unionByName(scored.select("order_id", "calibrated"))
+    orders = stored_analytical(spark, root).select("order_id", "customer_state", "is_late").join(scores, "order_id")
+    orders = stored_table(orders.withColumnRenamed("calibrated", "score"), "state-scores")
+    return ev.group_thresholds(orders, "customer_state", COST_RATIO, min_orders)
+
+
 def score_uploads(requests: DataFrame, model: CalibratedModel, lookups: dict[str, DataFrame], out_dir: str, explain: bool = False) -> DataFrame:
     """Score uploaded requests and return the scored rows. Writes headed CSV files under
     `out_dir`: `scored` (by upload if they came as files), `rejected` (with line number and

@@ -3,7 +3,7 @@
 import pytest
 
 from delayscope.operators.dashboard import MartFilter
-from delayscope.plans.analytical import stored_analytical
+from delayscope.plans.analytical import run_build_analytical_table, stored_analytical
 from delayscope.plans.lookups import run_dashboard_filter
 from delayscope.plans.modeling import request_source
 from delayscope.session import input_key
@@ -48,3 +48,10 @@ def test_csv_text_is_kept_and_a_missing_column_is_an_error(spark, tmp_path):
     path.write_text("product_category_name\nx\n", encoding="utf-8")
     with pytest.raises(ValueError, match="product_category_name_english"):
         read_raw_csv(spark, str(path), "category_translation")
+
+
+def test_the_funnel_lies_beside_the_analytical_table(spark, sf0001, tmp_path):
+    table = run_build_analytical_table(spark, sf0001, str(tmp_path / "out"))
+    funnel = spark.read.csv(str(tmp_path / "out/funnel"), header=True).orderBy("step_no").collect()
+    assert [r.step for r in funnel][::6] == ["all_orders", "with_seller"] and int(funnel[-1].n_orders) == table.count()
+    assert spark.read.parquet(str(tmp_path / "out/table")).count() == table.count()

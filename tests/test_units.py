@@ -274,3 +274,52 @@ def test_score_histogram_by_variant(spark):
     assert h.where("variant = 'raw'").count() == 40 and h.where("variant = 'raw'").agg(F.sum("n")).first()[0] == 2
     cal = h.where("variant = 'cal'").collect()
     assert len(cal) == 1 and cal[0]["n"] == 2 and cal[0]["density"] is None
+
+
+def test_measures_without_values_are_null(spark):
+    from delayscope.operators import audit, dashboard, explore
+
+    rows = spark.createDataFrame(
+        [(0, None, 5.0, None, 3.0)], "is_late int, distance_km double, actual_delivery_days double, days_late double, total_price double"
+    ).withColumn("fell_back", F.lit(False))
+    view = dashboard.kpis(rows, rows).first()
+    assert (view.orders, view.median_distance, view.median_delivery_days) == (1, None, 5.0)
+    assert audit.lateness_summary(rows).first().asDict() == {"n": 0} | dict.fromkeys(["mean", "std", "min", "q1", "median", "q3", "max"])
+    none = rows.where("false")
+    assert dashboard.kpis(none, none).first().orders == 0
+    assert [(r.n, r.share) for r in audit.class_balance(none).collect()] == [(0, None)] * 2
+    assert explore.iqr_outliers(none).first().n == 0
+
+
+def test_drift_index_of_moved_and_unmoved_features(spark):
+    import math
+
+    from delayscope.operators.drift import population_stability
+
+    history = spark.createDataFrame([(float(i), "ab"[i % 2]) for i in range(1, 101)], "x double, t string")
+    requests = spark.createDataFrame([(float(i + 50), "a" if i % 4 else None) for i in range(1, 101)], "x double, t string")
+    same = population_stability(history, history.unionAll(history), ["x"], ["t"]).collect()
+    assert all(abs(r.psi) < 1e-12 and not r.drifted for r in same)
+    found = {r.feature: r for r in population_stability(history, requests, ["x"], ["t"]).collect()}
+    term = lambda r, h: (r - h) * math.log(r / h)
+    assert abs(found["t"].psi - term(0.75, 0.5) - term(0.0001, 0.5) - term(0.25, 0.0001)) < 1e-9
+    assert (found["t"].history_missing, found["t"].request_missing) == (0, 0.25)
+    assert abs(found["x"].psi - 5 * term(0.0001, 0.1) - term(0.6, 0.1)) < 1e-9 and found["x"].drifted
+    assert population_stability(history, requests.where("false"), ["x"], ["t"]).collect() == []
+
+
+def test_group_thresholds_beat_the_shared_one(spark):
+    from delayscope.operators.evaluation import group_thresholds
+
+    rows = [(g, i / 100, int(i + shift > 60)) for g, shift in (("A", 0), ("B", 30), (None, 0), ("few", 0)) for i in range(100 if g != "few" else 5)]
+    found = {r.state: r for r in group_thresholds(spark.createDataFrame(rows, "state string, score double, is_late int"), "state", 5, 50).collect()}
+
+    def cost(group, t):
+        return sum(5 * (late and s < t) + (not late and s >= t) for g, s, late in rows if group in (g, "all"))
+
+    grid = [i / 200 for i in range(10, 191)]
+    shared = min(grid, key=lambda t: (cost("all", t), t))
+    assert found.keys() == {"A", "B"}
+    for g, r in found.items():
+        best = min(grid, key=lambda t: (cost(g, t), t))
+        assert (r.threshold, r.cost, r.shared_threshold, r.shared_cost) == (best, cost(g, best), shared, cost(g, shared))
