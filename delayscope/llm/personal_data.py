@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from delayscope.llm.labelled_secrets import LABELLED
 from delayscope.llm.tables import corpus_table
-from delayscope.llm.text_arrays import text_bytes, text_slices, word_spans
+from delayscope.llm.text_arrays import IS_SPACE, text_bytes, text_slices, word_spans
 
 RULE_KINDS = ("email", "ip", "card", "phone")
 TAGGED_KINDS = ("secret", "account", "identity")
@@ -116,9 +116,10 @@ def shape_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 def features(runs: list[str]) -> list[str]:
-    """What the field sees of a word: its runs, each two neighbours, their number and kinds."""
+    """What the field sees of a word, each once: its runs, each two neighbours, their number and kinds."""
     around, kinds = ["^", *runs, "$"], "".join(sorted({run[0] for run in runs}))
-    return [*runs, *(a + b for a, b in zip(around, around[1:], strict=False)), f"runs{min(len(runs), 8)}", f"kinds{kinds}", "any"]
+    pairs = (a + b for a, b in zip(around, around[1:], strict=False))
+    return list(dict.fromkeys([*runs, *pairs, f"runs{min(len(runs), 8)}", f"kinds{kinds}", "any"]))
 
 
 class ShapeTagger:
@@ -220,13 +221,20 @@ class ShapeTagger:
                 label[:n] = came[t - 1][np.arange(n), label[:n]]
 
 
+#: Signs between the values of a record, such as a line of JSON; they part words as white space does.
+_SIGNS = b",;()[]{}<>\"'"
+_PARTING = np.isin(np.arange(256), list(_SIGNS))
+_PARTS = re.compile(rb"[^\s" + re.escape(_SIGNS) + rb"]+")
+
+
 def labelled_sentences(table: str = LABELLED, kinds: tuple[str, ...] = TAGGED_KINDS) -> list[list[tuple[bytes, int]]]:
     """Sentences of (word, label) from text with [kind|words] marks."""
     sentences = []
     for line in table.splitlines():
         words = []
         for kind, marked, plain in re.findall(rf"\[({'|'.join(kinds)})\|([^\]]*)\](?=\S*)|(\S+)", line):
-            words += [(w.encode(), kinds.index(kind) + 1 if kind else 0) for w in (marked or plain).split()]
+            label = kinds.index(kind) + 1 if kind else 0
+            words += [(part, label) for part in _PARTS.findall((marked or plain).encode())]
         sentences.append(words)
     return sentences
 
@@ -237,30 +245,11 @@ def tagger() -> ShapeTagger:
     return ShapeTagger().fit(labelled_sentences())
 
 
-_EDGES = b".,;:!?()[]{}<>\"'"
-#: Signs that part the values in text without white space, such as minified JSON, and the length from which they part words.
-_PARTING = np.isin(np.arange(256), list(b",;()[]{}<>\"'"))
-_LONG = 64
-
-
-def part_long_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words with long ones split into what lies between parting signs."""
-    long = ends - starts > _LONG
-    if not long.any():
-        return starts, ends, first
-    counts, begins, stops = np.ones(len(starts), np.int64), [starts[~long]], [ends[~long]]
-    for i in np.flatnonzero(long).tolist():
-        edges = np.flatnonzero(np.diff(np.concatenate(([True], _PARTING[data[starts[i] : ends[i]]], [True])))) + starts[i]
-        begins.append(edges[::2])
-        stops.append(edges[1::2])
-        counts[i] = len(edges) // 2
-    return np.sort(np.concatenate(begins)), np.sort(np.concatenate(stops)), np.append(0, np.cumsum(counts))[first]
-
-
+_EDGES = b".:!?"
 def tagged_spans(model: ShapeTagger, texts: pa.Array) -> dict[int, list[Span]]:
     """What the tagger finds, by text number; neighbouring words of a kind are one span."""
     data, offsets = text_bytes(texts)
-    starts, ends, first = part_long_words(data, *word_spans(data, offsets))
+    starts, ends, first = word_spans(data, offsets, IS_SPACE | _PARTING)
     labels = model.labels(data, starts, ends, first)
     spans: dict[int, list[Span]] = {}
     at = np.flatnonzero(labels)

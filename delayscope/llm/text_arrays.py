@@ -63,9 +63,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the first word of each text (one entry more)."""
-    inside = ~IS_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, parting: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the first word of each text (one entry more).
+    `parting` tells of each byte value whether it lies between words."""
+    inside = ~parting[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     start, end = inside.copy(), inside.copy()

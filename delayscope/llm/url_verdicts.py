@@ -21,7 +21,6 @@ from delayscope.llm.tables import corpus_table, stored
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 DAMPING = 0.85
-MOST_STEPS = 30
 TOLERANCE = 1e-4
 #: A host is blocked if its distrust is above this and above its trust; a seed alone has 1 - DAMPING.
 LEAST_DISTRUST = 0.05
@@ -83,14 +82,13 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     edges = stored(counted.select(F.inline(ways), "degree"), "host-links")
     base = seeds.withColumn("score", F.lit(1 - DAMPING))
     scores = stored(base, "host-scores")
-    for _ in range(MOST_STEPS):
+    moved = 1.0
+    while moved >= TOLERANCE:  # each step moves scores by at most DAMPING times the last
         passed = scores.join(edges, ["kind", "host"]).select("kind", F.col("to").alias("host"), (DAMPING * F.col("score") / F.col("degree")).alias("score"))
         after = stored(base.unionAll(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-scores")
         before = scores.select("kind", "host", F.col("score").alias("before"))
-        moved = after.join(before, ["kind", "host"], "left").agg(F.max(F.abs(F.col("score") - F.coalesce("before", F.lit(0.0))))).first()[0]
+        moved = after.join(before, ["kind", "host"], "left").agg(F.max(F.abs(F.col("score") - F.coalesce("before", F.lit(0.0))))).first()[0] or 0.0
         scores = after
-        if (moved or 0) < TOLERANCE:
-            break
     return scores
 
 
