@@ -62,7 +62,7 @@ POPULATION_STABILITY_SQL = (
     + " FROM history), bins AS ("
     + " UNION ALL ".join(
         f"SELECT '{side}' AS side, '{c}' AS feature, "
-        + (f"CAST(len(list_filter(e.{c}, lambda d: d < t.{c})) AS VARCHAR)" if c in NUMBERS else f"t.{c}")
+        + (f"CASE WHEN t.{c} IS NOT NULL THEN CAST(len(list_filter(e.{c}, lambda d: d < t.{c})) AS VARCHAR) END" if c in NUMBERS else f"t.{c}")
         + f" AS bin FROM {side} t, edges e"
         for side in ("history", "requests")
         for c in NUMBERS + TEXTS
