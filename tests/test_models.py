@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from delayscope.functions.quantiles import column_medians, exact_quantiles
 from delayscope.operators import boundaries as bd
+from delayscope.operators.models import ModelSettings
 from delayscope.operators.preprocess import FeatureEncoder, impute_parameters
 from delayscope.plans import lookups, modeling
-from delayscope.plans.analytical import analytical_table, stored_analytical
-from delayscope.sources.tables import RAW_TABLES, read_geojson, read_raw
+from delayscope.plans.analytical import analytical_table, open_orders, stored_analytical
+from delayscope.plans.retraining import quarterly_retraining
+from delayscope.sources.tables import RAW_TABLES, read_all_raw, read_geojson, read_raw
 
 
 @pytest.mark.parametrize("settings", [{}, {"small_rows": 0, "accuracy": 100}])
@@ -144,3 +146,32 @@ def test_geojson_files_round_trip(spark, tmp_path):
     bd.write_boundaries(bd.simplify_boundaries(read), str(tmp_path / "out"))
     lines = [json.loads(r.value) for r in spark.read.text(str(tmp_path / "out")).collect()]
     assert [(x["properties"]["code"], x["geometry"]) for x in lines] == [("SP", geometry)]
+
+
+def test_open_orders_are_scored_by_what_is_known_at_purchase(spark, saved, sf001):
+    tables = read_all_raw(spark, sf001)
+    model = modeling.CalibratedModel.load(spark, saved[0])
+    score = lambda t: {r.order_id: r for r in modeling.score_open_orders(model, open_orders(t)).collect()}
+    found = score(tables)
+    expected = tables["shop_orders"].where("order_status not in ('delivered', 'canceled', 'unavailable')").join(tables["order_items"], "order_id", "left_semi")
+    assert found.keys() == {r.order_id for r in expected.select("order_id").distinct().collect()}
+    assert all(0 <= r.late_probability <= 1 for r in found.values())
+    some = sorted(found)[:5]
+    times = ["order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"]
+    later = tables["shop_orders"].where(F.col("order_id").isin(some)).withColumns({c: F.lit("2019-01-01").cast("timestamp_ntz") for c in times})
+    assert score(tables | {"shop_orders": later.unionAll(later)}) == {k: found[k] for k in some}
+
+
+def test_later_deliveries_have_no_part_in_a_quarters_model(spark, sf001):
+    a = stored_analytical(spark, sf001)
+    quick = ModelSettings(boosting_rounds=2)
+    whole = {r.quarter: r for r in quarterly_retraining(a, 60, quick).collect()}
+    first = min(whole)
+    rows = a.where(F.col("order_purchase_timestamp") < F.lit(first).cast("timestamp_ntz") + F.expr("interval 3 months"))
+    late = F.col("order_delivered_customer_date") >= F.lit(first).cast("timestamp_ntz")
+    # Old orders that arrive later are turned around; only the quarter's own rows keep their label.
+    old = F.col("order_purchase_timestamp") < F.lit(first).cast("timestamp_ntz")
+    changed = rows.withColumn("is_late", F.when(late & old, 1 - F.col("is_late")).otherwise(F.col("is_late")))
+    again = {r.quarter: r for r in quarterly_retraining(changed, 60, quick).collect()}
+    assert again[first] == whole[first] and whole[first].roc_auc == whole[first].stale_roc_auc
+    assert quarterly_retraining(a.where("false"), 60, quick).collect() == []
