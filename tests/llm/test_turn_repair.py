@@ -52,7 +52,7 @@ def check(spark, rows):
     for r in sorted(repaired_turns(df, repairs).collect()):
         left.setdefault(r.conv_id, []).append((r.role, r.text))
     digests = dict(map(tuple, repaired_digests(df, repairs).collect()))
-    order = lambda r: (r[1] is not None, r[1] or 0, r[2] or "", hashlib.sha256((r[3] or "").encode()).digest())
+    order = lambda r: (r[1] is not None, r[1] or 0, r[2] or "", hashlib.sha256((r[3] or "").encode()).digest())
     for conv in {r[0] for r in rows} - {None}:
         own = sorted((r for r in rows if r[0] == conv), key=order)
         turns = [(r[2] or "", r[3] or "") for r in own]
