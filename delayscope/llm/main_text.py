@@ -7,7 +7,9 @@ separates dense lines from sparse ones at a threshold found by clustering. The
 dense lines vote for the container that holds the article; all of its lines are
 the main text, short ones too, except those in menus, notices and the like. Names
 such as "sidebar" also stand on wrappers around whole pages, so a part is only
-left out for its name, or for being a form, if the article isn't in it.
+left out for its name, or for being a form, if the article isn't in it. Reader
+comments go however long they are. Markup that is cut off or never closed costs no
+more text than it must.
 """
 
 from __future__ import annotations
@@ -43,6 +45,13 @@ BOILERPLATE = frozenset(
     " navigation newsletter notice notification pagination pager popup promo promoted promotion related replies reply"
     " respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+#: Words among them that mark reader comments, and words that turn such a mark into a state of the page.
+COMMENTS = frozenset("comment comments disqus replies reply respond".split())
+STATES = frozenset("allowed closed count disabled enabled has no off on open with".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Skipped blocks before the article, and what they hold besides text if their end tag is missing.
+LEADING = frozenset("header menu nav".split())
+LISTS = frozenset("dd dl dt li menu ol ul".split())
 #: Elements that the start of another one closes, as browsers do.
 CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -51,14 +60,20 @@ CLOSED_BY = {
 #: Text, number of tags, containers around it, number of its line.
 Piece = tuple[str, int, tuple[int, ...], int]
 _NAMES = re.compile(r"[a-z]+")
+_CUT_OFF = re.compile(r"<[a-zA-Z/!?]")
 _SMOOTHING = np.exp(-0.5 * (np.arange(-3, 4) / 1.5) ** 2)
 
 
 class PageLines(HTMLParser):
-    """Collects a page's lines, in pieces where a doubtful part lies within a line."""
+    """Collects a page's lines, in pieces where a doubtful part lies within a line.
 
-    def __init__(self) -> None:
+    `unclosed`: places of menus and the like known to have no end tag."""
+
+    def __init__(self, unclosed: frozenset[tuple[int, int]] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        #: Places of open leading parts, by depth, and of those that turned out to have no end tag.
+        self.leading: dict[int, tuple[int, int]] = {}
+        self.unclosed, self.found_unclosed = unclosed, set()
         self.pieces: list[Piece] = []
         self.line = 0
         # Open containers, inside doubtful ones all blocks and inside skipped ones all elements;
@@ -71,6 +86,13 @@ class PageLines(HTMLParser):
         #: Containers that may be boilerplate, and the elements of those still open.
         self.doubtful: set[int] = set()
         self.doubts: list[str] = []
+        #: Containers named for reader comments, and those around the first heading.
+        self.comments: set[int] = set()
+        self.first_heading: tuple[int, ...] = ()
+        #: Lines that are headings, and paragraphs with text outside links.
+        self.headings: set[int] = set()
+        self.paragraphs: set[int] = set()
+        self.block, self.linked = "", False
         self.text: list[str] = []
         self.tags = 0
 
@@ -90,6 +112,14 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
+            self.block, self.linked = tag, False
+            if tag not in LISTS:
+                for depth, place in list(self.leading.items()):
+                    if place in self.unclosed:
+                        self.close_to(depth)
+                        break
+        elif tag == "a":
+            self.linked = True
         elif tag == "br":
             self.text.append(" ")
         if tag in VOID:
@@ -98,14 +128,19 @@ class PageLines(HTMLParser):
             top = self.open[-1][0]
             if top in CLOSED_BY.get(tag, ()) or tag in BLOCKS and top in ("p", "head"):
                 self.pop()
-        skipped, doubtful = tag in SKIPPED, tag == "form"
-        if not skipped and attrs and tag not in ("html", "body", "article", "main"):
+        skipped, doubtful, comments = tag in SKIPPED, tag == "form", False
+        if not skipped and attrs and tag not in ("html", "body", "main"):
             marks = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
-            doubtful |= bool(marks) and not BOILERPLATE.isdisjoint(_NAMES.findall(marks))
+            if marks and not BOILERPLATE.isdisjoint(_NAMES.findall(marks)):
+                names = [set(_NAMES.findall(mark)) for mark in marks.split()]
+                comments = any(n & COMMENTS and not n & STATES for n in names)
+                doubtful |= comments or tag != "article"
         if not skipped and tag == "header":  # a page's header, not an article's
             skipped = not any(name in ("article", "main") for name, *_ in self.open)
         numbered = not (skipped or self.skipping) and (doubtful or tag in CONTAINERS)
         if skipped or self.skipping or numbered or self.doubts and (tag in BLOCKS or tag == self.doubts[-1]):
+            if skipped and tag in LEADING and not self.skipping:
+                self.leading[len(self.open)] = self.getpos()
             self.open.append((tag, skipped, numbered))
             self.skipping += skipped
         if numbered:
@@ -115,10 +150,17 @@ class PageLines(HTMLParser):
             if doubtful:
                 self.doubtful.add(len(self.names))
                 self.doubts.append(tag)
+            if comments:
+                self.comments.add(len(self.names))
             self.names.append(tag)
 
+    def close_to(self, depth: int) -> None:
+        while len(self.open) > depth:
+            self.pop()
+
     def pop(self) -> None:
         _, skipped, numbered = self.open.pop()
+        self.leading.pop(len(self.open), None)
         self.skipping -= skipped
         if numbered:
             self.end_piece()
@@ -136,22 +178,34 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
+            self.block = ""
+        elif tag == "a":
+            self.linked = False
         for depth in range(len(self.open) - 1, -1, -1):
             name = self.open[depth][0]
             if name == tag:
-                while len(self.open) > depth:
-                    self.pop()
+                self.found_unclosed.update(place for at, place in self.leading.items() if at > depth)
+                self.close_to(depth)
                 return
             if name in CONTAINERS and tag not in CONTAINERS and tag not in SKIPPED:
                 return  # a stray end tag doesn't close the container around it
 
     def handle_data(self, data: str) -> None:
-        if not self.skipping:
-            self.text.append(data)
+        if self.skipping:
+            return
+        self.text.append(data)
+        if self.block in HEADINGS and not data.isspace():
+            self.headings.add(self.line)
+            self.first_heading = self.first_heading or tuple(self.around)
+        elif self.block == "p" and not self.linked and any(map(str.isalnum, data)):
+            self.paragraphs.add(self.line)
 
     def close(self) -> None:
+        if _CUT_OFF.match(self.rawdata):  # the page ends within a tag or comment
+            self.rawdata = ""
         super().close()
         self.end_line()
+        self.found_unclosed.update(self.leading.values())
 
 
 def dense_lines(ratios: np.ndarray) -> np.ndarray:
@@ -198,18 +252,43 @@ def boilerplate(page: PageLines) -> set[int]:
 
     The article is the article or main element with the most text of its own. What
     lies around it stays, and so does what holds most of the page's dense text,
-    unless the article stands elsewhere."""
+    unless the article stands elsewhere. Reader comments never stay; a part named for
+    them that begins with the page's first heading or text is a wrapper."""
+    comments = page.comments.difference(page.first_heading or page.pieces[0][2])
+    pieces = [piece for piece in page.pieces if comments.isdisjoint(piece[2])]
+    if not pieces:
+        return comments
     own: Counter[int] = Counter()
-    for text, _, around, _ in page.pieces:
+    for text, _, around, _ in pieces:
         nearest = next((c for c in reversed(around) if c in page.doubtful or page.names[c] in ("article", "main")), 0)
         if page.names[nearest] in ("article", "main"):
             own[nearest] += len(text)
     article = max(own, key=own.__getitem__, default=0)
-    around, within, held = set(page.enclosing(article)), {article}, dense_text(page.pieces)
+    around, within, held = set(page.enclosing(article)), {article}, dense_text(pieces)
     for c in range(article + 1, len(page.names)):
         if page.parents[c] in within:
             within.add(c)
-    return {c for c in page.doubtful - around if 2 * held[c] <= held[0] or c not in within}
+    return comments | {c for c in page.doubtful - around if 2 * held[c] <= held[0] or c not in within}
+
+
+def with_surroundings(page: PageLines, lines: list[Piece], best: int) -> list[str]:
+    """The text of a container, with a title and paragraphs that stand beside it.
+
+    A container around it counts as the article if it directly holds the title, where
+    none is inside, or further paragraphs, where `best` is a plain block. Of the body
+    only these lines count, as it also holds the rest of the page."""
+    beside: set[int] = set()
+    for outer in page.enclosing(best)[1:]:
+        inside = {line for _, _, around, line in lines if best in around}
+        wanted = set() if page.names[best] in ("article", "main") else set(page.paragraphs)
+        if page.headings.isdisjoint(inside | beside):
+            wanted.update(line for line in page.headings if line < min(inside))
+        direct = {line for _, _, around, line in lines if around[-1] == outer} & wanted
+        if page.names[outer] in ("", "html", "body"):
+            beside |= direct
+        elif direct:
+            best = outer
+    return [text for text, _, around, line in lines if best in around or line in beside]
 
 
 def main_text(html: str | None, share: float = 0.7) -> str:
@@ -217,12 +296,16 @@ def main_text(html: str | None, share: float = 0.7) -> str:
 
     The innermost container with at least `share` of the text in dense lines shows
     where the article is. The article is the article or main element around it, or
-    else the smallest container with all dense lines."""
+    else the smallest container with all dense lines, with the title beside it."""
     if not html:
         return ""
     page = PageLines()
     page.feed(html)
     page.close()
+    if page.found_unclosed:  # such a part ends where something else than its list begins
+        page = PageLines(frozenset(page.found_unclosed))
+        page.feed(html)
+        page.close()
     left_out = boilerplate(page) if page.pieces and page.doubtful else set()
     lines = joined([piece for piece in page.pieces if left_out.isdisjoint(piece[2])])
     if not lines:
@@ -231,7 +314,7 @@ def main_text(html: str | None, share: float = 0.7) -> str:
     densest = max(c for c, n in held.items() if n >= share * held[0])  # later containers lie deeper
     whole = max(c for c, n in held.items() if n == held[0])
     best = next((c for c in page.enclosing(densest) if page.names[c] in ("article", "main")), whole)
-    return "\n".join(text for text, _, around, _ in lines if best in around)
+    return "\n".join(with_surroundings(page, lines, best))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -137,6 +137,40 @@ def test_names_of_wrappers_do_not_hide_the_article():
     assert main_text.main_text(f"<body><main><article><h1>Title</h1><p>{short} more</p></article>{comments}</main></body>") == f"Title\n{short} more"
 
 
+def test_reader_comments_go_however_long():
+    short, long = prose(1, 50).replace("<", ""), prose(2, 600).replace("<", "")
+    comment = f'<article class="comment-body"><h4>Ann</h4><p>{long}</p></article>'
+    story = f"<h1>Title</h1><p>{short}</p>"
+    for page in [
+        f"<article>{story}</article>{comment}",
+        f"<article>{story}</article><ol class=commentlist><li>{comment}</li></ol>",
+        f"<article>{story}<section id=comments><h2>Replies</h2><p>{long}</p></section></article>",
+        f'<div class="post comments-open">{story}<div class="comments-area"><p>{long}</p></div></div>',
+    ]:
+        assert main_text.main_text(f"<body>{page}</body>") == f"Title\n{short}"
+
+
+def test_title_and_last_paragraph_beside_the_text():
+    long = prose(2, 400).replace("<", "")
+    entry = f"<div class=entry><p>{long}</p></div>"
+    for page in [
+        f"<div><div><a href=/>Home</a></div><div><h1>Title</h1>{entry}<p>The end.</p></div></div>",
+        f"<h1><a href=/t>Title</a></h1>{entry}<p>The end.</p>",
+        f"<main><h1>Title</h1><article><p>{long}</p><p>The end.</p></article></main>",
+    ]:
+        assert main_text.main_text(f"<body>{page}</body>") == f"Title\n{long}\nThe end."
+
+
+def test_cut_off_and_unclosed_markup():
+    long = prose(2, 400).replace("<", "")
+    for end in ["<a href=\"http://example.org/a", "<!-- ad 7", "</di", "<img alt='a b"]:
+        assert main_text.main_text(f"<body><article><h1>Title</h1><p>{long} {end}") == f"Title\n{long}"
+    assert main_text.main_text("<p>2 < 3 and 4 <") == "2 < 3 and 4 <"
+    menu = "<nav><ul><li><a href=/>Home</a></li><li><a href=/b>About</a></li></ul>"
+    for page in [f"{menu}<article><h1>Title</h1><p>{long}</p></article>", f"<div>{menu}</div><h1>Title</h1><p>{long}</p>", f"{menu}<h1>Title</h1><p>{long}</p>"]:
+        assert main_text.main_text(f"<body>{page}</body>") == f"Title\n{long}"
+
+
 def test_main_text_of_odd_pages(spark):
     rows = [(1, "u", None, "x"), (1, "u", None, "x"), (2, None, "", "x"), (None, "u", "<p>cut o", "x"), (4, "u", "<title>only</title>", "x"), (5, "u", "<p>" * 3000 + "deep", "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
