@@ -5,7 +5,9 @@ compared by the Dice coefficient of their sets of word pairs. Two sets can only
 similar if their sizes are, so most templates drop out before any comparison.
 Each line is compared, then windows of words in and across the other lines, for
 notices that are wrapped or lie within a longer line, and the whole text with full
-licences. Everything is DataFrame operations.
+licences. Licences of one family share most of their words, so a template also needs
+its version number in the text, and no other member of the family named there.
+Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -43,21 +45,54 @@ TEMPLATES = (
         "BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    *((f"GPL-{v}.0", f"This work is licensed under the GNU General Public License, version {v}.") for v in (2, 3)),
+    *(
+        (
+            name,
+            f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published by"
+            f" the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        )
+        for name, work, kind, version in (
+            ("GPL-2.0", "program", "General", "2"),
+            ("GPL-3.0", "program", "General", "3"),
+            ("LGPL-2.0", "library", "Library General", "2"),
+            ("LGPL-2.1", "library", "Lesser General", "2.1"),
+            ("LGPL-3.0", "library", "Lesser General", "3"),
+            ("AGPL-3.0", "program", "Affero General", "3"),
+        )
+    ),
     (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by"
-        " the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this"
+        " file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    *(
+        row
+        for short, long in (
+            ("BY", "Attribution"),
+            ("BY-SA", "Attribution-ShareAlike"),
+            ("BY-ND", "Attribution-NoDerivatives"),
+            ("BY-NC", "Attribution-NonCommercial"),
+            ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+            ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+        )
+        for version, scope in (("4.0", "International"), ("3.0", "Unported"))
+        for row in (
+            (f"CC-{short}-{version}", f"Licensed under CC {short} {version}."),
+            (f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {long} {version} {scope} License."),
+        )
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("reserved", "All rights reserved."),
 )
 SIMILARITY = 0.8
+#: Word pairs that name one member of a family of licences.
+VARIANTS = (
+    "gnu lesser", "gnu library", "gnu affero", "by nc", "by nd", "by sa", "nc nd", "nc sa", "attribution noncommercial",
+    "attribution noderivatives", "attribution sharealike", "noncommercial noderivatives", "noncommercial sharealike",
+)
 
 
 def full_licenses() -> list[tuple[str, str]]:
@@ -76,6 +111,18 @@ def template_pairs(text: str) -> list[str]:
     return list(dict.fromkeys(template_places(text)))
 
 
+def version_pairs(places: list[str], after: str = "") -> list[str]:
+    """The pairs that end in the first number of a template, or the first after the
+    word `after`, and in numbers that follow it: "version 2", "2 1"."""
+    found: list[str] = []
+    for first, second in map(str.split, places):
+        if second.isdigit() and (found or after in ("", first)):
+            found.append(f"{first} {second}")
+        elif found:
+            break
+    return found
+
+
 def line_words(line: Column) -> Column:
     """The words of a line, normalised as in the templates."""
     return F.array_remove(F.split(F.lower(line), "[^a-z0-9]+"), "")
@@ -116,13 +163,32 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def most_similar(pairs: Column, templates: list[list[str]], first: int, slack: Fraction) -> Column:
-    """Struct (dice, place) of the most similar template; places count down from -first."""
+def constants(values: Sequence[str]) -> Column:
+    """A constant array of strings, which may be empty."""
+    return F.array(*map(F.lit, values)).cast("array<string>")
+
+
+def named(pairs: Column, needed: Column, barred: Column) -> Column:
+    """Whether a text has all needed pairs and no barred one."""
+    return (F.size(F.array_except(needed, pairs)) == 0) & (F.size(F.array_intersect(barred, pairs)) == 0)
+
+
+def family_pairs(pairs: list[str]) -> tuple[Column, Column]:
+    """The pairs that a notice needs to be of this template, and those that rule it out."""
+    own = [pair for pair in VARIANTS if pair in pairs]
+    return constants([*version_pairs(pairs), *own]), constants([pair for pair in VARIANTS if pair not in own])
+
+
+def most_similar(pairs: Column, templates: list[list[str]], first: int, slack: Fraction, whole: bool = False) -> Column:
+    """Struct (dice, place) of the most similar template; places count down from -first.
+
+    Whole licences mention others, so only their version is held against them."""
 
     def compared(place: int, found: list[str]) -> Column:
         alike = 2 * F.size(F.array_intersect(pairs, strings(found))) / (F.size(pairs) + len(found))
         near = F.size(pairs).between(math.ceil(len(found) / slack), math.floor(len(found) * slack))
-        return F.when(near, F.struct(alike.alias("dice"), F.lit(-place).alias("place")))
+        needed, barred = (constants(version_pairs(found, "version")), constants([])) if whole else family_pairs(found)
+        return F.when(near & named(pairs, needed, barred), F.struct(alike.alias("dice"), F.lit(-place).alias("place")))
 
     return F.array_max(F.array(*[compared(first + i, found) for i, found in enumerate(templates)]))
 
@@ -145,6 +211,7 @@ def window_notices(lines: Column, places: list[list[str]], similarity: float, sl
     begins = F.create_map(*[c for pair, codes in starts.items() for c in (F.lit(pair), F.array(*map(F.lit, codes)))])
     lengths = F.array(*[F.lit(len(pairs)) for pairs in places])
     templates = F.array(*[strings(list(dict.fromkeys(pairs))) for pairs in places])
+    needed, barred = (F.array(*columns) for columns in zip(*map(family_pairs, places), strict=True))
     numbers = F.flatten(F.transform(lines, lambda words, k: F.array_repeat(k, F.size(words))))
 
     def compared(pairs: Column, code: Column) -> Column:
@@ -160,7 +227,8 @@ def window_notices(lines: Column, places: list[list[str]], similarity: float, sl
         anchored = F.filter(F.transform(pairs, lambda pair, i: F.struct(pair.alias("pair"), i.alias("i"))), lambda p: F.array_contains(strings(list(starts)), p["pair"]))
         codes = F.flatten(F.transform(anchored, lambda p: F.transform(F.element_at(begins, p["pair"]), lambda code: p["i"] * len(places) + code)))
         windows = F.transform(F.array_distinct(codes), lambda code: compared(pairs, code))
-        return F.array_sort(F.filter(windows, lambda w: -w["unlike"] >= similarity))
+        of_family = lambda w: named(F.slice(pairs, w["start"] + 1, -w["shorter"]), F.get(needed, w["k"]), F.get(barred, w["k"]))
+        return F.array_sort(F.filter(windows, lambda w: (-w["unlike"] >= similarity) & of_family(w)))
 
     def apart(kept: Column, w: Column) -> Column:
         overlaps = F.exists(kept, lambda k: (k["start"] <= w["start"] - w["shorter"]) & (w["start"] <= k["start"] - k["shorter"]))
@@ -182,6 +250,7 @@ def find_licenses(
     """Every licence notice, with its most similar template: (id, line, license, dice).
 
     `line` is where the notice starts, counted from 0; ties go to the first template.
+    A notice of a version or variant without a template is not reported as another.
     A text that as a whole is one of the full `licenses` (by default those of this
     package) has one more row for that, with line 0. Texts that are null, empty or
     without notices give no row; repeated rows give repeated results; other columns
@@ -210,7 +279,7 @@ def find_licenses(
     others = F.transform("lines", lambda line, k: F.when(is_notice(F.get("best", k)), F.array(F.lit("\n"))).otherwise(line))
     notices = [of_lines, bound(others, lambda lines: window_notices(lines, [found for _, found in short], similarity, slack))]
     if full:
-        whole = bound(F.array_distinct(neighbours(F.flatten("lines"))), lambda p: most_similar(p, [found for _, found in full], len(short), slack))
+        whole = bound(F.array_distinct(neighbours(F.flatten("lines"))), lambda p: most_similar(p, [found for _, found in full], len(short), slack, whole=True))
         notices.append(F.filter(F.array(notice(F.lit(0), whole)), is_notice))
     names = strings([name for name, _ in [*short, *full]])
     found = texts.select("id", F.explode(F.concat(*notices)).alias("found"))

@@ -227,6 +227,65 @@ def plain_dice(a, b):
     return 2 * len(a & b) / (len(a) + len(b)) if a or b else 0.0
 
 
+def same_family(text, template):
+    """Whether the text has the template's first version number and names the same variant."""
+    words = lambda t: " " + " ".join(re.findall("[a-z0-9]+", t.lower())) + " "
+    version = re.search(r" [a-z]+( \d+)+ ", words(template))
+    variants = lambda t: {v for v in license_scan.VARIANTS if f" {v} " in words(t)}
+    return (not version or version[0] in words(text)) and variants(text) == variants(template)
+
+
+def test_each_license_is_found_under_its_own_name(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\nthe Free Software Foundation; either version {} of the License, or\n(at your option) any later version."
+    notices = {
+        "GPL-2.0": gnu.format("program", "General", 2),
+        "GPL-3.0": gnu.format("program", "General", 3),
+        "LGPL-2.1": gnu.format("library", "Lesser General", 2.1),
+        "LGPL-3.0": gnu.format("program", "Lesser General", 3),
+        "AGPL-3.0": gnu.format("program", "Affero General", 3),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "CC-BY-NC-SA-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    }
+    rows = [(name, f"{prose(1, 20)}\n{text}\n{prose(2, 20)}") for name, text in notices.items()]
+    rows += [("none", gnu.format("program", "General", 9)), ("none", "Licensed under the Apache License, Version 1.1.")]
+    rows += [(f"full {name}", text) for name, text in license_scan.full_licenses()]
+    # Made up: another licence of the family with nearly the same words.
+    rows += [("none", dict(license_scan.full_licenses())["GPL-3.0"].split("How to Apply These Terms")[0].replace("29 June", "19 November"))]
+    got = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {(r.doc_id, r.line, r.license) for r in got if r.doc_id in notices} == {(name, 1, name) for name in notices}
+    assert not [r for r in got if r.doc_id == "none"]
+    for name, _ in license_scan.full_licenses():
+        assert (name, 1.0) in {(r.license, r.dice) for r in got if r.doc_id == f"full {name}"}
+    assert {r.license for r in got if r.doc_id == "full GPL-2.0"} == {"GPL-2.0"}
+
+
+def test_license_windows_against_all_windows(spark):
+    """Every stretch of words as long as a template is compared, at every place."""
+    pick, templates = np.random.default_rng(8), [(n, license_scan.template_places(t)) for n, t in license_scan.TEMPLATES]
+    texts = []
+    for _ in range(12):
+        notice = re.findall("[a-z0-9]+", license_scan.TEMPLATES[pick.integers(len(templates))][1].lower())
+        if len(notice) > 20:
+            notice[pick.integers(len(notice))] = "changed"
+        texts.append(f"{prose(int(pick.integers(99)), 12)} {' '.join(notice)} {prose(int(pick.integers(99)), 12)}")
+    want = []
+    for i, text in enumerate(texts):
+        places, found = license_scan.template_places(text), []
+        words = re.findall("[a-z0-9]+", text.lower())
+        for k, (name, template) in enumerate(templates):
+            for start in range(len(places) - len(template) + 1):
+                window, own = set(places[start : start + len(template)]), set(template)
+                dice = 2 * len(window & own) / (len(window) + len(own))
+                if dice >= 0.8 and same_family(" ".join(words[start : start + len(template) + 1]), license_scan.TEMPLATES[k][1]):
+                    found.append((-dice, -len(template), k, start, name))
+        if found:
+            want.append((i, min(found)[4], -min(found)[0]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r.doc_id, r.license, r.dice) for r in license_scan.find_licenses(docs).collect()]
+    assert len(want) > 8 and sorted(got) == want
+
+
 def test_license_lines_against_all_templates(spark):
     lines = [t for _, t in license_scan.TEMPLATES] + [
         "  *  LICENSED under the Apache License -- Version 2.0 ", "licensed under the moon", "", "All", "rights", prose(1, 50),
@@ -238,7 +297,7 @@ def test_license_lines_against_all_templates(spark):
     assert len(license_scan.anchor_words(["a bb", "c ddd", "e ffff"], license_scan.size_slack(0.8))) == 2
     want = []
     for k, line in enumerate(lines):
-        scores = [plain_dice(line, t) for _, t in license_scan.TEMPLATES]
+        scores = [plain_dice(line, t) if same_family(line, t) else 0 for _, t in license_scan.TEMPLATES]
         if max(scores) >= 0.8:
             want += 2 * [(1, k, license_scan.TEMPLATES[scores.index(max(scores))][0], max(scores))]
     assert by_id(license_scan.find_licenses(docs)) == sorted([*want, (None, 0, "reserved", 1.0)], key=repr)
