@@ -8,7 +8,7 @@ import os
 import pytest
 
 from delayscope.operators import audit as audit_ops
-from delayscope.plans import analytical, audit, boundaries, explore, lookups, modeling, scoring
+from delayscope.plans import analytical, audit, boundaries, delays, explore, lookups, modeling, scoring
 
 from .oracle import assert_same_rows, data_root, duck
 
@@ -47,6 +47,11 @@ CASES = {
     "dashboard_band_panel": (lookups.run_dashboard_band_panel, lookups.DASHBOARD_BAND_PANEL_SQL),
     "dashboard_review_panel": (lookups.run_dashboard_review_panel, lookups.DASHBOARD_REVIEW_PANEL_SQL),
     "seller_track_record": (explore.run_seller_track_record, explore.SELLER_TRACK_RECORD_SQL),
+    "monthly_state_trend": (delays.run_monthly_state_trend, delays.MONTHLY_STATE_TREND_SQL),
+    "seller_lateness": (delays.run_seller_lateness, delays.SELLER_LATENESS_SQL),
+    "late_order_causes": (delays.run_late_order_causes, delays.LATE_ORDER_CAUSES_SQL),
+    "disruption_alerts": (delays.run_disruption_alerts, delays.DISRUPTION_ALERTS_SQL),
+    "buyer_return_rates": (delays.run_buyer_return_rates, delays.BUYER_RETURN_RATES_SQL),
     "distance_band_effect": (explore.run_distance_band_effect, explore.DISTANCE_BAND_EFFECT_SQL),
     "promise_band_effect": (explore.run_promise_band_effect, explore.PROMISE_BAND_EFFECT_SQL),
     "monthly_trend": (explore.run_monthly_trend, explore.MONTHLY_TREND_SQL),
@@ -79,7 +84,8 @@ def test_matches_sql_twin(spark, name):
 
 
 ODD = ["build_analytical_table", "population_funnel", "audit_raw_tables", "key_uniqueness", "foreign_key_coverage",
-       "postcode_centroids", "state_centroids", "dashboard_kpis", "validate_requests", "review_crosstab", "seller_track_record"]
+       "postcode_centroids", "state_centroids", "dashboard_kpis", "validate_requests", "review_crosstab", "seller_track_record",
+       "seller_lateness", "late_order_causes", "disruption_alerts", "buyer_return_rates"]
 
 
 @pytest.mark.parametrize("name", ODD)
