@@ -71,14 +71,15 @@ class TopK:
 
 def pivot_table(vectors: DataFrame, scale: int = 256, pivots: int = PIVOTS, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The usable vectors as integers floor(scale * x) with their pivot distances:
-    (id, vector, distances). Null ids and vectors that are null, hold null or
-    non-finite components, or don't have the table's commonest length take no part."""
+    (id, vector, distances). Null ids and vectors that are null or empty or hold null
+    or non-finite components take no part; vectors of different lengths are an error."""
     x = F.transform(F.col(vector_col), lambda v: v.cast("double"))
     usable = F.forall(x, lambda v: F.coalesce(F.abs(v) < F.lit(float("inf")), F.lit(False)) & ~F.isnan(v))
-    rows = vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull()).where(usable)
+    rows = vectors.where(F.col(id_col).isNotNull() & (F.size(vector_col) > 0)).where(usable)
     rows = rows.select(F.col(id_col).cast("bigint").alias("id"), F.transform(x, lambda v: F.floor(v * scale)).alias("vector"))
-    length = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    rows = rows.where(F.size("vector") == (length.length if length else 0))
+    shortest, longest = rows.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if shortest != longest:
+        raise ValueError(f"vectors have different lengths, from {shortest} to {longest}")
     sample = rows.orderBy(F.xxhash64("id", "vector")).limit(PIVOT_SAMPLE).select("vector").collect()
     chosen = choose_pivots(np.array([r.vector for r in sample], float), pivots)
 

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from delayscope.llm import pivot_search, url_verdicts
@@ -13,7 +14,7 @@ def test_top_k_equals_all_inner_products(spark, monkeypatch):
     pick = np.random.default_rng(3)
     vectors = pick.normal(size=(400, 16)).round(2).tolist()
     rows = [(i, v, "x") for i, v in enumerate(vectors)] + [(i, vectors[7], "x") for i in range(500, 540)]
-    odd = [(600, None, "x"), (601, [1.0] * 15 + [None], "x"), (602, [math.nan] * 16, "x"), (603, [math.inf] * 16, "x"), (604, [1.0], "x"), (None, vectors[0], "x")]
+    odd = [(600, None, "x"), (601, [1.0] * 15 + [None], "x"), (602, [math.nan] * 16, "x"), (603, [math.inf] * 16, "x"), (604, [], "x"), (None, vectors[0], "x")]
     table = spark.createDataFrame(rows + odd + [rows[20], rows[33]], "vec_id long, embedding array<double>, score string")
     got = pivot_search.exact_top_k(table, F.col("vec_id") % 20 == 0)
     usable = [(i, np.floor(256 * np.array(v)).astype(int)) for i, v, _ in [*rows, rows[20], rows[33]]]
@@ -25,6 +26,9 @@ def test_top_k_equals_all_inner_products(spark, monkeypatch):
     few = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0, 4.0])], "vec_id long, embedding array<double>")
     assert pivot_search.exact_top_k(few, F.col("vec_id") == 0).count() == 1
     assert pivot_search.exact_top_k(few.limit(0), F.col("vec_id") == 0).count() == 0
+    mixed = few.unionAll(spark.createDataFrame([(2, [1.0])], few.schema))
+    with pytest.raises(ValueError, match="from 1 to 2"):
+        pivot_search.exact_top_k(mixed, F.col("vec_id") == 0)
 
 
 def test_rules_and_url_parts(spark):
