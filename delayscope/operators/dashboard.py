@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from delayscope.functions.columns import band_index, band_label, join_one_row, year_month
 from delayscope.functions.quantiles import exact_quantiles
@@ -249,6 +251,32 @@ def dashboard_summary(panels: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+#: The short name of each panel, and the columns that together name one of its rows.
+PANEL_ITEMS = {
+    "kpis": ("kpis", ()),
+    "monthly": ("monthly", ("month",)),
+    "states": ("state", ("code",)),
+    "categories": ("category", ("category",)),
+    "bands": ("band", ("dimension", "band")),
+    "reviews": ("review", ("score",)),
+}
+
+
+def panel_measures(panels: dict[str, DataFrame]) -> DataFrame:
+    """All panels of one request in one long table: (panel, item, measure, value).
+
+    An item is a row of a panel, "all" where it has just one; its measures are the other
+    numeric and boolean columns, with true as 1 and false as 0."""
+    parts = []
+    for key, df in panels.items():
+        panel, items = PANEL_ITEMS[key]
+        measures = [f.name for f in df.schema if f.name not in items and isinstance(f.dataType, (T.NumericType, T.BooleanType))]
+        values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+        item = F.concat_ws(":", *[F.col(c).cast("string") for c in items]) if items else F.lit("all")
+        parts.append(df.select(F.lit(panel).alias("panel"), item.alias("item"), F.inline(values)))
+    return reduce(DataFrame.unionAll, parts)
+
+
 # DuckDB twins over `mart` (the built mart) and `view` (its filtered rows).
 KPIS_SQL = """
 WITH b AS (SELECT count(*) AS n_all, 100.0 * avg(is_late) AS base_rate FROM mart),

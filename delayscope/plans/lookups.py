@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,6 +169,24 @@ def run_dashboard_request(spark, root, filters: dash.MartFilter | None = None):
     return dash.dashboard_summary(dash.dashboard(stored_mart(spark, root), lookups.state_centroids(a), filters))
 
 
+#: A request for two states' card payments within a year, and one for months before the first
+#: purchase, which is answered with the whole mart.
+REQUESTS = {
+    "filtered": dash.MartFilter("2017-11", "2018-10", states=("SP", "RJ"), payments=("credit_card",)),
+    "fallback": dash.MartFilter("2016-01", "2016-12", states=("SP", "RJ"), payments=("credit_card",)),
+}
+
+
+def run_dashboard_request_filtered(spark: SparkSession, root: str, requests: dict[str, dash.MartFilter] | None = None) -> DataFrame:
+    """The measures of all panels for each named request: (request, panel, item, measure, value)."""
+    mart, centres = stored_mart(spark, root), lookups.state_centroids(stored_analytical(spark, root))
+    answers = [
+        dash.panel_measures(dash.dashboard(mart, centres, filters)).select(F.lit(name).alias("request"), "*")
+        for name, filters in (requests or REQUESTS).items()
+    ]
+    return reduce(DataFrame.unionAll, answers)
+
+
 _BASE = [("analytical", ANALYTICAL_TABLE_SQL)]
 _MART = _BASE + [("mart", BUILD_MART_SQL)]
 _VIEW = _MART + [("view", "SELECT *, false AS fell_back FROM mart")]

@@ -114,3 +114,19 @@ def test_filtered_panels_match_sql(spark):
     assert_same_rows(dash.kpis(view, mart), duck(compose_sql(ctes, dash.KPIS_SQL), root))
     assert_same_rows(dash.monthly_panel(view, 10), duck(compose_sql(ctes, dash.MONTHLY_PANEL_SQL.replace(">= 30", ">= 10")), root))
     assert_same_rows(dash.band_panel(view), duck(compose_sql(ctes, dash.BAND_PANEL_SQL), root))
+
+
+def test_request_measures_hold_every_panel(spark):
+    root = data_root("sf0.01")
+    rows = lookups.run_dashboard_request_filtered(spark, root).collect()
+    found = {tuple(r)[:4]: r.value for r in rows}
+    assert len(found) == len(rows)
+    for name, view in {"filtered": "purchase_month BETWEEN DATE '2017-11-01' AND DATE '2018-10-01' AND customer_state IN ('SP', 'RJ') AND payment_type = 'credit_card'", "fallback": "true"}.items():
+        ctes = [("analytical", analytical.ANALYTICAL_TABLE_SQL), ("mart", lookups.BUILD_MART_SQL), ("view", f"SELECT *, {name == 'fallback'} AS fell_back FROM mart WHERE {view}")]
+        for panel, sql, items in [("kpis", lookups.dash.KPIS_SQL, []), ("band", lookups.dash.BAND_PANEL_SQL, ["dimension", "band"]), ("monthly", lookups.dash.MONTHLY_PANEL_SQL, ["month"])]:
+            wide = duck(analytical.compose_sql(ctes, sql), root)
+            want = {}
+            for row in wide.to_dict("records"):
+                item = ":".join(row.pop(c) for c in items) or "all"
+                want |= {(name, panel, item, m): float(v) for m, v in row.items()}
+            assert {k: v for k, v in found.items() if k[:2] == (name, panel)} == pytest.approx(want, abs=0.011)
