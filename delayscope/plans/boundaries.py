@@ -6,16 +6,23 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from delayscope.operators import boundaries as bd
 from delayscope.session import ensure_checkpointing, scratch_path
-from delayscope.sources.tables import read_boundaries_table
+from delayscope.sources.tables import read_boundaries_table, read_geojson
 
 
 def run_read_boundaries(spark: SparkSession, root: str) -> DataFrame:
     return bd.read_boundaries(read_boundaries_table(spark, root))
 
 
+def load_boundary_file(spark: SparkSession, path: str) -> DataFrame:
+    """The features of a published GeoJSON file, numbered from 1 in file order."""
+    features = bd.read_boundaries(read_geojson(spark, path))
+    return features.select((F.col("feature_no") + 1).cast("int").alias("position"), "code", "name", "type", "coords", "n_points")
+
+
 def run_simplify_state_boundaries(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Simplify every ring, write one compact GeoJSON feature per line under
     `out_dir`, report the vertex counts next to it, and return the features."""

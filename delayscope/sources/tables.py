@@ -251,10 +251,12 @@ def read_request_csv(spark: SparkSession, path: str, upload_id: str | None = Non
 
 def read_geojson(spark: SparkSession, path: str) -> DataFrame:
     """The features of a GeoJSON file as rows of the boundary table, numbered from 0 in file
-    order. Property keys keep their case and coordinates stay GeoJSON text."""
+    order. Property keys keep their case and coordinates stay GeoJSON text. A file without a
+    list of features is an error."""
     feature = T.StructType([*BOUNDARY_SCHEMA.fields[2:], T.StructField("type", S)])
     collection = spark.read.schema(T.StructType([T.StructField("features", T.ArrayType(feature))])).json(path, multiLine=True)
-    rows = collection.select(F.posexplode("features").alias("_at", "_f"))
+    features = F.coalesce("features", F.raise_error(F.lit("the file holds no list of features")))
+    rows = collection.select(F.posexplode(features).alias("_at", "_f"))
     return rows.select(
         F.col("_at").cast("long").alias("feature_no"), F.col("_f.type").alias("feature_type"), "_f.properties", "_f.geometry"
     )
