@@ -34,6 +34,8 @@ MODEL_NAMES = ["logistic", "forest", "boosting"]
 SEED = 42
 # The learners run one job per iteration or tree level: smaller tasks cost more to start than to run.
 ROWS_PER_TASK = 25_000
+# From so many tasks on, they grow up to this size instead.
+MANY_TASKS, MOST_ROWS_PER_TASK = 64, 200_000
 
 
 def side_by_side(tasks: Sequence[Callable], at_once: int = 6) -> list:
@@ -122,19 +124,27 @@ class FittedModel:
         )
 
 
+def training_tasks(n: int) -> int:
+    """How many tasks share `n` training rows."""
+    return max(1, min(math.ceil(n / ROWS_PER_TASK), max(MANY_TASKS, math.ceil(n / MOST_ROWS_PER_TASK))))
+
+
 def fit_model(name: str, train: DataFrame, settings: ModelSettings | None = None, key: str = "order_id") -> FittedModel:
     """Fit preprocessing and the named learner on `train` (rows with the 34
     features and `is_late`), with balanced class weights."""
     s = settings or ModelSettings()
     encoder = FeatureEncoder.fit(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES, s.rare_min_count)
-    rows = balanced_weights(encoder.vectorize(train, "features"))
+    n = train.count()
+    tasks = training_tasks(n)
+    # Encoded rows take far more room than stored ones: dealt out as they are stored, a task would hold too many.
+    dealt = train.coalesce(1) if tasks == 1 else train.repartition(tasks, key)
+    rows = balanced_weights(encoder.vectorize(dealt, "features"))
     if name == "boosting":
         # A fixed, seeded 10% of the training rows is the early-stopping hold-out.
         u = (F.pmod(F.xxhash64(F.lit(f"{s.seed}:holdout"), F.col(key)), F.lit(1_000_000)) / 1_000_000.0)
         rows = rows.withColumn("_holdout", u < F.lit(s.boosting_holdout))
-    n = train.count()
     rows = rows.select("features", "is_late", "weight", *(["_holdout"] if name == "boosting" else []))
-    rows = rows.coalesce(max(1, math.ceil(n / ROWS_PER_TASK))).persist()
+    rows = rows.persist()
     try:
         if name == "boosting":
             model = _fit_boosting_early_stopped(rows, s)

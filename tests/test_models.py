@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from delayscope.functions.quantiles import column_medians, exact_quantiles
 from delayscope.operators import boundaries as bd
+from delayscope.operators import models
+from delayscope.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from delayscope.operators.models import ModelSettings
 from delayscope.operators.preprocess import FeatureEncoder, impute_parameters
 from delayscope.plans import lookups, modeling
@@ -58,6 +60,20 @@ def test_no_row_helps_to_calibrate_itself(spark):
     assert {(r.fold, r.calibrated) for r in calibrated.collect()} == {(1, 0.0), (2, 1.0)}
 
 
+def test_rows_stored_in_one_part_are_learned_from_by_several_tasks(spark, monkeypatch):
+    given = []
+
+    class Learner:
+        def fit(self, rows):
+            given.append((rows.rdd.getNumPartitions(), rows.count()))
+
+    monkeypatch.setattr(models, "_learner", lambda *_: Learner())
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
+    columns = [F.col("id").cast("double").alias(c) for c in NUMERIC_FEATURES] + [F.lit("x").alias(c) for c in CATEGORICAL_FEATURES]
+    models.fit_model("logistic", spark.range(0, 350, 1, 1).select(F.col("id").alias("order_id"), (F.col("id") % 2).alias("is_late"), *columns))
+    assert given == [(4, 350)]
+
+
 @pytest.fixture(scope="module")
 def saved(spark, sf001, tmp_path_factory):
     """A saved logistic model and published lookups."""
