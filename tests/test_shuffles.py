@@ -2,7 +2,9 @@
 
 import pytest
 
+from delayscope.operators.rollups import item_rollup
 from delayscope.plans.analytical import analytical_table
+from delayscope.sources.tables import read_all_raw
 
 
 @pytest.fixture
@@ -27,3 +29,9 @@ def steps(spark):
 
 def test_orders_move_by_customer_order_and_seller_only(spark, sf0001, steps):
     assert steps(analytical_table(spark, sf0001)).count("Exchange") == 3
+
+
+def test_items_are_not_aggregated_before_they_move(spark, sf0001, steps):
+    t = read_all_raw(spark, sf0001)
+    names = steps(item_rollup(t["order_items"], t["products"], t["category_translation"]))
+    assert not [n for n in names[names.index("Exchange") :] if "Aggregate" in n]
