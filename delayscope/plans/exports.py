@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from delayscope.operators.models import side_by_side
 from delayscope.session import stored_table
 from delayscope.sources.sinks import write_table
 from delayscope.sources.tables import RAW_SCHEMAS, read_raw_csv, table_path
@@ -41,8 +42,10 @@ def load_csv_exports(spark: SparkSession, exports: str, out: str) -> DataFrame:
     Parquet `<out>/<name>.parquet`, from which every other job can start, and report what
     arrived; see `column_measures`. A file that lacks a column stops the load with an error
     that names it."""
-    measures = []
-    for name in RAW_SCHEMAS:
+
+    def load(name: str) -> DataFrame:
         write_table(read_raw_csv(spark, os.path.join(exports, f"{name}.csv"), name), table_path(out, name))
-        measures.append(column_measures(spark.read.parquet(table_path(out, name)), name))
+        return column_measures(spark.read.parquet(table_path(out, name)), name)
+
+    measures = side_by_side([partial(load, name) for name in RAW_SCHEMAS])
     return stored_table(reduce(DataFrame.unionAll, measures), "loaded-exports")

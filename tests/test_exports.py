@@ -1,13 +1,15 @@
 """CSV exports become the tables they came from."""
 
 import csv
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from delayscope.plans.analytical import analytical_table
+from delayscope.plans import exports
 from delayscope.plans.exports import load_csv_exports
-from delayscope.sources.tables import RAW_TABLES, read_all_raw
+from delayscope.sources.tables import RAW_SCHEMAS, RAW_TABLES, read_all_raw
 
 
 def export(df, path):
@@ -37,3 +39,15 @@ def test_exports_load_as_the_tables_they_came_from(spark, sf0001, tmp_path):
     export(tables["sellers"].drop("seller_city"), tmp_path / "sellers.csv")
     with pytest.raises(ValueError, match="sellers.csv.*seller_city"):
         load_csv_exports(spark, str(tmp_path), str(tmp_path / "again"))
+
+
+def test_tables_are_loaded_at_the_same_time(spark, tmp_path, monkeypatch):
+    others = threading.Barrier(3)
+
+    def read(spark, path, name):
+        others.wait(60)
+        return spark.createDataFrame([], RAW_SCHEMAS[name])
+
+    monkeypatch.setattr(exports, "read_raw_csv", read)
+    loaded = exports.load_csv_exports(spark, "", str(tmp_path))
+    assert loaded.select("table_name").distinct().count() == len(RAW_SCHEMAS)
