@@ -74,6 +74,23 @@ def test_rows_stored_in_one_part_are_learned_from_by_several_tasks(spark, monkey
     assert given == [(4, 350)]
 
 
+def test_models_share_the_preprocessing_of_each_fold(spark, monkeypatch):
+    class Enough(Exception):
+        pass
+
+    made, given = [], {"logistic": set(), "forest": set()}
+
+    def fit(name, rows, settings, encoder):
+        given[name].add(encoder)
+        raise Enough
+
+    monkeypatch.setattr(modeling, "fit_encoder", lambda *_: made.append(new := object()) or new)
+    monkeypatch.setattr(modeling, "fit_model", fit)
+    with pytest.raises(Enough):
+        modeling.train_late_model(spark, spark.sql("SELECT 'train' AS split, 1 AS fold"), "", models=list(given))
+    assert len(made) == 6 and given["logistic"] == given["forest"] == set(made)
+
+
 @pytest.fixture(scope="module")
 def saved(spark, sf001, tmp_path_factory):
     """A saved logistic model and published lookups."""
