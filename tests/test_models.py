@@ -3,6 +3,7 @@
 import json
 import math
 import os
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -91,6 +92,24 @@ def test_models_share_the_preprocessing_of_each_fold(spark, monkeypatch):
     assert len(made) == 6 and given["logistic"] == given["forest"] == set(made)
 
 
+def test_models_are_validated_side_by_side(spark, monkeypatch):
+    class Enough(Exception):
+        pass
+
+    together = Barrier(3)
+
+    def validate(*_, **__):
+        together.wait(20)
+        raise Enough
+
+    monkeypatch.setattr(modeling, "fit_encoder", lambda *_: None)
+    monkeypatch.setattr(modeling, "fit_model", lambda *_, **__: None)
+    monkeypatch.setattr(modeling, "score_rows", lambda _, rows: rows)
+    monkeypatch.setattr(modeling, "cross_validate", validate)
+    with pytest.raises(Enough):
+        modeling.train_late_model(spark, spark.sql("SELECT 'train' AS split, 1 AS fold"), "")
+
+
 @pytest.fixture(scope="module")
 def saved(spark, sf001, tmp_path_factory):
     """A saved logistic model and published lookups."""
