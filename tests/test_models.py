@@ -110,6 +110,20 @@ def test_models_are_validated_side_by_side(spark, monkeypatch):
         modeling.train_late_model(spark, spark.sql("SELECT 'train' AS split, 1 AS fold"), "")
 
 
+def test_parts_of_a_model_are_saved_side_by_side(spark, monkeypatch, tmp_path):
+    class Map:
+        def write(self):
+            return self
+
+        def save(self, path):
+            saved.append(os.path.basename(os.path.dirname(path)))
+
+    together, saved = Barrier(6), []
+    monkeypatch.setattr(modeling, "_save_fitted", lambda *_: together.wait(20))
+    modeling.CalibratedModel([(None, Map())] * 5, None, 0.5, 0.1).save(spark, str(tmp_path / "model"))
+    assert sorted(saved) == [f"member_{i}" for i in range(5)]
+
+
 @pytest.fixture(scope="module")
 def saved(spark, sf001, tmp_path_factory):
     """A saved logistic model and published lookups."""
