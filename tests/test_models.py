@@ -124,6 +124,32 @@ def test_parts_of_a_model_are_saved_side_by_side(spark, monkeypatch, tmp_path):
     assert sorted(saved) == [f"member_{i}" for i in range(5)]
 
 
+@pytest.fixture
+def slow_score(spark):
+    """A score, and how many rows it was worked out for."""
+    count = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(x):
+        count.add(1)
+        return x / 100
+
+    return score, count
+
+
+def test_importance_scores_each_shuffled_row_once(spark, slow_score):
+    score, count = slow_score
+
+    class Model:
+        def score(self, rows, out, raw_out):
+            return rows.withColumn(out, score("a"))
+
+    rows = spark.range(100).select(F.col("id").alias("order_id"), (F.col("id") >= 50).cast("int").alias("is_late"), F.col("id").cast("double").alias("a"), F.lit(1.0).alias("b"))
+    got = modeling.permutation_importance(Model(), rows, ["a", "b"], repeats=2).collect()
+    assert [r.feature for r in got] == ["a", "b"] and got[0].importance_mean > 0.2 and got[1].importance_mean == 0
+    assert count.value == 100 * 2 * 2 + 100
+
+
 @pytest.fixture(scope="module")
 def saved(spark, sf001, tmp_path_factory):
     """A saved logistic model and published lookups."""
