@@ -150,6 +150,14 @@ def test_importance_scores_each_shuffled_row_once(spark, slow_score):
     assert count.value == 100 * 2 * 2 + 100
 
 
+def test_histograms_score_each_row_once(spark, monkeypatch, slow_score):
+    score, count = slow_score
+    scored = spark.range(100).select(score(F.col("id").cast("double")).alias("raw_score"), F.lit(0.5).alias("calibrated_score"))
+    monkeypatch.setattr(modeling, "run_calibrated_late_model", lambda *_: scored)
+    modeling.run_score_histograms(spark, "").collect()
+    assert count.value == 100
+
+
 @pytest.fixture(scope="module")
 def saved(spark, sf001, tmp_path_factory):
     """A saved logistic model and published lookups."""
